@@ -25,4 +25,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def semi_join_small(df: DataFrame, keys: DataFrame, on, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows of ``df`` whose ``on`` value occurs in ``keys`` (an EXISTS filter)."""
     cols = [on] if isinstance(on, str) else list(on)
-    return df.join(broadcast_if_small(keys.select(*cols).distinct(), max_rows), cols, "left_semi")
+    return df.join(broadcast_if_small(keys.select(*cols).distinct(), max_rows), cols, "left_semi").select(*df.columns)
