@@ -266,21 +266,22 @@ SELECT ad_id, list_sort(list_distinct(list(xyz_campaign_id))) AS xyz_campaign_id
 FROM ad_logs WHERE ad_id IS NOT NULL AND xyz_campaign_id IS NOT NULL
 GROUP BY ad_id HAVING count(DISTINCT xyz_campaign_id) >= 2
 """
-RESTATEMENT_DELTAS_SQL = """
-WITH r AS (SELECT * FROM ad_logs WHERE ad_id IS NOT NULL),
-g AS (
-  SELECT ad_id, report_date,
+_VERSION_ORDER = """received_at {d}, export_id {d}, xyz_campaign_id {d} {n}, fb_campaign_id {d} {n}, age {d} {n},
+      gender {d} {n}, interest {d} {n}, impressions {d} {n}, clicks {d} {n}, spent {d} {n}, total_conversion {d} {n},
+      approved_conversion {d} {n}"""
+RESTATEMENT_DELTAS_SQL = f"""
+WITH r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY ad_id, report_date ORDER BY {_VERSION_ORDER.format(d='ASC', n='NULLS FIRST')}) AS rf,
+    row_number() OVER (PARTITION BY ad_id, report_date ORDER BY {_VERSION_ORDER.format(d='DESC', n='NULLS LAST')}) AS rl,
     count(DISTINCT (ad_id, xyz_campaign_id, fb_campaign_id, age, gender, interest, impressions, clicks, spent,
-                    total_conversion, approved_conversion)) AS versions,
-    arg_min(r, (received_at, export_id, xyz_campaign_id, fb_campaign_id, age, gender, interest, impressions,
-                clicks, spent, total_conversion, approved_conversion)) AS f,
-    arg_max(r, (received_at, export_id, xyz_campaign_id, fb_campaign_id, age, gender, interest, impressions,
-                clicks, spent, total_conversion, approved_conversion)) AS l
-  FROM r GROUP BY ad_id, report_date)
-SELECT ad_id, report_date, CAST(versions AS BIGINT) AS versions, f.export_id AS first_export_id,
+                    total_conversion, approved_conversion)) OVER (PARTITION BY ad_id, report_date) AS versions
+  FROM ad_logs WHERE ad_id IS NOT NULL)
+SELECT f.ad_id, f.report_date, CAST(f.versions AS BIGINT) AS versions, f.export_id AS first_export_id,
   l.export_id AS last_export_id, l.impressions - f.impressions AS delta_impressions,
   l.clicks - f.clicks AS delta_clicks, l.spent - f.spent AS delta_spent,
   l.total_conversion - f.total_conversion AS delta_total_conversion,
   l.approved_conversion - f.approved_conversion AS delta_approved_conversion
-FROM g WHERE versions >= 2
+FROM r f JOIN r l ON f.ad_id = l.ad_id AND f.report_date = l.report_date AND f.rf = 1 AND l.rl = 1
+WHERE f.versions >= 2
 """

@@ -16,7 +16,7 @@ from adpulse.operators.ordering import ranked_running_total
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
 from adpulse.plans.common import store, tables
 from adpulse.plans.delivery import current_lines
-from adpulse.plans.sql_fragments import CLEANED, CURRENT_LINES, money_sum
+from adpulse.plans.sql_fragments import CLEANED, CURRENT_LINES, money_sum, strip
 from adpulse.schema import DELIVERED_COLUMNS
 
 TREND_EPOCH = _dt.date(2026, 1, 1)
@@ -463,3 +463,220 @@ def rollup_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         rows.append((m, a, b, c, ok))
     return spark.createDataFrame(rows, "measure string, staging_total double, campaign_total double, segment_total double, matches boolean")
 
+
+
+# Reference SQL (DuckDB) of the jobs above, over the source tables.
+_DAILY = f"""
+SELECT xyz_campaign_id, report_date, count(DISTINCT ad_id) AS ads, SUM(impressions) AS impressions,
+  SUM(clicks) AS clicks, {money_sum('spent')} AS spent
+FROM ({CURRENT_LINES}) GROUP BY xyz_campaign_id, report_date
+"""
+
+CAMPAIGN_ROLLING_7DAY_SQL = f"""
+SELECT a.xyz_campaign_id, a.report_date, CAST(count(*) AS INTEGER) AS days_7d,
+  CAST(SUM(b.clicks) AS BIGINT) AS clicks_7d, CAST(SUM(b.impressions) AS BIGINT) AS impressions_7d,
+  CAST(SUM(CAST(b.spent AS DECIMAL(28,6))) AS DOUBLE) AS spent_7d,
+  CAST(SUM(b.clicks) AS DOUBLE) / NULLIF(SUM(b.impressions), 0) AS ctr_7d
+FROM ({_DAILY}) a JOIN ({_DAILY}) b
+  ON a.xyz_campaign_id IS NOT DISTINCT FROM b.xyz_campaign_id
+ AND b.report_date BETWEEN a.report_date - INTERVAL 6 DAY AND a.report_date
+GROUP BY a.xyz_campaign_id, a.report_date
+"""
+
+CAMPAIGN_DAY_OVER_DAY_SQL = f"""
+SELECT xyz_campaign_id, report_date, spent, prev_report_date, prev_spent, spent - prev_spent AS spent_change,
+  (spent - prev_spent) / NULLIF(prev_spent, 0) AS pct_change
+FROM (SELECT *, lag(report_date) OVER w AS prev_report_date, lag(spent) OVER w AS prev_spent
+      FROM ({_DAILY}) WINDOW w AS (PARTITION BY xyz_campaign_id ORDER BY report_date))
+"""
+
+SEGMENT_CUBE_SQL = f"""
+SELECT age, gender, interest, grouping(age) = 1 AS age_all, grouping(gender) = 1 AS gender_all,
+  grouping(interest) = 1 AS interest_all, CAST(SUM(impressions) AS BIGINT) AS impressions,
+  CAST(SUM(clicks) AS BIGINT) AS clicks, {money_sum('spent')} AS spent,
+  CAST(SUM(approved_conversion) AS BIGINT) AS approved_conversion,
+  CAST(SUM(clicks) AS DOUBLE) / NULLIF(SUM(impressions), 0) AS ctr
+FROM ({CURRENT_LINES}) GROUP BY CUBE (age, gender, interest)
+"""
+
+INTEREST_CATEGORY_ROLLUP_SQL = f"""
+SELECT CASE grouping(category, interest_name) WHEN 0 THEN 'interest' WHEN 1 THEN 'category' ELSE 'total' END AS level,
+  category, interest_name, CAST(SUM(impressions) AS BIGINT) AS impressions, CAST(SUM(clicks) AS BIGINT) AS clicks,
+  {money_sum('spent')} AS spent, CAST(SUM(clicks) AS DOUBLE) / NULLIF(SUM(impressions), 0) AS ctr
+FROM (SELECT coalesce(t.category, 'unknown') AS category, coalesce(t.interest_name, 'unknown') AS interest_name,
+        l.impressions, l.clicks, l.spent
+      FROM ({CURRENT_LINES}) l LEFT JOIN interest_taxonomy t ON TRY_CAST(l.interest AS BIGINT) = t.interest)
+GROUP BY ROLLUP (category, interest_name)
+"""
+
+BUDGET_PACING_SQL = f"""
+SELECT d.xyz_campaign_id, d.report_date, d.spent, c.daily_budget,
+  CASE WHEN c.xyz_campaign_id IS NOT NULL AND c.daily_budget <> 0 THEN d.spent / c.daily_budget END AS pacing,
+  CASE WHEN c.xyz_campaign_id IS NULL THEN 'unknown_campaign'
+       WHEN c.daily_budget IS NULL OR c.daily_budget = 0 THEN 'no_budget'
+       WHEN d.spent / c.daily_budget > 1 THEN 'over'
+       WHEN d.spent / c.daily_budget < 0.5 THEN 'under' ELSE 'on_track' END AS status,
+  CASE WHEN c.xyz_campaign_id IS NOT NULL THEN
+    c.start_date <= d.report_date AND (c.end_date IS NULL OR d.report_date <= c.end_date) END AS in_flight
+FROM ({_DAILY}) d LEFT JOIN campaigns c USING (xyz_campaign_id)
+WHERE d.xyz_campaign_id IS NOT NULL
+"""
+
+_SPEND = f"""
+SELECT xyz_campaign_id, {money_sum('spent')} AS spent FROM ({CURRENT_LINES})
+WHERE xyz_campaign_id IS NOT NULL GROUP BY xyz_campaign_id
+"""
+
+TOP_CAMPAIGNS_BY_SPEND_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY s.spent DESC, s.xyz_campaign_id) AS INTEGER) AS rank, s.xyz_campaign_id,
+  {strip('c.campaign_name')} AS campaign_name, s.spent
+FROM ({_SPEND}) s LEFT JOIN campaigns c USING (xyz_campaign_id)
+ORDER BY s.spent DESC, s.xyz_campaign_id LIMIT 10
+"""
+
+TOP_SEGMENTS_PER_CAMPAIGN_SQL = f"""
+SELECT xyz_campaign_id, rank, age, gender, interest, clicks, spent FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY xyz_campaign_id ORDER BY clicks DESC, spent DESC,
+      age ASC NULLS LAST, gender ASC NULLS LAST, interest ASC NULLS LAST) AS INTEGER) AS rank
+  FROM (SELECT xyz_campaign_id, age, gender, interest, CAST(SUM(clicks) AS BIGINT) AS clicks, {money_sum('spent')} AS spent
+        FROM ({CURRENT_LINES}) WHERE xyz_campaign_id IS NOT NULL GROUP BY ALL))
+WHERE rank <= 3
+"""
+
+CAMPAIGN_FUNNEL_SQL = f"""
+SELECT *, CAST(clicks AS DOUBLE) / NULLIF(impressions, 0) AS click_rate,
+  CAST(enquiries AS DOUBLE) / NULLIF(clicks, 0) AS enquiry_rate,
+  CAST(approved AS DOUBLE) / NULLIF(enquiries, 0) AS approval_rate,
+  spent / NULLIF(clicks, 0) AS cost_per_click, spent / NULLIF(approved, 0) AS cost_per_approved
+FROM (SELECT xyz_campaign_id, CAST(SUM(impressions) AS BIGINT) AS impressions, CAST(SUM(clicks) AS BIGINT) AS clicks,
+        CAST(SUM(total_conversion) AS BIGINT) AS enquiries, CAST(SUM(approved_conversion) AS BIGINT) AS approved,
+        {money_sum('spent')} AS spent
+      FROM ({CURRENT_LINES}) GROUP BY xyz_campaign_id)
+"""
+
+CAMPAIGN_CTR_TREND_SQL = f"""
+SELECT xyz_campaign_id, count(*) AS days, avg(y) AS mean_ctr,
+  CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) END AS slope_per_day
+FROM (SELECT xyz_campaign_id, CAST(date_diff('day', DATE '2026-01-01', report_date) AS DOUBLE) AS x,
+        CAST(clicks AS DOUBLE) / impressions AS y
+      FROM ({_DAILY}) WHERE xyz_campaign_id IS NOT NULL AND impressions > 0)
+GROUP BY xyz_campaign_id
+"""
+
+_CPC = f"""
+SELECT xyz_campaign_id, spent / clicks AS cpc FROM ({CURRENT_LINES})
+WHERE xyz_campaign_id IS NOT NULL AND clicks > 0
+"""
+
+EXACT_CPC_MEDIAN_SQL = f"""
+SELECT xyz_campaign_id, count(*) AS lines, CAST(median(cpc) AS DOUBLE) AS cpc_median FROM ({_CPC}) GROUP BY xyz_campaign_id
+"""
+
+HEAVY_HITTER_INTERESTS_SQL = f"""
+SELECT interest, est_impressions FROM (
+  SELECT interest, CAST(SUM(impressions) AS BIGINT) AS est_impressions, SUM(SUM(impressions)) OVER () AS t
+  FROM ({CLEANED}) GROUP BY interest)
+WHERE est_impressions >= 0.01 * t
+"""
+
+SMOOTHED_CTR_SQL = f"""
+WITH l AS (SELECT ad_id, report_date, xyz_campaign_id, clicks, impressions, CAST(clicks AS DOUBLE) / impressions AS raw_ctr
+           FROM ({CURRENT_LINES}) WHERE xyz_campaign_id IS NOT NULL AND impressions > 0),
+s AS (SELECT xyz_campaign_id, avg(raw_ctr) AS m, var_pop(raw_ctr) AS v FROM l GROUP BY xyz_campaign_id),
+p AS (SELECT xyz_campaign_id,
+        CASE WHEN v > 0 AND m * (1 - m) / v - 1 > 0 THEN m * (m * (1 - m) / v - 1) ELSE 0.0 END AS alpha,
+        CASE WHEN v > 0 AND m * (1 - m) / v - 1 > 0 THEN (1 - m) * (m * (1 - m) / v - 1) ELSE 0.0 END AS beta
+      FROM s)
+SELECT ad_id, report_date, xyz_campaign_id, raw_ctr, alpha, beta,
+  (clicks + alpha) / (impressions + alpha + beta) AS smoothed_ctr
+FROM l JOIN p USING (xyz_campaign_id)
+"""
+
+CONVERSION_RATE_INTERVALS_SQL = f"""
+WITH g AS (SELECT age, gender, CAST(SUM(total_conversion) AS BIGINT) AS n, CAST(SUM(approved_conversion) AS BIGINT) AS k
+           FROM ({CURRENT_LINES}) WHERE approved_conversion <= total_conversion GROUP BY age, gender),
+r AS (SELECT *, CASE WHEN n > 0 THEN CAST(k AS DOUBLE) / n END AS rate, 1.959963984540054 AS z FROM g)
+SELECT age, gender, n, k, rate,
+  CASE WHEN n > 0 THEN (rate + z*z/(2*n)) / (1 + z*z/n) - z * sqrt(rate*(1-rate)/n + z*z/(4*n*n)) / (1 + z*z/n) END AS low,
+  CASE WHEN n > 0 THEN (rate + z*z/(2*n)) / (1 + z*z/n) + z * sqrt(rate*(1-rate)/n + z*z/(4*n*n)) / (1 + z*z/n) END AS high
+FROM r
+"""
+
+CTR_OUTLIER_ADS_SQL = f"""
+WITH l AS (SELECT ad_id, report_date, xyz_campaign_id, CAST(clicks AS DOUBLE) / impressions AS reach
+           FROM ({CURRENT_LINES}) WHERE xyz_campaign_id IS NOT NULL AND impressions > 0),
+s AS (SELECT xyz_campaign_id, avg(reach) AS campaign_mean, stddev_pop(reach) AS campaign_sd FROM l GROUP BY xyz_campaign_id)
+SELECT ad_id, report_date, xyz_campaign_id, reach, campaign_mean, campaign_sd, (reach - campaign_mean) / campaign_sd AS z
+FROM l JOIN s USING (xyz_campaign_id)
+WHERE campaign_sd > 0 AND abs((reach - campaign_mean) / campaign_sd) > 3
+"""
+
+SPEND_CONCENTRATION_SQL = f"""
+SELECT xyz_campaign_id, spent, row_number() OVER (ORDER BY spent DESC, xyz_campaign_id) AS rank,
+  spent / NULLIF(SUM(spent) OVER (), 0) AS share,
+  CAST(SUM(CAST(spent AS DECIMAL(38,6))) OVER (ORDER BY spent DESC, xyz_campaign_id ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+    / NULLIF(SUM(spent) OVER (), 0) AS cumulative_share
+FROM ({_SPEND})
+"""
+
+MEASURE_ANOMALIES_SQL = f"""
+SELECT a.anomaly, ad_id, xyz_campaign_id, export_id, report_date, impressions, clicks, spent, total_conversion, approved_conversion
+FROM ({CLEANED}) c, (VALUES ('clicks_over_impressions'), ('spend_without_clicks'), ('clicks_without_spend'),
+                            ('approved_over_enquiries'), ('conversions_without_clicks')) a(anomaly)
+WHERE (a.anomaly = 'clicks_over_impressions' AND clicks > impressions)
+   OR (a.anomaly = 'spend_without_clicks' AND spent > 0 AND clicks = 0)
+   OR (a.anomaly = 'clicks_without_spend' AND clicks > 0 AND spent = 0)
+   OR (a.anomaly = 'approved_over_enquiries' AND approved_conversion > total_conversion)
+   OR (a.anomaly = 'conversions_without_clicks' AND total_conversion > 0 AND clicks = 0)
+"""
+
+CAMPAIGN_FLIGHT_VIOLATIONS_SQL = f"""
+SELECT xyz_campaign_id, count(*) FILTER (WHERE b) AS rows_before, count(*) FILTER (WHERE NOT b AND a) AS rows_after,
+  CAST(SUM(CAST(spent AS DECIMAL(28,6))) FILTER (WHERE b OR a) AS DOUBLE) AS spent_outside
+FROM (SELECT l.xyz_campaign_id, l.spent, l.report_date < c.start_date AS b,
+        (c.end_date IS NOT NULL AND l.report_date > c.end_date) OR (c.end_date IS NOT NULL AND c.end_date < c.start_date) AS a
+      FROM ({CURRENT_LINES}) l JOIN campaigns c USING (xyz_campaign_id))
+GROUP BY xyz_campaign_id HAVING count(*) FILTER (WHERE b OR a) > 0
+"""
+
+AUDIENCE_EFFICIENCY_SQL = f"""
+SELECT age, gender, spent, clicks, approved, cost_per_approved,
+  CASE WHEN cost_per_approved IS NOT NULL THEN CAST(row_number() OVER (PARTITION BY cost_per_approved IS NULL
+       ORDER BY cost_per_approved, age NULLS LAST, gender NULLS LAST) AS INTEGER) END AS rank
+FROM (SELECT age, gender, {money_sum('spent')} AS spent, CAST(SUM(clicks) AS BIGINT) AS clicks,
+        CAST(SUM(approved_conversion) AS BIGINT) AS approved,
+        {money_sum('spent')} / NULLIF(SUM(approved_conversion), 0) AS cost_per_approved
+      FROM ({CURRENT_LINES}) GROUP BY age, gender)
+"""
+
+INTEREST_AFFINITY_SQL = f"""
+WITH ci AS (SELECT xyz_campaign_id, interest, CAST(SUM(clicks) AS BIGINT) AS clicks FROM ({CURRENT_LINES})
+            WHERE xyz_campaign_id IS NOT NULL GROUP BY ALL),
+x AS (SELECT *, CAST(clicks AS DOUBLE) / NULLIF(SUM(clicks) OVER (PARTITION BY xyz_campaign_id), 0) AS campaign_share,
+        CAST(SUM(clicks) OVER (PARTITION BY interest) AS DOUBLE) / NULLIF(SUM(clicks) OVER (), 0) AS overall_share FROM ci)
+SELECT *, campaign_share / NULLIF(overall_share, 0) AS lift FROM x
+"""
+
+CAMPAIGN_LIFETIME_SUMMARY_SQL = f"""
+SELECT c.xyz_campaign_id, {strip('c.campaign_name')} AS campaign_name,
+  coalesce(d.active_days, 0) AS active_days, d.first_day, d.last_day, coalesce(d.spent, 0.0) AS spent,
+  CASE WHEN coalesce(d.active_days, 0) > 0 THEN d.spent / d.active_days END AS avg_daily_spent,
+  CASE WHEN c.daily_budget IS NOT NULL AND c.daily_budget <> 0 AND coalesce(d.active_days, 0) > 0
+       THEN d.spent / (c.daily_budget * d.active_days) END AS budget_use
+FROM campaigns c LEFT JOIN (
+  SELECT xyz_campaign_id, count(*) AS active_days, min(report_date) AS first_day, max(report_date) AS last_day,
+    CAST(SUM(CAST(spent AS DECIMAL(28,6))) AS DOUBLE) AS spent
+  FROM ({_DAILY}) WHERE xyz_campaign_id IS NOT NULL GROUP BY xyz_campaign_id) d USING (xyz_campaign_id)
+"""
+
+SEGMENT_METRICS_DAILY_SQL = f"""
+SELECT *, CASE WHEN total_impressions > 0 THEN CAST(total_clicks AS DOUBLE) / total_impressions ELSE 0.0 END AS click_rate,
+  CASE WHEN total_clicks > 0 THEN total_spent / total_clicks ELSE 0.0 END AS spent_rate,
+  CASE WHEN total_impressions > 0 THEN CAST(total_clicks AS DOUBLE) / total_impressions ELSE 0.0 END AS reach
+FROM (SELECT report_date, xyz_campaign_id AS campaign_id, fb_campaign_id, age,
+        CASE WHEN gender = 'm' THEN 'Male' WHEN gender = 'f' THEN 'Female' ELSE 'Other' END AS gender, interest,
+        CAST(SUM(impressions) AS BIGINT) AS total_impressions, CAST(SUM(clicks) AS BIGINT) AS total_clicks,
+        {money_sum('spent')} AS total_spent, CAST(SUM(total_conversion) AS BIGINT) AS total_conversion,
+        CAST(SUM(approved_conversion) AS BIGINT) AS approved_conversion
+      FROM ({CURRENT_LINES}) GROUP BY ALL)
+"""
