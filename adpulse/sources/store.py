@@ -56,6 +56,7 @@ class Version:
     version: str
     path: str
     rows: int
+    note: str | None = None
 
 
 class TableStore:
@@ -97,10 +98,12 @@ class TableStore:
         return log is not None and log.limit(1).count() > 0
 
     # -- whole-table versions -------------------------------------------------
-    def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> Version:
+    def replace(self, table: str, df: DataFrame, partition_by: str | None = None, note: dict | None = None) -> Version:
         """Write ``df`` as the new version of ``table`` and commit it; returns the version.
 
         The row count is observed while writing, without a second pass.
+        ``note`` is stored in the same commit row, so it changes atomically
+        with the data (streams keep their last applied batch id there).
         """
         version = _new_version()
         path = f"{self.root}/{table}/v-{version}"
@@ -110,8 +113,9 @@ class TableStore:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
         rows = int(obs.get["rows"])
-        self._commit(table, [(version, "table", path, None, rows, df.schema.json(), partition_by)])
-        return Version(table, version, path, rows)
+        note_json = json.dumps({"partition_by": partition_by, **(note or {})})
+        self._commit(table, [(version, "table", path, None, rows, df.schema.json(), note_json)])
+        return Version(table, version, path, rows, note_json)
 
     def current(self, table: str) -> Version | None:
         log = self.commits(table)
@@ -121,7 +125,12 @@ class TableStore:
         if not row:
             return None
         r = row[0]
-        return Version(table, r.version, r.path, r.rows)
+        return Version(table, r.version, r.path, r.rows, r.note)
+
+    def current_note(self, table: str) -> dict:
+        """The note committed with the current version of ``table`` ({} when none)."""
+        cur = self.current(table)
+        return json.loads(cur.note) if cur is not None and cur.note else {}
 
     def read_version(self, version: Version) -> DataFrame:
         return self.spark.read.parquet(version.path)
@@ -175,9 +184,11 @@ class TableStore:
         w = Window.partitionBy("part").orderBy(F.col("version").desc())
         return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
-    def read_partitions(self, table: str) -> DataFrame:
+    def read_partitions(self, table: str, values: list[str] | None = None) -> DataFrame:
+        """Newest rows of every partition, or only of the partitions ``values``."""
         current = self.partition_versions(table).collect()
-        paths = sorted(r.path for r in current if r.path)
+        wanted = None if values is None else {str(x) for x in values}
+        paths = sorted(r.path for r in current if r.path and (wanted is None or r.part in wanted))
         schema = T.StructType.fromJson(json.loads(max(current, key=lambda r: r.version).schema_json))
         if not paths:
             return self.spark.createDataFrame([], schema)
