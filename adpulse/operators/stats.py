@@ -12,6 +12,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.operators.joins import broadcast_if_small
 
@@ -28,7 +29,7 @@ def with_group_stats(df: DataFrame, keys, stats: dict[str, Column]) -> DataFrame
     return df.join(broadcast_if_small(agg), keys, "left")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def normal_two_sided_p(z: pd.Series) -> pd.Series:
     """Two-sided standard normal tail probability 2·(1 − Φ(|z|)) = erfc(|z|/√2)."""
     return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2.0)) if x is not None and not pd.isna(x) else None).astype("float64")
