@@ -680,3 +680,21 @@ FROM (SELECT report_date, xyz_campaign_id AS campaign_id, fb_campaign_id, age,
         CAST(SUM(approved_conversion) AS BIGINT) AS approved_conversion
       FROM ({CURRENT_LINES}) GROUP BY ALL)
 """
+
+
+def campaign_name_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign names shared by different campaign ids once case, padding and Unicode form are ignored.
+
+    Accents still count: NFKC folds compatibility forms (full-width letters)
+    but keeps accented letters distinct.
+    """
+    from adpulse.functions.unicode import folded_name
+
+    camp = tables(spark, source_dir).campaigns.select(
+        "xyz_campaign_id", "advertiser", folded_name("campaign_name").alias("normalized_name")
+    )
+    agg = camp.groupBy("normalized_name").agg(
+        F.array_sort(F.collect_set("xyz_campaign_id")).alias("xyz_campaign_ids"),
+        F.array_sort(F.collect_set("advertiser")).alias("advertisers"),
+    )
+    return agg.where(F.size("xyz_campaign_ids") >= 2)
