@@ -11,6 +11,7 @@ from adpulse.operators import quality as q
 from adpulse.operators.cleaning import all_empty, any_negative, clean_ad_logs as clean
 from adpulse.operators.rollups import staged_logs
 from adpulse.plans.common import store, tables
+from adpulse.plans.sql_fragments import CLEANED, STAGED, strip
 from adpulse.schema import ACCEPTED_GENDERS, DELIVERED_COLUMNS, ID_COLUMNS, MEASURES
 
 NOT_NULL_COLUMNS = tuple(c.column_name for c in q.CONTRACT_CHECKS if c.check_name == "not_null")
@@ -123,3 +124,72 @@ def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     accepted = clean(reasoned.where(F.col("reason").isNull()).select(*DELIVERED_COLUMNS))
     st.replace("staging_accepted", accepted)
     return st.read_version(st.replace("quarantine", reasoned.where(F.col("reason").isNotNull())))
+
+
+# Reference SQL (DuckDB).
+_GATE_ROW = "SELECT '{name}' AS check_name, '{col}' AS column_name, CAST(({expr}) AS BIGINT) AS failures"
+
+
+def _gate_sql(source: str, checks) -> str:
+    parts = []
+    for c in checks:
+        col = c.columns[0]
+        if c.check_name == "not_null":
+            expr = f"SELECT count(*) FROM {source} WHERE {col} IS NULL"
+        elif c.check_name == "non_negative":
+            expr = f"SELECT count(*) FROM {source} WHERE {col} < 0 AND NOT isnan(CAST({col} AS DOUBLE))"
+        elif c.check_name == "unique":
+            expr = f"SELECT count(*) FROM (SELECT {col} FROM {source} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1)"
+        elif c.check_name == "accepted_values":
+            vals = ", ".join(f"'{v}'" for v in c.values)
+            expr = f"SELECT count(DISTINCT {col}) FROM {source} WHERE {col} IS NOT NULL AND {col} NOT IN ({vals})"
+        else:
+            keys = ", ".join(c.columns)
+            expr = f"SELECT count(*) FROM (SELECT {keys} FROM {source} GROUP BY {keys} HAVING count(*) > 1)"
+        parts.append(_GATE_ROW.format(name=c.check_name, col=c.column_name, expr=expr))
+    return f"SELECT *, failures = 0 AS passed FROM ({' UNION ALL '.join(parts)})"
+
+
+STAGING_GATE_SQL = _gate_sql(f"({CLEANED})", q.STAGING_CHECKS)
+CONTRACT_GATE_SQL = _gate_sql(f"({STAGED})", q.CONTRACT_CHECKS)
+
+NULL_FAILURES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, * FROM ({STAGED}) WHERE {c} IS NULL" for c in NOT_NULL_COLUMNS
+)
+DUPLICATE_AD_IDS_SQL = f"""
+SELECT ad_id, count(*) AS n_records FROM ({STAGED}) WHERE ad_id IS NOT NULL GROUP BY ad_id HAVING count(*) > 1
+"""
+REJECTED_GENDER_VALUES_SQL = f"""
+SELECT gender, count(*) AS n_records FROM ({STAGED}) WHERE gender IS NOT NULL AND gender NOT IN ('m', 'f') GROUP BY gender
+"""
+NEGATIVE_MEASURE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS column_name, * FROM ad_logs WHERE {m} < 0 AND NOT isnan(CAST({m} AS DOUBLE))" for m in MEASURES
+)
+DUPLICATE_ID_GROUPS_SQL = f"""
+SELECT ad_id, xyz_campaign_id, fb_campaign_id, count(*) AS cnt FROM ({CLEANED})
+GROUP BY ad_id, xyz_campaign_id, fb_campaign_id HAVING count(*) > 1
+"""
+_NUMERIC = {"ad_id", "xyz_campaign_id", "fb_campaign_id", "interest", "impressions", "clicks", "spent",
+            "total_conversion", "approved_conversion", "export_id"}
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+      count(DISTINCT {c}) AS distinct_values,
+      {"count(*) FILTER (WHERE isnan(" + c + "))" if c == "spent" else "CAST(0 AS BIGINT)"} AS nan_values,
+      {"count(*) FILTER (WHERE " + c + " < 0" + (" AND NOT isnan(" + c + ")" if c == "spent" else "") + ")" if c in _NUMERIC else "CAST(NULL AS BIGINT)"} AS negative_values
+    FROM ad_logs"""
+    for c in DELIVERED_COLUMNS
+)
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN ad_id IS NULL AND xyz_campaign_id IS NULL AND fb_campaign_id IS NULL AND age IS NULL AND gender IS NULL
+         AND interest IS NULL AND impressions IS NULL AND clicks IS NULL AND spent IS NULL
+         AND total_conversion IS NULL AND approved_conversion IS NULL THEN 'all_empty'
+    WHEN impressions < 0 OR clicks < 0 OR (spent < 0 AND NOT isnan(spent)) OR total_conversion < 0
+         OR approved_conversion < 0 THEN 'negative_measure'
+    WHEN ad_id IS NULL OR xyz_campaign_id IS NULL OR fb_campaign_id IS NULL THEN 'missing_id'
+    WHEN {strip('age')} IS NULL THEN 'missing_age'
+    WHEN lower({strip('gender')}) IS NULL OR lower({strip('gender')}) NOT IN ('m', 'f') THEN 'bad_gender'
+  END AS reason FROM ad_logs)
+WHERE reason IS NOT NULL
+"""

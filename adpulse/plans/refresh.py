@@ -200,3 +200,36 @@ def resume_refresh(spark: SparkSession, source_dir: str, stop_after: str = "clea
     except RefreshStopped:
         log.info("refresh %s stopped after %s; resuming", run_id, stop_after)
     return refresh(spark, ad_logs, st, run_id=run_id).step_report(spark)
+
+
+# Reference SQL (DuckDB) of the step report, derived from the two gate queries: a gate's rows
+# are its failing checks, a table step's rows its row count, and every step after a failed gate
+# is skipped.
+def _refresh_sql() -> str:
+    from adpulse.plans.quality import CONTRACT_GATE_SQL, STAGING_GATE_SQL
+    from adpulse.plans.sql_fragments import CLEANED, ENRICHED, STAGED
+
+    g1 = f"(SELECT count(*) FILTER (WHERE NOT passed) FROM ({STAGING_GATE_SQL}))"
+    g2 = f"(SELECT count(*) FILTER (WHERE NOT passed) FROM ({CONTRACT_GATE_SQL}))"
+    counts = {
+        "clean": f"(SELECT count(*) FROM ({CLEANED}))",
+        "staging_gate": g1,
+        "staged_logs": f"(SELECT count(*) FROM ({STAGED}))",
+        "campaign_metrics": f"(SELECT count(DISTINCT xyz_campaign_id) + max(CASE WHEN xyz_campaign_id IS NULL THEN 1 ELSE 0 END) FROM ({STAGED}))",
+        "contract_gate": g2,
+        "enriched_logs": f"(SELECT count(*) FROM ({ENRICHED}))",
+        "segment_metrics": f"(SELECT count(*) FROM (SELECT DISTINCT campaign_id, fb_campaign_id, age, gender, interest FROM ({ENRICHED})))",
+    }
+    rows = []
+    for i, step in enumerate(STEPS):
+        blocked = [g for g, j in (("g1", 1), ("g2", 4)) if i > j]
+        cond = " OR ".join({"g1": f"{g1} > 0", "g2": f"({g1} > 0 OR {g2} > 0)"}[b] for b in blocked) or "FALSE"
+        failed = {"staging_gate": f"{g1} > 0", "contract_gate": f"{g2} > 0"}.get(step, "FALSE")
+        rows.append(
+            f"SELECT '{step}' AS step, CASE WHEN {cond} THEN 'skipped' WHEN {failed} THEN 'failed' ELSE 'done' END AS status, "
+            f"CASE WHEN {cond} THEN NULL ELSE CAST({counts[step]} AS BIGINT) END AS rows"
+        )
+    return " UNION ALL ".join(rows)
+
+
+GATED_REFRESH_SQL = _refresh_sql()
