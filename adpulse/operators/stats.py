@@ -49,11 +49,14 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 100_000) -
     Returns ``key``, ``lines`` (the count) and ``median``.
     """
     eps = 3.0 / accuracy
+    # The two columns are read three times below; a checkpoint in the shared
+    # folder keeps the upstream plan from running three times.
+    df = df.select(key, value).checkpoint(eager=True)
     bounds = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-    ).select(key, "lines", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    rows = df.select(key, value).join(broadcast_if_small(bounds), key)
+    ).select(key, "lines", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")).checkpoint(eager=True)
+    rows = df.join(broadcast_if_small(bounds), key)
     inside = (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
     below = rows.groupBy(key).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
     window_vals = rows.where(inside).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))

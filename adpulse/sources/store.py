@@ -24,7 +24,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,9 +93,15 @@ class TableStore:
             return None
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
-    def exists(self, table: str) -> bool:
+    def log_rows(self, table: str) -> list:
+        """The commit log as rows (one per committed version, partition or batch), oldest first."""
         log = self.commits(table)
-        return log is not None and log.limit(1).count() > 0
+        if log is None:
+            return []
+        return sorted(log.collect(), key=lambda r: r.version)
+
+    def exists(self, table: str) -> bool:
+        return bool(self.log_rows(table))
 
     # -- whole-table versions -------------------------------------------------
     def replace(self, table: str, df: DataFrame, partition_by: str | None = None, note: dict | None = None) -> Version:
@@ -117,14 +123,11 @@ class TableStore:
         self._commit(table, [(version, "table", path, None, rows, df.schema.json(), note_json)])
         return Version(table, version, path, rows, note_json)
 
-    def current(self, table: str) -> Version | None:
-        log = self.commits(table)
-        if log is None:
+    def current(self, table: str, rows: list | None = None) -> Version | None:
+        tables = [r for r in (self.log_rows(table) if rows is None else rows) if r.kind == "table"]
+        if not tables:
             return None
-        row = log.where(F.col("kind") == "table").orderBy(F.col("version").desc()).limit(1).collect()
-        if not row:
-            return None
-        r = row[0]
+        r = tables[-1]
         return Version(table, r.version, r.path, r.rows, r.note)
 
     def current_note(self, table: str) -> dict:
@@ -137,15 +140,15 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The newest committed state of ``table`` (whole version, partitions or appended batches)."""
-        log = self.commits(table)
-        if log is None:
+        rows = self.log_rows(table)
+        if not rows:
             raise FileNotFoundError(f"table {table!r} has no committed version in {self.root}")
-        kinds = {r.kind for r in log.select("kind").distinct().collect()}
+        kinds = {r.kind for r in rows}
         if "partition" in kinds:
-            return self.read_partitions(table)
+            return self.read_partitions(table, rows=rows)
         if "batch" in kinds:
-            return self.read_batches(table)
-        return self.read_version(self.current(table))
+            return self.read_batches(table, rows=rows)
+        return self.read_version(self.current(table, rows))
 
     # -- partition-level versions ----------------------------------------------
     def replace_partitions(self, table: str, df: DataFrame, column: str, values: list[str]) -> dict[str, int]:
@@ -178,15 +181,17 @@ class TableStore:
         self._commit(table, rows)
         return {str(v): counts.get(str(v), 0) for v in values}
 
-    def partition_versions(self, table: str) -> DataFrame:
+    def partition_versions(self, table: str, rows: list | None = None) -> list:
         """Newest commit row per partition value."""
-        log = self.commits(table).where(F.col("kind") == "partition")
-        w = Window.partitionBy("part").orderBy(F.col("version").desc())
-        return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        newest = {}
+        for r in self.log_rows(table) if rows is None else rows:
+            if r.kind == "partition":
+                newest[r.part] = r
+        return list(newest.values())
 
-    def read_partitions(self, table: str, values: list[str] | None = None) -> DataFrame:
+    def read_partitions(self, table: str, values: list[str] | None = None, rows: list | None = None) -> DataFrame:
         """Newest rows of every partition, or only of the partitions ``values``."""
-        current = self.partition_versions(table).collect()
+        current = self.partition_versions(table, rows)
         wanted = None if values is None else {str(x) for x in values}
         paths = sorted(r.path for r in current if r.path and (wanted is None or r.part in wanted))
         schema = T.StructType.fromJson(json.loads(max(current, key=lambda r: r.version).schema_json))
@@ -205,14 +210,11 @@ class TableStore:
         self._commit(table, [(version, "batch", path, None, rows, df.schema.json(), json.dumps(note or {}))])
         return Version(table, version, path, rows)
 
-    def batches(self, table: str) -> list:
-        log = self.commits(table)
-        if log is None:
-            return []
-        return log.where(F.col("kind") == "batch").orderBy("version").collect()
+    def batches(self, table: str, rows: list | None = None) -> list:
+        return [r for r in (self.log_rows(table) if rows is None else rows) if r.kind == "batch"]
 
-    def read_batches(self, table: str) -> DataFrame:
-        batches = self.batches(table)
+    def read_batches(self, table: str, rows: list | None = None) -> DataFrame:
+        batches = self.batches(table, rows)
         schema = T.StructType.fromJson(json.loads(batches[-1].schema_json))
         paths = [b.path for b in batches if b.rows]
         if not paths:
