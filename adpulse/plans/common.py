@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.cleaning import clean_ad_logs
@@ -26,11 +26,10 @@ def store(spark: SparkSession) -> TableStore:
 def write_staging(st: TableStore, ad_logs: DataFrame, table: str = "staging") -> tuple[Version, int]:
     """Clean delivered rows into the staging table; logs rows read and rows kept.
 
-    Both counts are observed during the single write pass.
+    Rows read is a count of the delivered rows (for a Parquet source, a
+    footer-only count); rows kept is the written table's count.
     """
-    read_obs = Observation(f"read_{table}")
-    observed = ad_logs.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    version = st.replace(table, clean_ad_logs(observed))
-    rows_read = int(read_obs.get["rows"])
+    version = st.replace(table, clean_ad_logs(ad_logs))
+    rows_read = ad_logs.count()
     log.info("%s: %d rows read, %d rows kept", table, rows_read, version.rows)
     return version, rows_read

@@ -40,12 +40,14 @@ def latest_ad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 class StagingMerge:
     """Merged staging of cleaned ad lines, maintained export by export.
 
-    Each ``apply`` merges the rows of the given exports into the stored
-    table: the new table is the latest version per ad line over the stored
-    rows and the new cleaned rows, written as a new version.  Only after the
-    table is committed are the exports recorded as applied.  A stop between
-    the two only means the exports are merged again on restart, which
-    changes nothing: the merge keeps the greatest version per key, so
+    The stored table is partitioned by report day.  Each ``apply`` merges
+    the rows of the given exports into the days they touch: the stored rows
+    of those days and the new cleaned rows are reduced to the latest version
+    per ad line, and only those day partitions are replaced.  Days the
+    exports do not touch are neither read nor rewritten.  The exports are
+    recorded as applied only after the partitions are committed.  A stop
+    between the two only means the exports are merged again on restart,
+    which changes nothing: the merge keeps the greatest version per key, so
     re-applying an export is a no-op.
     """
 
@@ -69,15 +71,19 @@ class StagingMerge:
 
     def apply(self, ad_logs: DataFrame, exports: DataFrame) -> DataFrame:
         """Merge the rows of ``exports`` (a frame with ``export_id``) into the table."""
-        new_rows = clean(semi_join_small(ad_logs, exports, "export_id"))
-        if self.st.exists(self.table):
-            merged = v.latest_versions(self.st.read(self.table).unionByName(new_rows))
-        else:
-            merged = v.latest_versions(new_rows)
-        version = self.st.replace(self.table, merged.select(*DELIVERED_COLUMNS))
-        self.st.append(self.applied_table, exports.select("export_id").distinct(), {"version": version.version})
-        log.info("merged exports into %s: %d ad lines", self.table, version.rows)
-        return self.st.read_version(version)
+        new_rows = v.latest_versions(clean(semi_join_small(ad_logs, exports, "export_id"))).checkpoint(eager=True)
+        days = [str(r.report_date) for r in new_rows.select("report_date").distinct().collect()]
+        merged = new_rows
+        if days and self.st.exists(self.table):
+            merged = v.latest_versions(self.st.read_partitions(self.table, days).unionByName(new_rows))
+        if days:
+            counts = self.st.replace_partitions(self.table, merged.select(*DELIVERED_COLUMNS), "report_date", days)
+            log.info("merged exports into %s: %d ad lines in %d report days", self.table, sum(counts.values()), len(days))
+        self.st.append(self.applied_table, exports.select("export_id").distinct(), {"days": len(days)})
+        return self.read()
+
+    def read(self) -> DataFrame:
+        return self.st.read_partitions(self.table).select(*DELIVERED_COLUMNS)
 
     def apply_pending(self, ad_logs: DataFrame, manifest: DataFrame) -> DataFrame:
         return self.apply(ad_logs, self.pending(manifest))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.cleaning import all_empty, clean_ad_logs as clean
@@ -98,13 +98,12 @@ def ingest_ad_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     st = store(spark)
     ad_exports = tables(spark, source_dir).ad_exports
     ok, rejected = ex.accepted_lines(ad_exports)
-    read_obs = Observation("export_rows_read")
-    rows = ex.typed_rows(ok).drop("line_no").observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    rows = ex.typed_rows(ok).drop("line_no")
     rejected_version = st.replace("rejected_exports", rejected)
     version = st.replace("export_staging", clean(rows))
     log.info(
-        "ingest: %d rows read from accepted files, %d kept and written; %d files rejected",
-        int(read_obs.get["rows"]), version.rows, rejected_version.rows,
+        "ingest: %d data lines read from accepted files, %d rows kept and written; %d files rejected",
+        ok.count(), version.rows, rejected_version.rows,
     )
     return st.read_version(version)
 

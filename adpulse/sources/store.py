@@ -24,7 +24,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,22 +103,26 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self.log_rows(table))
 
+    def _written_rows(self, path: str) -> int:
+        """Rows in the Parquet files under ``path`` (answered from the footers)."""
+        return self.spark.read.parquet(path).count()
+
     # -- whole-table versions -------------------------------------------------
     def replace(self, table: str, df: DataFrame, partition_by: str | None = None, note: dict | None = None) -> Version:
         """Write ``df`` as the new version of ``table`` and commit it; returns the version.
 
-        The row count is observed while writing, without a second pass.
+        The row count is read back from the written Parquet files, which
+        Spark answers from the file footers without scanning the data.
         ``note`` is stored in the same commit row, so it changes atomically
         with the data (streams keep their last applied batch id there).
         """
         version = _new_version()
         path = f"{self.root}/{table}/v-{version}"
-        obs = Observation(f"rows_{table}_{version[-8:]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        rows = int(obs.get["rows"])
+        rows = self._written_rows(path)
         note_json = json.dumps({"partition_by": partition_by, **(note or {})})
         self._commit(table, [(version, "table", path, None, rows, df.schema.json(), note_json)])
         return Version(table, version, path, rows, note_json)
@@ -204,9 +208,8 @@ class TableStore:
         """Append ``df`` as one committed batch; ``note`` is stored with the commit."""
         version = _new_version()
         path = f"{self.root}/{table}/b-{version}"
-        obs = Observation(f"rows_{table}_{version[-8:]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(obs.get["rows"])
+        df.write.mode("errorifexists").parquet(path)
+        rows = self._written_rows(path)
         self._commit(table, [(version, "batch", path, None, rows, df.schema.json(), json.dumps(note or {}))])
         return Version(table, version, path, rows)
 

@@ -56,7 +56,7 @@ def test_incremental_merge_equals_one_pass_and_reapplying_changes_nothing(spark)
         merge.apply(logs, manifest.where(F.col("export_id") == e))
     merge.apply(logs, manifest.where(F.col("export_id") == 2))
     assert merge.pending(manifest).count() == 0
-    got = sorted(map(tuple, merge.st.read(merge.table).collect()))
+    got = sorted(map(tuple, merge.read().collect()))
     want = sorted(map(tuple, v.current_ad_lines(logs, manifest).collect()))
     assert got == want
     assert all(r[11] != 9 for r in got)  # export 9 is not in the manifest
