@@ -433,7 +433,7 @@ def segment_metrics_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     rate = ratio_if_positive("total_clicks", "total_impressions")
     out = agg.withColumns({"click_rate": rate, "spent_rate": ratio_if_positive("total_spent", "total_clicks"), "reach": rate})
     st = store(spark)
-    version = st.replace("segment_metrics_daily", out.repartition("report_date"), partition_by="report_date")
+    version = st.replace("segment_metrics_daily", out, partition_by="report_date")
     cols = out.columns
     return st.read_version(version).select(*cols)
 

@@ -118,10 +118,12 @@ class TableStore:
         """
         version = _new_version()
         path = f"{self.root}/{table}/v-{version}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+            # Cluster rows by partition value so each partition gets few files;
+            # adaptive execution splits a partition that is too large for one task.
+            df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         rows = self._written_rows(path)
         note_json = json.dumps({"partition_by": partition_by, **(note or {})})
         self._commit(table, [(version, "table", path, None, rows, df.schema.json(), note_json)])
@@ -167,6 +169,7 @@ class TableStore:
         part = F.col(column).cast("string")
         (
             df.withColumn(_PART_DIR_COL, part)
+            .hint("rebalance", _PART_DIR_COL)
             .write.mode("errorifexists")
             .partitionBy(_PART_DIR_COL)
             .parquet(path)
