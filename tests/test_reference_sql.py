@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from adpulse.plans import delivery, history, reports, staging
+import inspect
+
+from adpulse.plans import delivery, history, quality, refresh, reports, staging, steps
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -53,6 +55,29 @@ CASES = {
     "incremental_export_load": (history.incremental_export_load, history.INCREMENTAL_EXPORT_LOAD_SQL),
 }
 
+CASES.update(
+    {
+        "staging_gate": (quality.staging_gate, quality.STAGING_GATE_SQL),
+        "contract_gate": (quality.contract_gate, quality.CONTRACT_GATE_SQL),
+        "null_failures": (quality.null_failures, quality.NULL_FAILURES_SQL),
+        "duplicate_ad_ids": (quality.duplicate_ad_ids, quality.DUPLICATE_AD_IDS_SQL),
+        "rejected_gender_values": (quality.rejected_gender_values, quality.REJECTED_GENDER_VALUES_SQL),
+        "negative_measure_rows": (quality.negative_measure_rows, quality.NEGATIVE_MEASURE_ROWS_SQL),
+        "duplicate_id_groups": (quality.duplicate_id_groups, quality.DUPLICATE_ID_GROUPS_SQL),
+        "column_profile": (quality.column_profile, quality.COLUMN_PROFILE_SQL),
+        "quarantine_rejected_rows": (quality.quarantine_rejected_rows, quality.QUARANTINE_REJECTED_ROWS_SQL),
+        "gated_refresh": (refresh.gated_refresh, refresh.GATED_REFRESH_SQL),
+    }
+)
+# Every single-step job that carries reference SQL.
+CASES.update(
+    {
+        f"step_{name}": (fn, getattr(steps, name.upper() + "_SQL"))
+        for name, fn in inspect.getmembers(steps, inspect.isfunction)
+        if fn.__module__ == steps.__name__ and hasattr(steps, name.upper() + "_SQL")
+    }
+)
+
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def source(request):
