@@ -178,15 +178,20 @@ class ExportLoader:
     def __init__(self, st: TableStore, table: str = "incremental_staging"):
         self.st = st
         self.table = table
+        self._notes: list[dict] | None = None
+
+    def _committed(self) -> list[dict]:
+        """Notes of the committed batches, read from the durable log once, then kept up to date."""
+        if self._notes is None:
+            self._notes = [json.loads(b.note) for b in self.st.batches(self.table)]
+        return self._notes
 
     def watermark(self):
-        batches = self.st.batches(self.table)
-        if not batches:
-            return None
-        return json.loads(batches[-1].note)["watermark"]
+        notes = self._committed()
+        return notes[-1]["watermark"] if notes else None
 
     def loaded_exports(self) -> set[int]:
-        return {e for b in self.st.batches(self.table) for e in json.loads(b.note)["exports"]}
+        return {e for n in self._committed() for e in n["exports"]}
 
     def run(self, ad_logs: DataFrame, manifest: DataFrame, until: _dt.datetime) -> int:
         """Load exports delivered before ``until`` and after the high-water mark; returns how many."""
@@ -203,6 +208,7 @@ class ExportLoader:
         rows = clean(ad_logs.where(F.col("export_id").isin(ids)))
         note = {"exports": ids, "watermark": [last.delivered_at.isoformat(), last.export_id]}
         self.st.append(self.table, rows, note)
+        self._committed().append(note)
         return len(ids)
 
     def read(self) -> DataFrame:
@@ -217,7 +223,7 @@ def incremental_export_load(spark: SparkSession, source_dir: str) -> DataFrame:
     for day in days:
         end = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(), tzinfo=_dt.timezone.utc)
         loader.run(t.ad_logs, t.export_manifest, end)
-    if not loader.st.batches(loader.table):
+    if not loader.watermark():
         return clean(t.ad_logs.limit(0))
     return loader.read()
 

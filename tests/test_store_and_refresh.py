@@ -115,3 +115,27 @@ def test_gate_reports_are_returned(spark):
     assert rejected.failures == 1 and rejected.passed is False
     assert q.REPORT_SCHEMA == reports["staging_gate"].schema
     assert dt.date(2026, 1, 1)
+
+
+def test_incremental_loader_restart_neither_loses_nor_doubles(spark):
+    from adpulse.operators.cleaning import clean_ad_logs
+    from adpulse.plans.history import ExportLoader
+
+    t0 = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+    data = [ad(ad_id=i, export_id=1 + i % 4, received_at=t0) for i in range(20)]
+    logs = spark.createDataFrame(data, DELIVERED_SCHEMA)
+    manifest = spark.createDataFrame(
+        [(e, t0 + dt.timedelta(days=e)) for e in (1, 2, 3)], "export_id long, delivered_at timestamp"
+    )
+    st = fresh_store(spark)
+    loader = ExportLoader(st)
+    assert loader.run(logs, manifest, t0 + dt.timedelta(days=2, hours=1)) == 2
+    # A run that stops after writing but before committing leaves nothing visible.
+    spark.range(3).write.parquet(st.root + "/incremental_staging/b-uncommitted")
+    restarted = ExportLoader(st)
+    assert restarted.loaded_exports() == {1, 2}
+    assert restarted.run(logs, manifest, t0 + dt.timedelta(days=5)) == 1
+    assert restarted.run(logs, manifest, t0 + dt.timedelta(days=9)) == 0
+    got = sorted(map(tuple, restarted.read().collect()))
+    want = sorted(map(tuple, clean_ad_logs(logs.where("export_id IN (1, 2, 3)")).collect()))
+    assert got == want
