@@ -197,14 +197,41 @@ class TableStore:
         return list(newest.values())
 
     def read_partitions(self, table: str, values: list[str] | None = None, rows: list | None = None) -> DataFrame:
-        """Newest rows of every partition, or only of the partitions ``values``."""
-        current = self.partition_versions(table, rows)
+        """Newest rows of every partition, or only of the partitions ``values``.
+
+        A version folder whose partitions are all still current is read as
+        one path; only partly superseded versions are read partition by
+        partition, which keeps the number of listed paths small.
+        """
+        log = self.log_rows(table) if rows is None else rows
+        current = self.partition_versions(table, log)
         wanted = None if values is None else {str(x) for x in values}
-        paths = sorted(r.path for r in current if r.path and (wanted is None or r.part in wanted))
-        schema = T.StructType.fromJson(json.loads(max(current, key=lambda r: r.version).schema_json))
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        schema = T.StructType.fromJson(json.loads(max(current, key=lambda r: r.version).schema_json)) if current else None
+        chosen = [r for r in current if r.path and (wanted is None or r.part in wanted)]
+        if not chosen:
+            return self.spark.createDataFrame([], schema) if schema else self.spark.createDataFrame([], "id long").limit(0)
+        written = {}
+        for r in log:
+            if r.kind == "partition" and r.path:
+                written.setdefault(r.version, set()).add(r.part)
+        by_version: dict[str, list] = {}
+        for r in chosen:
+            by_version.setdefault(r.version, []).append(r)
+        whole, leaves = [], []
+        for version, parts in by_version.items():
+            if {p.part for p in parts} == written.get(version, set()):
+                whole.append(parts[0].path.rsplit("/", 1)[0])
+            else:
+                leaves.extend(p.path for p in parts)
+        frames = []
+        if whole:
+            frames.append(self.spark.read.schema(schema).parquet(*whole).select(*schema.names))
+        if leaves:
+            frames.append(self.spark.read.schema(schema).parquet(*sorted(leaves)))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     # -- append-only batches ---------------------------------------------------
     def append(self, table: str, df: DataFrame, note: dict | None = None) -> Version:
