@@ -199,9 +199,9 @@ class TableStore:
     def read_partitions(self, table: str, values: list[str] | None = None, rows: list | None = None) -> DataFrame:
         """Newest rows of every partition, or only of the partitions ``values``.
 
-        A version folder whose partitions are all still current is read as
-        one path; only partly superseded versions are read partition by
-        partition, which keeps the number of listed paths small.
+        When one version folder holds every wanted partition and all its
+        partitions are still current, the folder is read as one path;
+        otherwise the current partition folders are read together.
         """
         log = self.log_rows(table) if rows is None else rows
         current = self.partition_versions(table, log)
@@ -217,21 +217,13 @@ class TableStore:
         by_version: dict[str, list] = {}
         for r in chosen:
             by_version.setdefault(r.version, []).append(r)
-        whole, leaves = [], []
-        for version, parts in by_version.items():
+        if len(by_version) == 1:
+            version, parts = next(iter(by_version.items()))
             if {p.part for p in parts} == written.get(version, set()):
-                whole.append(parts[0].path.rsplit("/", 1)[0])
-            else:
-                leaves.extend(p.path for p in parts)
-        frames = []
-        if whole:
-            frames.append(self.spark.read.schema(schema).parquet(*whole).select(*schema.names))
-        if leaves:
-            frames.append(self.spark.read.schema(schema).parquet(*sorted(leaves)))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+                folder = parts[0].path.rsplit("/", 1)[0]
+                return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+        # Leaf folders read together (each is its own root, so no partition column is inferred).
+        return self.spark.read.schema(schema).parquet(*sorted(r.path for r in chosen))
 
     # -- append-only batches ---------------------------------------------------
     def append(self, table: str, df: DataFrame, note: dict | None = None) -> Version:
