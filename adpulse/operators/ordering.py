@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from adpulse.session import checkpointed
 
 
 def ranked_running_total(
@@ -34,7 +35,7 @@ def ranked_running_total(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     exact = df.withColumn("_v", F.col(value).cast("decimal(38,6)"))
-    laid_out = exact.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    laid_out = exact.repartitionByRange(n, *order).sortWithinPartitions(*order).transform(checkpointed)
     summary = (
         laid_out.groupBy(F.spark_partition_id().alias("pid"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("_v").alias("s"))

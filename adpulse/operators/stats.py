@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.operators.joins import broadcast_if_small
+from adpulse.session import checkpointed
 
 
 def with_group_stats(df: DataFrame, keys, stats: dict[str, Column]) -> DataFrame:
@@ -51,11 +52,11 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 100_000) -
     eps = 3.0 / accuracy
     # The two columns are read three times below; a checkpoint in the shared
     # folder keeps the upstream plan from running three times.
-    df = df.select(key, value).checkpoint(eager=True)
+    df = df.select(key, value).transform(checkpointed)
     bounds = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-    ).select(key, "lines", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")).checkpoint(eager=True)
+    ).select(key, "lines", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")).transform(checkpointed)
     rows = df.join(broadcast_if_small(bounds), key)
     inside = (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
     below = rows.groupBy(key).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
@@ -79,7 +80,7 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 100_000) -
         key, "lines", ((F.col("_m.a") + F.col("_m.b")) / 2).alias("median"), (r1 >= 1).alias("_ok1"),
         F.col("_m.b").isNotNull().alias("_ok2"),
     )
-    solved = solved.checkpoint(eager=True)
+    solved = solved.transform(checkpointed)
     good = solved.where(F.col("_ok1") & F.col("_ok2")).select(key, "lines", "median")
     bad_keys = solved.where(~(F.col("_ok1") & F.col("_ok2"))).select(key)
     if bad_keys.limit(1).count() == 0:

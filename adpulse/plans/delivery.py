@@ -14,6 +14,7 @@ from adpulse.operators.cleaning import clean_ad_logs as clean
 from adpulse.operators.joins import broadcast_if_small, semi_join_small
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
 from adpulse.plans.common import store, tables
+from adpulse.session import checkpointed
 from adpulse.plans.sql_fragments import CURRENT_LINES, money_sum
 from adpulse.sources.store import TableStore
 from adpulse.schema import DELIVERED_COLUMNS
@@ -71,7 +72,7 @@ class StagingMerge:
 
     def apply(self, ad_logs: DataFrame, exports: DataFrame) -> DataFrame:
         """Merge the rows of ``exports`` (a frame with ``export_id``) into the table."""
-        new_rows = v.latest_versions(clean(semi_join_small(ad_logs, exports, "export_id"))).checkpoint(eager=True)
+        new_rows = v.latest_versions(clean(semi_join_small(ad_logs, exports, "export_id"))).transform(checkpointed)
         days = [str(r.report_date) for r in new_rows.select("report_date").distinct().collect()]
         merged = new_rows
         if days and self.st.exists(self.table):

@@ -15,6 +15,7 @@ from adpulse.operators.joins import broadcast_if_small
 from adpulse.operators.ordering import ranked_running_total
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
 from adpulse.plans.common import store, tables
+from adpulse.session import checkpointed
 from adpulse.plans.delivery import current_lines
 from adpulse.plans.sql_fragments import CLEANED, CURRENT_LINES, money_sum, strip
 from adpulse.schema import DELIVERED_COLUMNS
@@ -237,7 +238,7 @@ def heavy_hitter_interests(spark: SparkSession, source_dir: str, share: float =
     per interest per task) and the total comes from those sums.
     """
     per = clean(tables(spark, source_dir).ad_logs).groupBy("interest").agg(F.sum("impressions").alias("est_impressions"))
-    per = per.checkpoint(eager=True)
+    per = per.transform(checkpointed)
     total = per.agg(F.sum("est_impressions")).collect()[0][0] or 0
     return per.where(F.col("est_impressions") >= F.lit(share * total)).select("interest", "est_impressions")
 
@@ -379,7 +380,7 @@ def audience_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
 def interest_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per campaign and interest: the campaign's click share of the interest against the overall share (lift)."""
     lines = _known(current_lines(spark, source_dir))
-    ci = lines.groupBy("xyz_campaign_id", "interest").agg(F.sum("clicks").alias("clicks")).checkpoint(eager=True)
+    ci = lines.groupBy("xyz_campaign_id", "interest").agg(F.sum("clicks").alias("clicks")).transform(checkpointed)
     per_campaign = ci.groupBy("xyz_campaign_id").agg(F.sum("clicks").alias("_cc"))
     per_interest = ci.groupBy("interest").agg(F.sum("clicks").alias("_ic"))
     overall = ci.agg(F.sum("clicks")).collect()[0][0] or 0
@@ -442,7 +443,7 @@ def rollup_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both rollups against the staging totals, measure by measure."""
     from adpulse.operators import rollups
 
-    staging = clean(tables(spark, source_dir).ad_logs).checkpoint(eager=True)
+    staging = clean(tables(spark, source_dir).ad_logs).transform(checkpointed)
     camp = rollups.campaign_metrics(rollups.staged_logs(staging))
     seg = rollups.segment_metrics(rollups.enriched_logs(staging))
     measures = ["impressions", "clicks", "spent", "total_conversion", "approved_conversion"]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC day boundaries, adaptive execution (runtime
 # coalescing, skew splitting and broadcast conversion checked against real
@@ -43,13 +45,27 @@ def storage_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir() or path
     if not path:
-        raise RuntimeError(
-            "No shared storage folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach."
+        # The session's warehouse folder is the other location a cluster names for shared data.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "No shared storage folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach."
+            )
+        logging.getLogger("adpulse").warning(
+            "spark.checkpoint.dir is not set; using %s/_adpulse for checkpoints and tables", warehouse
         )
+        sc.setCheckpointDir(warehouse.rstrip("/") + "/_adpulse")
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder (lineage cut)."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Folder of the versioned table store: ``adpulse.warehouse`` or ``<storage root>/warehouse``."""
     path = spark.conf.get("adpulse.warehouse", None)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.text import normalize_header
 from adpulse.operators.joins import broadcast_if_small
+from adpulse.session import checkpointed
 from adpulse.schema import AD_LOG_COLUMNS, INTEGER_COLUMNS, MEASURES, NA_TOKENS
 
 # One CSV field preceded by its comma: a quoted field (doubled quotes inside)
@@ -88,7 +89,7 @@ def data_lines(ad_exports: DataFrame) -> DataFrame:
     """Data lines (not the header, not blank) with their fields and their file's header."""
     body = ad_exports.where((F.col("line_no") > 1) & (F.btrim(F.col("line"), F.lit(_PAD)) != ""))
     body = body.select("export_file", "line_no", split_fields(F.col("line")).alias("fields"))
-    return body.join(broadcast_if_small(headers(ad_exports).checkpoint(eager=True)), "export_file", "inner")
+    return body.join(broadcast_if_small(headers(ad_exports).transform(checkpointed)), "export_file", "inner")
 
 
 def cell(name: str) -> Column:
@@ -161,7 +162,7 @@ def typed_rows(lines: DataFrame) -> DataFrame:
 def accepted_lines(ad_exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(data lines of files without a malformed line, the rejected files)."""
     lines = data_lines(ad_exports)
-    rejected = malformed_files(lines).checkpoint(eager=True)
+    rejected = malformed_files(lines).transform(checkpointed)
     ok = lines.join(broadcast_if_small(rejected.select("export_file")), "export_file", "left_anti")
     return ok, rejected
 
