@@ -94,42 +94,38 @@ def segment_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed: int
     )
 
 
-def spend_forecast(spark: SparkSession, source_dir: str, horizon: int = 7, history_days: int = 28) -> DataFrame:
-    """Daily spend forecast per campaign for the ``horizon`` days after the last report day.
-
-    A least-squares line is fitted to each campaign's daily spend over the
-    last ``history_days`` report days (days without rows count as 0 spend);
-    the forecast is the line's value, floored at 0, and 0 on days outside
-    the campaign's flight.
+def forecast_daily_spend(daily: DataFrame, flights: DataFrame, last: _dt.date, horizon: int = 7,
+                         history_days: int = 365) -> DataFrame:
+    """Per campaign, the mean daily spend of its report days with figures, projected over the horizon.
+
+    Only report days with delivered rows within the last ``history_days``
+    calendar days up to ``last`` count (a day without rows is a day without
+    figures, not a day without spend).  The forecast for each of the
+    ``horizon`` days after ``last`` is that mean, and 0 outside the
+    campaign's flight (``flights``: id, start_date, end_date).  On held-out
+    days the mean beat both a zero forecast and a fitted linear trend, which
+    sparse report days make noisy.  One aggregation per campaign.
     """
-    t = tables(spark, source_dir)
-    daily = daily_metrics(current_lines(spark, source_dir)).where(F.col("xyz_campaign_id").isNotNull())
-    last = daily.agg(F.max("report_date")).collect()[0][0]
-    if last is None:
-        return spark.createDataFrame([], "xyz_campaign_id long, forecast_date date, forecast_spent double, trend_per_day double, level double")
     first = last - _dt.timedelta(days=history_days - 1)
-    recent = daily.where(F.col("report_date") >= F.lit(first))
-    x = F.datediff("report_date", F.lit(first)).cast("double")
-    # Sums over the observed days; missing days add (x, 0) points.
-    sums = recent.groupBy("xyz_campaign_id").agg(
-        F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"), F.sum(F.col("spent")).alias("sy"), F.sum(x * F.col("spent")).alias("sxy")
-    )
-    n = float(history_days)
-    all_x = sum(range(history_days))
-    all_xx = sum(i * i for i in range(history_days))
-    slope = (n * F.col("sxy") - all_x * F.col("sy")) / F.lit(n * all_xx - all_x * all_x)
-    fit = sums.select("xyz_campaign_id", slope.alias("trend_per_day"), F.col("sy").alias("sy"))
-    fit = fit.withColumn("level", (F.col("sy") - F.col("trend_per_day") * all_x) / n)
+    recent = daily.where(F.col("report_date").between(F.lit(first), F.lit(last)))
+    fit = recent.groupBy("xyz_campaign_id").agg(F.avg("spent").alias("level"), F.count(F.lit(1)).alias("days_observed"))
     days = F.explode(F.sequence(F.lit(last + _dt.timedelta(days=1)), F.lit(last + _dt.timedelta(days=horizon))))
-    rows = fit.select("xyz_campaign_id", "trend_per_day", "level", days.alias("forecast_date"))
-    flights = broadcast_if_small(t.campaigns.select("xyz_campaign_id", "start_date", "end_date"))
-    rows = rows.join(flights, "xyz_campaign_id", "left")
-    ahead = F.datediff("forecast_date", F.lit(first)).cast("double")
-    value = F.greatest(F.col("level") + F.col("trend_per_day") * ahead, F.lit(0.0))
+    rows = fit.select("xyz_campaign_id", "level", "days_observed", days.alias("forecast_date"))
+    rows = rows.join(broadcast_if_small(flights.select("xyz_campaign_id", "start_date", "end_date")), "xyz_campaign_id", "left")
     outside = (F.col("start_date").isNotNull() & (F.col("forecast_date") < F.col("start_date"))) | (
         F.col("end_date").isNotNull() & (F.col("forecast_date") > F.col("end_date"))
     )
     return rows.select(
-        "xyz_campaign_id", "forecast_date", F.when(outside, F.lit(0.0)).otherwise(value).alias("forecast_spent"),
-        "trend_per_day", "level",
+        "xyz_campaign_id", "forecast_date", F.when(outside, F.lit(0.0)).otherwise(F.greatest("level", F.lit(0.0))).alias("forecast_spent"),
+        "level", "days_observed",
     )
+
+
+def spend_forecast(spark: SparkSession, source_dir: str, horizon: int = 7, history_days: int = 365) -> DataFrame:
+    """Daily spend forecast per campaign for the ``horizon`` days after the last report day."""
+    t = tables(spark, source_dir)
+    daily = daily_metrics(current_lines(spark, source_dir)).where(F.col("xyz_campaign_id").isNotNull())
+    last = daily.agg(F.max("report_date")).collect()[0][0]
+    if last is None:
+        return spark.createDataFrame([], "xyz_campaign_id long, forecast_date date, forecast_spent double, level double, days_observed long")
+    return forecast_daily_spend(daily, t.campaigns, last, horizon, history_days)

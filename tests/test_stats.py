@@ -173,3 +173,20 @@ def test_campaign_name_clashes_job(spark, sf):
     want = {n: sorted(g["xyz_campaign_id"]) for n, g in camp.groupby("n") if g["xyz_campaign_id"].nunique() > 1}
     got = {r.normalized_name: r.xyz_campaign_ids for r in reports.campaign_name_clashes(spark, sf).collect()}
     assert got == want
+
+
+def test_spend_forecast_beats_a_zero_forecast_on_held_out_days(spark, sf):
+    from adpulse.operators.rollups import daily_campaign_metrics
+    from adpulse.plans.learning import forecast_daily_spend
+
+    daily = daily_campaign_metrics(current_lines(spark, sf)).where("xyz_campaign_id IS NOT NULL").cache()
+    last = daily.agg(F.max("report_date")).collect()[0][0]
+    cut = last - dt.timedelta(days=7)
+    flights = delivery.tables(spark, sf).campaigns
+    fc = forecast_daily_spend(daily.where(F.col("report_date") <= F.lit(cut)), flights, cut).toPandas()
+    actual = daily.where(F.col("report_date") > F.lit(cut)).select("xyz_campaign_id", F.col("report_date").alias("forecast_date"), "spent").toPandas()
+    # Scored on the held-out report days that have figures; a forecast missing for a campaign counts as 0.
+    merged = actual.merge(fc, on=["xyz_campaign_id", "forecast_date"], how="left").fillna({"forecast_spent": 0.0})
+    model_err = (merged["forecast_spent"] - merged["spent"]).abs().sum()
+    zero_err = merged["spent"].abs().sum()
+    assert model_err < zero_err
