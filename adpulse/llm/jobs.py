@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, html_extract, packing, private_data, quality, toxicity, warc
+from adpulse.llm import decontamination, html_extract, near_duplicates, packing, private_data, quality, toxicity, warc
 from adpulse.sources.tables import read_table
 
 
@@ -63,3 +63,8 @@ def private_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
     found = private_data.find_private_data(read_table(spark, source_dir, "documents"))
     return found.select("doc_id", *map(number, private_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, source_dir, "documents"))
