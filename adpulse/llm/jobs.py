@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, html_extract, near_duplicates, packing, private_data, quality, toxicity, warc
+from adpulse.llm import decontamination, html_extract, near_duplicates, packing, private_data, quality, repeated_text, toxicity, warc
 from adpulse.sources.tables import read_table
 
 
@@ -68,3 +68,10 @@ def private_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that also occur earlier."""
+    kept = repeated_text.without_repeated_text(read_table(spark, source_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

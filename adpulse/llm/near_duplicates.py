@@ -20,29 +20,10 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.common import fits_broadcast, stored
 from adpulse.llm.components import connected_components
+from adpulse.llm.hashing import RangeHashes
 
 #: Buckets in which shingles are counted for their order; any order gives right results.
 COUNTER_BITS = 17
-BASE = np.uint64(0x9E3779B97F4A7C15)
-BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
-
-
-class Powers:
-    """Powers of ``BASE`` and of its inverse modulo 2**64, extended as texts need them."""
-
-    up = np.ones(1, dtype=np.uint64)
-    down = np.ones(1, dtype=np.uint64)
-
-    @classmethod
-    def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(2 * len(cls.up), n)
-            inverse = pow(int(BASE), -1, 2**64)
-            for name, base in (("up", BASE), ("down", np.uint64(inverse))):
-                factors = np.full(size, base, dtype=np.uint64)
-                factors[0] = 1
-                setattr(cls, name, np.cumprod(factors, dtype=np.uint64))
-        return cls.up, cls.down
 
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
@@ -54,18 +35,11 @@ def shingles(text: str | None, words: int = 5) -> np.ndarray:
     if not parts:
         return np.zeros(0, dtype=np.uint64)
     data = np.frombuffer(b" ".join(parts), dtype=np.uint8)
-    up, down = Powers.of(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
     spaces = np.flatnonzero(data == 32)
     starts, ends = np.concatenate([[0], spaces + 1]), np.concatenate([spaces, [len(data)]])
     run = min(words, len(parts))
     starts, ends = starts[: len(parts) - run + 1], ends[run - 1 :]
-    value = (sums[ends] - sums[starts]) * down[starts]
-    value ^= value >> np.uint64(32)
-    value *= np.uint64(0xD6E8FEB86659FD93)
-    value ^= value >> np.uint64(32)
-    return np.unique(value)
+    return np.unique(RangeHashes(data).of(starts, ends))
 
 
 def prefix_length(n: int, percent: int) -> int:
