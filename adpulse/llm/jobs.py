@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, html_extract, near_duplicates, packing, private_data, quality, repeated_text, toxicity, warc
+from adpulse.llm import decontamination, html_extract, near_duplicates, neighbours, packing, private_data, quality, repeated_text, toxicity, warc
 from adpulse.sources.tables import read_table
 
 
@@ -75,3 +75,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = repeated_text.without_repeated_text(read_table(spark, source_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return neighbours.nearest(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
