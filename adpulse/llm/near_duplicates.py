@@ -118,11 +118,11 @@ def verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long")
 
 
-def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds: int = 3) -> DataFrame:
+def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds: int = 2) -> DataFrame:
     """``set_key, component``: which different sets are linked, directly or through others.
 
-    In each of ``rounds`` rounds every set is compared with one other that it meets often: per shared shingle
-    one set of the rest is the pivot.  After that, all meeting pairs whose ends are still unconnected are
+    In each of ``rounds`` rounds every set is compared with one other that it meets often.  Each shared shingle
+    proposes one of its sets: first the one that meets most others, later one of a random component.  After that, all meeting pairs whose ends are still unconnected are
     compared, so no link that matters is missed.
     """
     meeting = meeting_sets(sets)
@@ -138,7 +138,10 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
     members = docs.select("doc_id", "text").join(one, "doc_id").select("set_key", "text").mapInArrow(build, "set_key long, shingles binary")
     members = stored(members.dropDuplicates(["set_key"]), "shingle-members")
     similar_size = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    component = stored(meeting.select("set_key").distinct().withColumn("component", F.col("set_key")), "set-components")
+    # A set that meets many others often is likely to be the text that its neighbours were copied from.
+    crowd = stored(meeting.groupBy("token").agg(F.count("*").alias("sets")), "token-sizes")
+    component = meeting.join(crowd, "token").groupBy("set_key").agg(F.sum("sets").alias("weight")).withColumn("component", F.col("set_key"))
+    component = stored(component, "set-components")
 
     def merge(links: DataFrame) -> DataFrame:
         """Components after links between sets, given as links between their present components."""
@@ -146,13 +149,13 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
         to = component.select(F.col("set_key").alias("b"), F.col("component").alias("component_b"))
         joined = connected_components(links.join(of, "a").join(to, "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
         joined = joined.select(F.col("node").alias("component"), F.col("component").alias("root"))
-        return stored(component.join(joined, "component", "left").select("set_key", F.coalesce("root", "component").alias("component")), "set-components")
+        return stored(component.join(joined, "component", "left").select("set_key", "weight", F.coalesce("root", "component").alias("component")), "set-components")
 
     for k in range(rounds):
         placed = meeting.join(component, "set_key")
-        # among the sets that meet at a shingle, the pivot comes from a component picked anew each round
+        preferred = F.col("weight") if k == 0 else F.xxhash64("component", F.lit(k))
         pivot = placed.groupBy("token").agg(
-            F.min_by(F.struct(F.col("set_key").alias("pivot"), F.col("n").alias("m"), F.col("component").alias("other")), F.struct(F.xxhash64("component", F.lit(k)), F.xxhash64("set_key", F.lit(k)))).alias("p"),
+            F.max_by(F.struct(F.col("set_key").alias("pivot"), F.col("n").alias("m"), F.col("component").alias("other")), F.struct(preferred, "set_key")).alias("p"),
             F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low <> high").select("token", "p.*")
         pairs = placed.join(stored(pivot, "pivots"), "token").where((F.col("component") != F.col("other")) & similar_size).groupBy("set_key", "pivot").count()
@@ -163,9 +166,10 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
     mixed = stored(placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token"), "mixed-tokens")
     open_sets = stored(placed.join(mixed, "token"), "open-sets")
     other = open_sets.select("token", F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"), F.col("component").alias("component_b"))
-    need = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
-    most = F.least("place", "place_b") + 1 + F.least(F.col("n") - F.col("place"), F.col("m") - F.col("place_b")) - 1
-    rest = open_sets.join(other, "token").where((F.col("component") < F.col("component_b")) & similar_size & (most >= need))
+    need = F.expr(f"({percent} * (n + m) + {99 + percent}) div {100 + percent}")
+    # For a pair of known sizes, each side's prefix is as short as the overlap that the pair needs allows.
+    early = (F.col("place") <= F.col("n") - need) & (F.col("place_b") <= F.col("m") - need)
+    rest = open_sets.join(other, "token").where((F.col("component") < F.col("component_b")) & similar_size & early)
     rest = stored(rest.select(F.col("set_key").alias("a"), "b").distinct(), "open-pairs")
     return merge(stored(verified(rest, members, percent), "similar-pairs"))
 

@@ -128,10 +128,11 @@ def write_archives(pages: DataFrame, folder: str, *, min_revisit_bytes: int = 0,
     return stored(typed.mapInArrow(write, INDEX), "archive-index")
 
 
-def read_records(index: DataFrame, folder: str, *, gap: int = 64 << 10, most: int = 8 << 20) -> DataFrame:
+def read_records(index: DataFrame, folder: str, *, gap: int = 64 << 10, most: int = 8 << 20, task_bytes: int = 32 << 20) -> DataFrame:
     """The records that the rows of ``index`` name, read from the archives below ``folder``.
 
     Rows are sorted by place; ranges at most ``gap`` bytes apart are read at once, up to ``most`` bytes.
+    There is a task for about every ``task_bytes`` bytes of archive, whatever the size of the index.
     ``payload`` is null for revisits.
     """
 
@@ -157,7 +158,8 @@ def read_records(index: DataFrame, folder: str, *, gap: int = 64 << 10, most: in
         if run:
             yield fetch(run)
 
-    places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // task_bytes
+    places = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return places.mapInArrow(read, RECORDS)
 
 
