@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.common import fits_broadcast, stored
@@ -65,9 +65,9 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, set_key, n, prefix`` per document: equal sets have equal keys; ``prefix`` are its rarest shingles.
+    """``doc_id, node, n, prefix`` per document: ``node`` is one document with an equal set, ``prefix`` its rarest shingles.
 
-    Repeated sets within a task have a null prefix: one is enough.  Sets without shingles have a null key.
+    Within a task, repeats of a set have a null prefix: one is enough.  Documents without shingles have a null node.
     """
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
 
@@ -88,18 +88,27 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 prefixes.append(prefix)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "set_key", "n", "prefix"])
 
-    return stored(docs.select("doc_id", "text").mapInArrow(build, "doc_id long, set_key long, n long, prefix array<long>"), "shingle-sets")
+    built = stored(docs.select("doc_id", "text").mapInArrow(build, "doc_id long, set_key long, n long, prefix array<long>"), "shingle-sets")
+    heads = stored(built.where("prefix is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("node")), "set-heads")
+    return built.join(F.broadcast(heads) if fits_broadcast(heads, 24) else heads, "set_key", "left")
 
 
 def meeting_sets(sets: DataFrame) -> DataFrame:
-    """``token, set_key, n, place`` of prefix shingles that two or more different sets have."""
-    tokens = sets.where("prefix is not null").select("set_key", "n", F.posexplode("prefix").alias("place", "token")).repartition("token")
-    shared = tokens.groupBy("token").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low <> high").select("token")
-    return stored(tokens.join(shared.hint("merge"), "token").dropDuplicates(["token", "set_key"]), "meeting-sets")
+    """``token, node, n, place`` of prefix shingles that two or more different sets have; ``node`` stands for a set."""
+    heads = sets.where("node = doc_id").select("node", "n", "prefix")
+    tokens = heads.select("node", "n", F.posexplode("prefix").alias("place", "token")).repartition("token")
+    shared = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("token")
+    return stored(tokens.join(shared.hint("merge"), "token"), "meeting-sets")
 
 
-def verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (``a, b``: set keys) whose sets are at least ``percent`` similar; ``members`` has ``set_key, shingles``."""
+def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (``a, b``: nodes) whose sets are at least ``percent`` similar; only their texts are read."""
+    pairs = stored(pairs.select("a", "b"), "pairs-to-compare")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "sets-to-compare")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([shingles(x, words).tobytes() for x in batch["text"].to_pylist()], pa.binary())], ["node", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
@@ -114,64 +123,62 @@ def verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
                 keep.append(most >= need and len(np.intersect1d(x, y, assume_unique=True)) >= need)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    a, b = (members.select(F.col("set_key").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
-    return pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long")
+    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if fits_broadcast(wanted, 16) else wanted, "doc_id")
+    members = stored(texts.mapInArrow(build, "node long, shingles binary"), "shingle-members")
+    a, b = (members.select(F.col("node").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
+    return stored(pairs.join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long"), "similar-pairs")
+
+
+def needed_overlap(percent: int) -> Column:
+    """Common shingles that sets of ``n`` and ``m`` need to be ``percent`` similar."""
+    return F.expr(f"({percent} * (n + m) + {99 + percent}) div {100 + percent}")
 
 
 def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds: int = 2) -> DataFrame:
-    """``set_key, component``: which different sets are linked, directly or through others.
+    """``node, component``: which different sets are linked, directly or through others.
 
     In each of ``rounds`` rounds every set is compared with one other that it meets often.  Each shared shingle
-    proposes one of its sets: first the one that meets most others, later one of a random component.  After that, all meeting pairs whose ends are still unconnected are
-    compared, so no link that matters is missed.
+    proposes one of its sets: first the one that meets most others, later one of a random component.  After that,
+    all meeting pairs whose ends are still unconnected are compared, so no link that matters is missed.
     """
     meeting = meeting_sets(sets)
-    one = sets.join(meeting.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    one = stored(one, "set-documents")
-    if fits_broadcast(one, 16):
-        one = F.broadcast(one)
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["set_key"], pa.array([shingles(x, words).tobytes() for x in batch["text"].to_pylist()], pa.binary())], ["set_key", "shingles"])
-
-    members = docs.select("doc_id", "text").join(one, "doc_id").select("set_key", "text").mapInArrow(build, "set_key long, shingles binary")
-    members = stored(members.dropDuplicates(["set_key"]), "shingle-members")
     similar_size = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     # A set that meets many others often is likely to be the text that its neighbours were copied from.
     crowd = stored(meeting.groupBy("token").agg(F.count("*").alias("sets")), "token-sizes")
-    component = meeting.join(crowd, "token").groupBy("set_key").agg(F.sum("sets").alias("weight")).withColumn("component", F.col("set_key"))
+    component = meeting.join(crowd, "token").groupBy("node").agg(F.sum("sets").alias("weight")).withColumn("component", F.col("node"))
     component = stored(component, "set-components")
 
     def merge(links: DataFrame) -> DataFrame:
-        """Components after links between sets, given as links between their present components."""
-        of = component.select(F.col("set_key").alias("a"), F.col("component").alias("component_a"))
-        to = component.select(F.col("set_key").alias("b"), F.col("component").alias("component_b"))
+        """Components after further links between nodes."""
+        of = component.select(F.col("node").alias("a"), F.col("component").alias("component_a"))
+        to = component.select(F.col("node").alias("b"), F.col("component").alias("component_b"))
         joined = connected_components(links.join(of, "a").join(to, "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
         joined = joined.select(F.col("node").alias("component"), F.col("component").alias("root"))
-        return stored(component.join(joined, "component", "left").select("set_key", "weight", F.coalesce("root", "component").alias("component")), "set-components")
+        return stored(component.join(joined, "component", "left").select("node", "weight", F.coalesce("root", "component").alias("component")), "set-components")
 
+    # Shingles outside the prefixes, at most: with the common ones inside they must reach the needed overlap.
+    outside = F.expr(f"greatest(({percent} * n + 99) div 100, ({percent} * m + 99) div 100) - 1")
     for k in range(rounds):
-        placed = meeting.join(component, "set_key")
+        placed = meeting.join(component, "node")
         preferred = F.col("weight") if k == 0 else F.xxhash64("component", F.lit(k))
         pivot = placed.groupBy("token").agg(
-            F.max_by(F.struct(F.col("set_key").alias("pivot"), F.col("n").alias("m"), F.col("component").alias("other")), F.struct(preferred, "set_key")).alias("p"),
+            F.max_by(F.struct(F.col("node").alias("pivot"), F.col("n").alias("m"), F.col("component").alias("other")), F.struct(preferred, "node")).alias("p"),
             F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low <> high").select("token", "p.*")
-        pairs = placed.join(stored(pivot, "pivots"), "token").where((F.col("component") != F.col("other")) & similar_size).groupBy("set_key", "pivot").count()
-        best = pairs.groupBy(F.col("set_key").alias("a")).agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
-        component = merge(stored(verified(best, members, percent), "similar-pairs"))
+        pairs = placed.join(stored(pivot, "pivots"), "token").where((F.col("component") != F.col("other")) & similar_size)
+        pairs = pairs.groupBy("node", "pivot", "n", "m").count().where(F.col("count") + outside >= needed_overlap(percent))
+        best = pairs.groupBy(F.col("node").alias("a")).agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
+        component = merge(verified(best, docs, words, percent))
 
-    placed = meeting.join(component, "set_key")
+    placed = meeting.join(component, "node")
     mixed = stored(placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token"), "mixed-tokens")
     open_sets = stored(placed.join(mixed, "token"), "open-sets")
-    other = open_sets.select("token", F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"), F.col("component").alias("component_b"))
-    need = F.expr(f"({percent} * (n + m) + {99 + percent}) div {100 + percent}")
+    other = open_sets.select("token", F.col("node").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"), F.col("component").alias("component_b"))
+    need = needed_overlap(percent)
     # For a pair of known sizes, each side's prefix is as short as the overlap that the pair needs allows.
     early = (F.col("place") <= F.col("n") - need) & (F.col("place_b") <= F.col("m") - need)
     rest = open_sets.join(other, "token").where((F.col("component") < F.col("component_b")) & similar_size & early)
-    rest = stored(rest.select(F.col("set_key").alias("a"), "b").distinct(), "open-pairs")
-    return merge(stored(verified(rest, members, percent), "similar-pairs"))
+    return merge(verified(rest.select(F.col("node").alias("a"), "b").distinct(), docs, words, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 75) -> DataFrame:
@@ -183,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 75)
     """
     sets = shingle_sets(docs, words, percent)
     linked = set_links(docs, sets, words, percent)
-    placed = sets.select("doc_id", "set_key", "n").join(linked, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    placed = sets.select("doc_id", "node", "n").join(linked.select("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = stored(placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")).where("size > 1"), "component-heads")
     return placed.join(first.drop("size"), "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
 
