@@ -134,7 +134,7 @@ def needed_overlap(percent: int) -> Column:
     return F.expr(f"({percent} * (n + m) + {99 + percent}) div {100 + percent}")
 
 
-def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds: int = 2) -> DataFrame:
+def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds: int = 1) -> DataFrame:
     """``node, component``: which different sets are linked, directly or through others.
 
     In each of ``rounds`` rounds every set is compared with one other that it meets often.  Each shared shingle
@@ -148,6 +148,9 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
     component = meeting.join(crowd, "token").groupBy("node").agg(F.sum("sets").alias("weight")).withColumn("component", F.col("node"))
     component = stored(component, "set-components")
 
+    def with_component() -> DataFrame:
+        return meeting.join(F.broadcast(component) if fits_broadcast(component, 32) else component, "node")
+
     def merge(links: DataFrame) -> DataFrame:
         """Components after further links between nodes."""
         of = component.select(F.col("node").alias("a"), F.col("component").alias("component_a"))
@@ -159,7 +162,7 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
     # Shingles outside the prefixes, at most: with the common ones inside they must reach the needed overlap.
     outside = F.expr(f"greatest(({percent} * n + 99) div 100, ({percent} * m + 99) div 100) - 1")
     for k in range(rounds):
-        placed = meeting.join(component, "node")
+        placed = with_component()
         preferred = F.col("weight") if k == 0 else F.xxhash64("component", F.lit(k))
         pivot = placed.groupBy("token").agg(
             F.max_by(F.struct(F.col("node").alias("pivot"), F.col("n").alias("m"), F.col("component").alias("other")), F.struct(preferred, "node")).alias("p"),
@@ -170,7 +173,7 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
         best = pairs.groupBy(F.col("node").alias("a")).agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
         component = merge(verified(best, docs, words, percent))
 
-    placed = meeting.join(component, "node")
+    placed = with_component()
     mixed = stored(placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token"), "mixed-tokens")
     open_sets = stored(placed.join(mixed, "token"), "open-sets")
     other = open_sets.select("token", F.col("node").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"), F.col("component").alias("component_b"))
