@@ -1,28 +1,10 @@
-"""Join helpers that broadcast only a side whose size has been checked."""
+"""Join helpers; Spark picks each join's strategy from measured sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Default bound on the rows of a broadcast side: lookup tables such as the
-# export manifest, the campaigns or the interest taxonomy stay far below it.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) side.  Above
-    the bound Spark keeps its own choice: a shuffled sort-merge join, which
-    adaptive execution may still turn into a broadcast from measured sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def semi_join_small(df: DataFrame, keys: DataFrame, on, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def semi_join(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Rows of ``df`` whose ``on`` value occurs in ``keys`` (an EXISTS filter)."""
-    cols = [on] if isinstance(on, str) else list(on)
-    return df.join(broadcast_if_small(keys.select(*cols).distinct(), max_rows), cols, "left_semi").select(*df.columns)
+    return df.join(keys.select(on), on, "left_semi").select(*df.columns)

@@ -1,21 +1,16 @@
 """Global ranks and running totals without funnelling rows through one task.
 
 A window without a partition key moves every row to a single task.  Here the
-rows are range-partitioned and sorted by the ordering columns instead (a
-distributed sort), a checkpoint fixes that layout in the shared checkpoint
-folder, a small per-partition summary gives each partition its offset, and a
-per-partition pass adds rank and running total.
+rows are range-partitioned by the ordering columns instead, each row keeps the
+number of its range, a checkpoint fixes both in the shared checkpoint folder,
+and a window per range plus the sums of the ranges before it gives the result.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
 from adpulse.session import checkpointed
 
 
@@ -32,36 +27,21 @@ def ranked_running_total(
     ``value`` is summed exactly (as ``decimal(38,6)``) so the last running
     total equals the overall total.  The order must be total (break ties).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    exact = df.withColumn("_v", F.col(value).cast("decimal(38,6)"))
-    laid_out = exact.repartitionByRange(n, *order).sortWithinPartitions(*order).transform(checkpointed)
-    summary = (
-        laid_out.groupBy(F.spark_partition_id().alias("pid"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("_v").alias("s"))
-        .collect()
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    exact = df.withColumn("_v", F.coalesce(F.col(value).cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)")))
+    laid_out = exact.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).transform(checkpointed)
+    # One row per range: a window over all of them stays as small as the partition count.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = laid_out.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"))
+    offsets = ranges.select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_sum_before"),
     )
-    offsets, seen, acc = {}, 0, Decimal(0)
-    for row in sorted(summary, key=lambda r: r.pid):
-        offsets[row.pid] = (seen, acc)
-        seen += row.n
-        acc += row.s or Decimal(0)
-    schema = T.StructType(
-        laid_out.schema.fields
-        + [T.StructField(rank_name, T.LongType(), False), T.StructField(total_name, T.DoubleType(), False)]
+    inside = Window.partitionBy("_range").orderBy(*order)
+    so_far = F.sum("_v").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = laid_out.select("*", F.row_number().over(inside).alias("_pos"), so_far.alias("_cum")).join(offsets, "_range")
+    return ranked.select(
+        *df.columns,
+        (F.col("_rows_before") + F.col("_pos")).alias(rank_name),
+        (F.col("_sum_before") + F.col("_cum")).cast("double").alias(total_name),
     )
-
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        pos, total = offsets.get(pid, (0, Decimal(0)))
-        for pdf in batches:
-            running = []
-            for v in pdf["_v"]:
-                total += Decimal(0) if v is None else v
-                running.append(float(total))
-            pdf[rank_name] = range(pos + 1, pos + 1 + len(pdf))
-            pdf[total_name] = pd.Series(running, index=pdf.index, dtype="float64")
-            pos += len(pdf)
-            yield pdf
-
-    return laid_out.mapInPandas(number, schema).drop("_v")

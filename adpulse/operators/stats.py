@@ -14,20 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adpulse.operators.joins import broadcast_if_small
 from adpulse.session import checkpointed
 
 
 def with_group_stats(df: DataFrame, keys, stats: dict[str, Column]) -> DataFrame:
     """Join per-group aggregates ``stats`` back onto the rows of ``df``.
 
-    The aggregated side has one row per group; it is broadcast when its size
-    is within bounds, else joined by a shuffle whose skewed partitions
-    adaptive execution splits.
+    The aggregated side has one row per group; adaptive execution broadcasts it
+    when its measured size allows, else splits skewed partitions of the shuffle.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     agg = df.groupBy(*keys).agg(*[c.alias(n) for n, c in stats.items()])
-    return df.join(broadcast_if_small(agg), keys, "left")
+    return df.join(agg, keys, "left")
 
 
 @F.pandas_udf(T.DoubleType())
@@ -57,7 +55,7 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 100_000) -
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
     ).select(key, "lines", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")).transform(checkpointed)
-    rows = df.join(broadcast_if_small(bounds), key)
+    rows = df.join(bounds, key)
     inside = (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
     below = rows.groupBy(key).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
     window_vals = rows.where(inside).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))

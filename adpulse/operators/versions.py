@@ -5,9 +5,9 @@ An ad line is one ad with its audience for one report day, keyed by
 with a later ``received_at``; identical re-deliveries also occur.
 
 "Latest version" is an ordinary aggregation: the maximum of a struct that
-starts with the ordering columns.  Spark combines the maximum map-side, so a
-key delivered many times costs one partial row per task before the shuffle,
-and no sort or window over the key is needed.  Struct ordering puts NULL
+starts with the ordering columns.  Most keys are delivered once, so rows are
+dealt by key first and sorted and combined once, after that one shuffle.
+Struct ordering puts NULL
 first and NaN above every number, which is the tie-break order wanted.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.operators.cleaning import clean_ad_logs
-from adpulse.operators.joins import semi_join_small
+from adpulse.operators.joins import semi_join
 from adpulse.schema import AD_LINE_KEY, AD_LOG_COLUMNS, MEASURES
 
 ORDER_COLUMNS = ("received_at", "export_id")
@@ -40,13 +40,13 @@ def latest_versions(df: DataFrame, key=AD_LINE_KEY, order=ORDER_COLUMNS) -> Data
         cond = F.col(k).isNotNull()
         not_null_key = cond if not_null_key is None else not_null_key & cond
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    agg = df.where(not_null_key).groupBy(*key).agg(best)
+    agg = df.where(not_null_key).repartition(*key).groupBy(*key).agg(best)
     return agg.select(*key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
 def in_manifest(ad_logs: DataFrame, manifest: DataFrame) -> DataFrame:
     """Delivered rows whose export is listed in the export manifest."""
-    return semi_join_small(ad_logs, manifest, "export_id")
+    return semi_join(ad_logs, manifest, "export_id")
 
 
 def current_ad_lines(ad_logs: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from adpulse.functions.timeutil import delay_hours, utc_date
 from adpulse.operators import versions as v
 from adpulse.operators.cleaning import clean_ad_logs as clean
-from adpulse.operators.joins import broadcast_if_small, semi_join_small
+from adpulse.operators.joins import semi_join
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
 from adpulse.plans.common import store, tables
 from adpulse.session import checkpointed
@@ -67,12 +67,12 @@ class StagingMerge:
         todo = manifest.select("export_id", "delivered_at")
         done = self.applied()
         if done is not None:
-            todo = todo.join(broadcast_if_small(done.select("export_id")), "export_id", "left_anti")
+            todo = todo.join(done.select("export_id"), "export_id", "left_anti")
         return todo.orderBy("delivered_at", "export_id")
 
     def apply(self, ad_logs: DataFrame, exports: DataFrame) -> DataFrame:
         """Merge the rows of ``exports`` (a frame with ``export_id``) into the table."""
-        new_rows = v.latest_versions(clean(semi_join_small(ad_logs, exports, "export_id"))).transform(checkpointed)
+        new_rows = v.latest_versions(clean(semi_join(ad_logs, exports, "export_id"))).transform(checkpointed)
         days = [str(r.report_date) for r in new_rows.select("report_date").distinct().collect()]
         merged = new_rows
         if days and self.st.exists(self.table):
@@ -81,7 +81,7 @@ class StagingMerge:
             counts = self.st.replace_partitions(self.table, merged.select(*DELIVERED_COLUMNS), "report_date", days)
             log.info("merged exports into %s: %d ad lines in %d report days", self.table, sum(counts.values()), len(days))
         self.st.append(self.applied_table, exports.select("export_id").distinct(), {"days": len(days)})
-        return self.read()
+        return self.read() if self.st.exists(self.table) else merged.select(*DELIVERED_COLUMNS)
 
     def read(self) -> DataFrame:
         return self.st.read_partitions(self.table).select(*DELIVERED_COLUMNS)
@@ -117,7 +117,7 @@ def export_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Manifest against delivered rows: rows, distinct rows and report-day mismatches per export."""
     t = tables(spark, source_dir)
     manifest = t.export_manifest.select("export_id", "kind", F.col("report_date").alias("_m_date"))
-    rows = t.ad_logs.join(broadcast_if_small(manifest.select("export_id", "_m_date")), "export_id", "left")
+    rows = t.ad_logs.join(manifest.select("export_id", "_m_date"), "export_id", "left")
     per_export = rows.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct(*DELIVERED_COLUMNS)).alias("distinct_rows"),
@@ -157,7 +157,7 @@ def delivery_latency_quantiles(spark: SparkSession, source_dir: str, accuracy: i
     summarised map-side; the rank error is at most rows / ``accuracy``.
     """
     t = tables(spark, source_dir)
-    kinds = broadcast_if_small(t.export_manifest.select("export_id", "kind"))
+    kinds = t.export_manifest.select("export_id", "kind")
     rows = t.ad_logs.join(kinds, "export_id", "inner").select("kind", delay_hours("received_at", "report_date").alias("h"))
     q = F.percentile_approx("h", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("kind").agg(F.count(F.lit(1)).alias("rows"), q.alias("q")).select(
@@ -168,7 +168,7 @@ def delivery_latency_quantiles(spark: SparkSession, source_dir: str, accuracy: i
 def orphan_campaign_refs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaign ids in delivered rows that the campaigns table does not know."""
     t = tables(spark, source_dir)
-    known = broadcast_if_small(t.campaigns.select("xyz_campaign_id"))
+    known = t.campaigns.select("xyz_campaign_id")
     unknown = t.ad_logs.where(F.col("xyz_campaign_id").isNotNull()).join(known, "xyz_campaign_id", "left_anti")
     return unknown.groupBy("xyz_campaign_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -181,7 +181,7 @@ def orphan_campaign_refs(spark: SparkSession, source_dir: str) -> DataFrame:
 def unknown_interest_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Interest codes in delivered rows that the interest taxonomy lacks."""
     t = tables(spark, source_dir)
-    known = broadcast_if_small(t.interest_taxonomy.select("interest"))
+    known = t.interest_taxonomy.select("interest")
     unknown = t.ad_logs.where(F.col("interest").isNotNull()).join(known, "interest", "left_anti")
     return unknown.groupBy("interest").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("xyz_campaign_id").alias("campaigns")

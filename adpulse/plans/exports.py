@@ -49,12 +49,13 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def malformed_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files the ingest rejects, with the first malformed line and its problem."""
-    return ex.malformed_files(ex.data_lines(tables(spark, source_dir).ad_exports))
+    return ex.malformed_files(ex.parsed_lines(tables(spark, source_dir).ad_exports))
 
 
 def export_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per accepted file and column: the type a schema-less reader would infer, and non-missing cells."""
-    ok, _ = ex.accepted_lines(tables(spark, source_dir).ad_exports)
+    ad_exports = tables(spark, source_dir).ad_exports
+    ok, rejected = ex.accepted_lines(ad_exports)
     pairs = F.transform(
         F.slice("names", 1, F.col("n_header")),
         lambda n, i: F.struct(n.alias("name"), F.get(F.col("fields"), i).alias("cell"), (i + 1).alias("pos")),
@@ -69,8 +70,8 @@ def export_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce(F.bool_and(F.when(F.col("v").isNotNull(), ex.is_integer(F.col("v")))), F.lit(True)).alias("_int"),
         F.coalesce(F.bool_and(F.when(F.col("v").isNotNull(), ex.is_number(F.col("v")))), F.lit(True)).alias("_num"),
     )
-    # Columns without any data cell still get a row.
-    h = ok.select("export_file", "names").dropDuplicates(["export_file"])
+    # Columns without any data cell still get a row, also in files with only a header.
+    h = ex.headers(ad_exports).join(rejected, "export_file", "left_anti").dropDuplicates(["export_file"])
     every = h.select("export_file", F.explode(F.array_distinct("names")).alias("column_name"))
     j = every.join(agg, ["export_file", "column_name"], "left")
     kind = (
@@ -82,11 +83,16 @@ def export_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return j.select("export_file", "column_name", kind.alias("inferred_type"), F.coalesce("non_missing", F.lit(0)).cast("long").alias("non_missing"))
 
 
+def staging_rows(lines: DataFrame) -> DataFrame:
+    """Cleaned rows of data lines; a column that a file lacks stays NULL, cleaning fills only missing cells."""
+    rows = clean(ex.typed_rows(lines).drop("line_no"))
+    return rows.withColumns({c: F.when(~F.array_contains("absent", c), F.col(c)) for c in AD_LOG_COLUMNS}).drop("absent")
+
+
 def parse_exports(ad_exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cleaned staging rows of accepted files, rejected files with their first bad line)."""
     ok, rejected = ex.accepted_lines(ad_exports)
-    rows = ex.typed_rows(ok).drop("line_no")
-    return clean(rows), rejected
+    return staging_rows(ok), rejected
 
 
 def ingest_ad_exports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,9 +104,8 @@ def ingest_ad_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     st = store(spark)
     ad_exports = tables(spark, source_dir).ad_exports
     ok, rejected = ex.accepted_lines(ad_exports)
-    rows = ex.typed_rows(ok).drop("line_no")
     rejected_version = st.replace("rejected_exports", rejected)
-    version = st.replace("export_staging", clean(rows))
+    version = st.replace("export_staging", staging_rows(ok))
     log.info(
         "ingest: %d data lines read from accepted files, %d rows kept and written; %d files rejected",
         ok.count(), version.rows, rejected_version.rows,
@@ -111,7 +116,7 @@ def ingest_ad_exports(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per export file: rows read, removed as empty, removed as negative, and written."""
     ad_exports = tables(spark, source_dir).ad_exports
-    lines = ex.data_lines(ad_exports)
+    lines = ex.parsed_lines(ad_exports)
     rejected = ex.malformed_files(lines).select("export_file", F.lit(True).alias("rejected"))
     rows = ex.typed_rows(lines)
     empty = all_empty(rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.timeutil import utc_date
 from adpulse.operators import versions as v
 from adpulse.operators.cleaning import clean_ad_logs as clean
-from adpulse.operators.joins import semi_join_small
+from adpulse.operators.joins import semi_join
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
 from adpulse.plans.common import store, tables
 from adpulse.plans.sql_fragments import CLEANED, CURRENT_LINES, money_sum

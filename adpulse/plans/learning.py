@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.rates import exact_sum, ratio_or_zero
-from adpulse.operators.joins import broadcast_if_small
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
 from adpulse.plans.common import tables
 from adpulse.plans.delivery import current_lines
@@ -94,24 +93,21 @@ def segment_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed: int
     )
 
 
-def forecast_daily_spend(daily: DataFrame, flights: DataFrame, last: _dt.date, horizon: int = 7,
-                         history_days: int = 365) -> DataFrame:
+def forecast_daily_spend(daily: DataFrame, flights: DataFrame, last: _dt.date, horizon: int = 7) -> DataFrame:
     """Per campaign, the mean daily spend of its report days with figures, projected over the horizon.
 
-    Only report days with delivered rows within the last ``history_days``
-    calendar days up to ``last`` count (a day without rows is a day without
+    All report days with delivered rows up to ``last`` count (a day without rows is a day without
     figures, not a day without spend).  The forecast for each of the
     ``horizon`` days after ``last`` is that mean, and 0 outside the
     campaign's flight (``flights``: id, start_date, end_date).  On held-out
     days the mean beat both a zero forecast and a fitted linear trend, which
     sparse report days make noisy.  One aggregation per campaign.
     """
-    first = last - _dt.timedelta(days=history_days - 1)
-    recent = daily.where(F.col("report_date").between(F.lit(first), F.lit(last)))
+    recent = daily.where(F.col("report_date") <= F.lit(last))
     fit = recent.groupBy("xyz_campaign_id").agg(F.avg("spent").alias("level"), F.count(F.lit(1)).alias("days_observed"))
     days = F.explode(F.sequence(F.lit(last + _dt.timedelta(days=1)), F.lit(last + _dt.timedelta(days=horizon))))
     rows = fit.select("xyz_campaign_id", "level", "days_observed", days.alias("forecast_date"))
-    rows = rows.join(broadcast_if_small(flights.select("xyz_campaign_id", "start_date", "end_date")), "xyz_campaign_id", "left")
+    rows = rows.join(flights.select("xyz_campaign_id", "start_date", "end_date"), "xyz_campaign_id", "left")
     outside = (F.col("start_date").isNotNull() & (F.col("forecast_date") < F.col("start_date"))) | (
         F.col("end_date").isNotNull() & (F.col("forecast_date") > F.col("end_date"))
     )
@@ -121,11 +117,11 @@ def forecast_daily_spend(daily: DataFrame, flights: DataFrame, last: _dt.date, h
     )
 
 
-def spend_forecast(spark: SparkSession, source_dir: str, horizon: int = 7, history_days: int = 365) -> DataFrame:
+def spend_forecast(spark: SparkSession, source_dir: str, horizon: int = 7) -> DataFrame:
     """Daily spend forecast per campaign for the ``horizon`` days after the last report day."""
     t = tables(spark, source_dir)
     daily = daily_metrics(current_lines(spark, source_dir)).where(F.col("xyz_campaign_id").isNotNull())
     last = daily.agg(F.max("report_date")).collect()[0][0]
     if last is None:
         return spark.createDataFrame([], "xyz_campaign_id long, forecast_date date, forecast_spent double, level double, days_observed long")
-    return forecast_daily_spend(daily, t.campaigns, last, horizon, history_days)
+    return forecast_daily_spend(daily, t.campaigns, last, horizon)

@@ -11,7 +11,6 @@ from adpulse.functions.rates import exact_sum, ratio_if_positive, ratio_or_null
 from adpulse.functions.text import gender_label, strip_ws
 from adpulse.operators import stats
 from adpulse.operators.cleaning import clean_ad_logs as clean
-from adpulse.operators.joins import broadcast_if_small
 from adpulse.operators.ordering import ranked_running_total
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
 from adpulse.plans.common import store, tables
@@ -87,7 +86,7 @@ def interest_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery by interest, rolled up to category and a grand total, with taxonomy names."""
     t = tables(spark, source_dir)
     lines = current_lines(spark, source_dir).withColumn("_code", F.col("interest").try_cast("long"))
-    taxonomy = broadcast_if_small(t.interest_taxonomy.select(F.col("interest").alias("_code"), "interest_name", "category"))
+    taxonomy = t.interest_taxonomy.select(F.col("interest").alias("_code"), "interest_name", "category")
     named = lines.join(taxonomy, "_code", "left").select(
         F.coalesce("category", F.lit("unknown")).alias("category"),
         F.coalesce("interest_name", F.lit("unknown")).alias("interest_name"),
@@ -112,7 +111,7 @@ def budget_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per campaign and report day: spend against the daily budget and the flight."""
     t = tables(spark, source_dir)
     daily = _known(_daily(spark, source_dir))
-    camp = broadcast_if_small(t.campaigns.select("xyz_campaign_id", "daily_budget", "start_date", "end_date", F.lit(True).alias("_known")))
+    camp = t.campaigns.select("xyz_campaign_id", "daily_budget", "start_date", "end_date", F.lit(True).alias("_known"))
     j = daily.join(camp, "xyz_campaign_id", "left")
     pacing = F.when(F.col("_known") & (F.col("daily_budget") != 0), F.col("spent") / F.col("daily_budget"))
     status = (
@@ -284,9 +283,9 @@ def gender_ctr_ztest(spark: SparkSession, source_dir: str) -> DataFrame:
         total("impressions", "m").alias("impressions_m"), total("clicks", "m").alias("clicks_m"),
     )
     nf, nm, cf, cm = (F.col(c).cast("double") for c in ("impressions_f", "impressions_m", "clicks_f", "clicks_m"))
-    p = (cf + cm) / (nf + nm)
+    p = F.try_divide(cf + cm, nf + nm)
     valid = (nf > 0) & (nm > 0) & (p > 0) & (p < 1)
-    z = F.when(valid, (cf / nf - cm / nm) / F.sqrt(p * (1 - p) * (1 / nf + 1 / nm)))
+    z = F.when(valid, F.try_divide(F.try_divide(cf, nf) - F.try_divide(cm, nm), F.sqrt(p * (1 - p) * F.try_divide(nf + nm, nf * nm))))
     out = agg.withColumn("z", z)
     return out.withColumn("p_value", F.when(F.col("z").isNotNull(), stats.normal_two_sided_p(F.col("z"))))
 
@@ -322,7 +321,7 @@ def spend_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     The ranking and the running total are computed with a distributed sort,
     not a single-task window.
     """
-    spend = _campaign_spend(spark, source_dir)
+    spend = _campaign_spend(spark, source_dir).transform(checkpointed)
     ranked = ranked_running_total(spend, [F.col("spent").desc(), F.col("xyz_campaign_id").asc()], "spent", "rank", "_cum")
     total = spend.agg(F.sum(F.col("spent").cast("decimal(38,6)"))).collect()[0][0]
     total = float(total) if total is not None else 0.0
@@ -351,7 +350,7 @@ def measure_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def campaign_flight_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per campaign: rows and spend delivered on report days outside the campaign's flight."""
     t = tables(spark, source_dir)
-    camp = broadcast_if_small(t.campaigns.select("xyz_campaign_id", "start_date", "end_date"))
+    camp = t.campaigns.select("xyz_campaign_id", "start_date", "end_date")
     j = current_lines(spark, source_dir).join(camp, "xyz_campaign_id", "inner")
     before = F.col("report_date") < F.col("start_date")
     inverted = F.col("end_date").isNotNull() & (F.col("end_date") < F.col("start_date"))
@@ -384,7 +383,7 @@ def interest_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     per_campaign = ci.groupBy("xyz_campaign_id").agg(F.sum("clicks").alias("_cc"))
     per_interest = ci.groupBy("interest").agg(F.sum("clicks").alias("_ic"))
     overall = ci.agg(F.sum("clicks")).collect()[0][0] or 0
-    j = ci.join(broadcast_if_small(per_campaign), "xyz_campaign_id").join(broadcast_if_small(per_interest), "interest")
+    j = ci.join(per_campaign, "xyz_campaign_id").join(per_interest, "interest")
     out = j.select(
         "xyz_campaign_id", "interest", "clicks",
         ratio_or_null("clicks", "_cc").alias("campaign_share"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC day boundaries, adaptive execution (runtime
@@ -45,18 +43,10 @@ def storage_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir() or path
     if not path:
-        # The session's warehouse folder is the other location a cluster names for shared data.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "No shared storage folder: set spark.checkpoint.dir (or call "
-                "SparkContext.setCheckpointDir) to a folder every executor can reach."
-            )
-        logging.getLogger("adpulse").warning(
-            "spark.checkpoint.dir is not set; using %s/_adpulse for checkpoints and tables", warehouse
+        raise RuntimeError(
+            "No shared storage folder: set spark.checkpoint.dir (or call "
+            "SparkContext.setCheckpointDir) to a folder every executor can reach."
         )
-        sc.setCheckpointDir(warehouse.rstrip("/") + "/_adpulse")
-        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -7,8 +7,7 @@ so fields are mapped to columns by header name, file by file:
 * a line is split into fields with one regular expression (standard quoting,
   doubled quotes), evaluated JVM-side;
 * the header of each file becomes one small row (normalized names and the
-  position of every known column), joined to that file's data lines; the
-  header table is broadcast when its size allows;
+  position of every known column), joined to that file's data lines;
 * cells equal to a usual missing-value token become NULL, numeric cells are
   validated and typed, and the rows are cleaned like delivered ad logs.
 
@@ -23,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import normalize_header
-from adpulse.operators.joins import broadcast_if_small
 from adpulse.session import checkpointed
 from adpulse.schema import AD_LOG_COLUMNS, INTEGER_COLUMNS, MEASURES, NA_TOKENS
 
@@ -69,10 +67,8 @@ def is_integer(cell: Column) -> Column:
 def whole_number(cell: Column) -> Column:
     """A numeric cell as BIGINT when it has no real fraction ("12.0" reads 12), else NULL."""
     t = F.btrim(cell, F.lit(_PAD))
-    d = t.try_cast("double")
-    return F.when(t.rlike(_INTEGER), t.try_cast("long")).when(
-        F.isnan(d) | (F.abs(d) == float("inf")), F.lit(None)
-    ).when(d == F.floor(d), d.cast("decimal(38,0)").try_cast("long"))
+    d = t.try_cast("decimal(38,18)")
+    return F.when(t.rlike(_INTEGER), t.try_cast("long")).when(d == F.floor(d), d.try_cast("long"))
 
 
 def headers(ad_exports: DataFrame) -> DataFrame:
@@ -89,7 +85,7 @@ def data_lines(ad_exports: DataFrame) -> DataFrame:
     """Data lines (not the header, not blank) with their fields and their file's header."""
     body = ad_exports.where((F.col("line_no") > 1) & (F.btrim(F.col("line"), F.lit(_PAD)) != ""))
     body = body.select("export_file", "line_no", split_fields(F.col("line")).alias("fields"))
-    return body.join(broadcast_if_small(headers(ad_exports).transform(checkpointed)), "export_file", "inner")
+    return body.join(headers(ad_exports).transform(checkpointed), "export_file", "inner")
 
 
 def cell(name: str) -> Column:
@@ -105,7 +101,8 @@ def with_cells(lines: DataFrame) -> DataFrame:
     evaluated once per line.
     """
     cells = lines.select(
-        "export_file", "line_no", "fields", "n_header",
+        "export_file", "line_no", "fields", "names", "n_header",
+        F.array_except(F.array(*[F.lit(c) for c in AD_LOG_COLUMNS]), "names").alias("absent"),
         *[cell(c).alias(f"_t_{c}") for c in AD_LOG_COLUMNS + EXTRA_COLUMNS],
     )
     checks = {}
@@ -116,6 +113,11 @@ def with_cells(lines: DataFrame) -> DataFrame:
     return cells.select("*", *[v.alias(k) for k, v in checks.items()])
 
 
+def parsed_lines(ad_exports: DataFrame) -> DataFrame:
+    """Every data line parsed once and stored, so that checks, types and rows all read the result."""
+    return with_cells(data_lines(ad_exports)).transform(checkpointed)
+
+
 def line_problem() -> Column:
     """Why a data line is malformed, or NULL: surplus_field, not_a_number, fraction (in that order).
 
@@ -137,14 +139,14 @@ PROBLEMS = ("surplus_field", "not_a_number", "fraction")
 
 
 def malformed_files(lines: DataFrame) -> DataFrame:
-    """Files holding a malformed line: the first such line and its problem.
+    """Files holding a malformed line (of :func:`parsed_lines`): the first such line and its problem.
 
     Each bad line is encoded as ``line_no * 4 + problem code`` so the first
     one per file is a plain ``min``: a hash aggregation combined map-side.
     """
     problem = line_problem()
     code = F.when(problem == PROBLEMS[0], 1).when(problem == PROBLEMS[1], 2).when(problem == PROBLEMS[2], 3)
-    first = with_cells(lines).groupBy("export_file").agg(F.min(F.col("line_no").cast("long") * 4 + code).alias("_k"))
+    first = lines.groupBy("export_file").agg(F.min(F.col("line_no").cast("long") * 4 + code).alias("_k"))
     names = F.element_at(F.array(*[F.lit(p) for p in PROBLEMS]), (F.col("_k") % 4).cast("int"))
     return first.where(F.col("_k").isNotNull()).select(
         "export_file", (F.col("_k") / 4).cast("int").alias("first_bad_line"), names.alias("problem")
@@ -152,18 +154,18 @@ def malformed_files(lines: DataFrame) -> DataFrame:
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
-    """Typed ad-log rows (declared schema) of data lines, before cleaning."""
+    """Typed ad-log rows (declared schema) of data lines, before cleaning; ``absent`` lists the columns their file lacks."""
     cols = []
     for c in AD_LOG_COLUMNS:
         cols.append(F.col(f"_v_{c}" if c in NUMERIC_COLUMNS else f"_t_{c}").alias(c))
-    return with_cells(lines).select("export_file", "line_no", *cols, F.col("_t_notes").alias("notes"))
+    return lines.select("export_file", "line_no", *cols, F.col("_t_notes").alias("notes"), "absent")
 
 
 def accepted_lines(ad_exports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(data lines of files without a malformed line, the rejected files)."""
-    lines = data_lines(ad_exports)
+    """(parsed lines of files without a malformed line, the rejected files)."""
+    lines = parsed_lines(ad_exports)
     rejected = malformed_files(lines).transform(checkpointed)
-    ok = lines.join(broadcast_if_small(rejected.select("export_file")), "export_file", "left_anti")
+    ok = lines.join(rejected.select("export_file"), "export_file", "left_anti")
     return ok, rejected
 
 

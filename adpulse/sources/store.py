@@ -57,6 +57,7 @@ class Version:
     path: str
     rows: int
     note: str | None = None
+    schema_json: str | None = None
 
 
 class TableStore:
@@ -103,9 +104,9 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self.log_rows(table))
 
-    def _written_rows(self, path: str) -> int:
-        """Rows in the Parquet files under ``path`` (answered from the footers)."""
-        return self.spark.read.parquet(path).count()
+    def _written_rows(self, path: str, schema: T.StructType) -> int:
+        """Rows in the Parquet files under ``path`` (answered from the footers); 0 when it holds no file."""
+        return self.spark.read.schema(schema).parquet(path).count()
 
     # -- whole-table versions -------------------------------------------------
     def replace(self, table: str, df: DataFrame, partition_by: str | None = None, note: dict | None = None) -> Version:
@@ -124,17 +125,17 @@ class TableStore:
             df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
-        rows = self._written_rows(path)
+        rows = self._written_rows(path, df.schema)
         note_json = json.dumps({"partition_by": partition_by, **(note or {})})
         self._commit(table, [(version, "table", path, None, rows, df.schema.json(), note_json)])
-        return Version(table, version, path, rows, note_json)
+        return Version(table, version, path, rows, note_json, df.schema.json())
 
     def current(self, table: str, rows: list | None = None) -> Version | None:
         tables = [r for r in (self.log_rows(table) if rows is None else rows) if r.kind == "table"]
         if not tables:
             return None
         r = tables[-1]
-        return Version(table, r.version, r.path, r.rows, r.note)
+        return Version(table, r.version, r.path, r.rows, r.note, r.schema_json)
 
     def current_note(self, table: str) -> dict:
         """The note committed with the current version of ``table`` ({} when none)."""
@@ -142,7 +143,8 @@ class TableStore:
         return json.loads(cur.note) if cur is not None and cur.note else {}
 
     def read_version(self, version: Version) -> DataFrame:
-        return self.spark.read.parquet(version.path)
+        schema = T.StructType.fromJson(json.loads(version.schema_json))
+        return self.spark.read.schema(schema).parquet(version.path).select(*schema.names)
 
     def read(self, table: str) -> DataFrame:
         """The newest committed state of ``table`` (whole version, partitions or appended batches)."""
@@ -174,7 +176,7 @@ class TableStore:
             .partitionBy(_PART_DIR_COL)
             .parquet(path)
         )
-        written = self.spark.read.parquet(path)
+        written = self.spark.read.schema(T.StructType([T.StructField(_PART_DIR_COL, T.StringType())])).parquet(path)
         counts = {r[_PART_DIR_COL]: r["n"] for r in written.groupBy(_PART_DIR_COL).agg(F.count(F.lit(1)).alias("n")).collect()}
         counts = {str(k): int(v) for k, v in counts.items()}
         unexpected = set(counts) - {str(v) for v in values}
@@ -231,7 +233,7 @@ class TableStore:
         version = _new_version()
         path = f"{self.root}/{table}/b-{version}"
         df.write.mode("errorifexists").parquet(path)
-        rows = self._written_rows(path)
+        rows = self._written_rows(path, df.schema)
         self._commit(table, [(version, "batch", path, None, rows, df.schema.json(), json.dumps(note or {}))])
         return Version(table, version, path, rows)
 

@@ -15,7 +15,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from adpulse.functions.text import strip_ws
 from adpulse.operators import versions as v
 from adpulse.operators.cleaning import all_empty, any_negative, clean_ad_logs as clean
-from adpulse.operators.joins import broadcast_if_small
 from adpulse.schema import ACCEPTED_GENDERS, DELIVERED_COLUMNS
 from adpulse.sources.store import TableStore
 
@@ -255,7 +254,7 @@ def spend_alerts(
     first instant above the budget is the alert.  Each micro-batch upserts
     the changed campaign-days; an alert's crossing never changes afterwards.
     """
-    budgets = broadcast_if_small(campaigns.where(F.col("daily_budget").isNotNull()).select("xyz_campaign_id", "daily_budget"))
+    budgets = campaigns.where(F.col("daily_budget").isNotNull()).select("xyz_campaign_id", "daily_budget")
     joined = clean(rows).where(F.col("xyz_campaign_id").isNotNull()).join(budgets, "xyz_campaign_id", "inner")
     state = joined.select("xyz_campaign_id", "report_date", "daily_budget", "received_at", "spent").groupBy(
         "xyz_campaign_id", "report_date"

@@ -68,8 +68,8 @@ def brute_force(source_dir: str):
     return out
 
 
-def cleaned(rows):
-    """The cleaning rules, row by row."""
+def cleaned(rows, absent=()):
+    """The cleaning rules, row by row; columns that the file lacks stay missing."""
     kept = []
     for cells in rows:
         typed = {}
@@ -92,6 +92,7 @@ def cleaned(rows):
         typed["gender"] = None if typed["gender"] is None else typed["gender"].strip().lower()
         typed["interest"] = "NA" if typed["interest"] is None else str(typed["interest"])
         typed["notes"] = cells["notes"]
+        typed.update(dict.fromkeys(absent))
         kept.append(typed)
     return kept
 
@@ -139,7 +140,7 @@ def test_ingest_matches_row_by_row_cleaning(spark, source):
     want = []
     for f, v in bf.items():
         if v["bad"] is None:
-            for r in cleaned(v["rows"]):
+            for r in cleaned(v["rows"], set(AD_LOG_COLUMNS) - set(v["names"])):
                 want.append({"export_file": f, **r})
     got = [r.asDict() for r in exports.ingest_ad_exports(spark, path).collect()]
     assert sorted(map(_key, got)) == sorted(map(_key, want))
@@ -179,3 +180,13 @@ def test_column_types(spark, source):
             else:
                 kind = "string"
             assert got[(f, name)] == (kind, len(present)), (f, name)
+
+
+def test_large_ids_absent_columns_and_header_only_files(spark, tmp_path):
+    # Export lines made up for this test: one file without a spend column, one with a header only.
+    rows = [("a", 1, "ad_id,Clicks"), ("a", 2, "9007199254740993.0,3"), ("b", 1, "ad_id,Spent")]
+    spark.createDataFrame(rows, "export_file string, line_no int, line string").write.parquet(str(tmp_path / "ad_exports.parquet"))
+    got = exports.ingest_ad_exports(spark, str(tmp_path)).collect()
+    assert [(r.ad_id, r.clicks, r.spent, r.interest) for r in got] == [(9007199254740993, 3, None, None)]
+    types = {(r.export_file, r.column_name) for r in exports.export_column_types(spark, str(tmp_path)).collect()}
+    assert types == {("a", "ad_id"), ("a", "clicks"), ("b", "ad_id"), ("b", "spent")}

@@ -46,9 +46,10 @@ def test_row_checks_share_one_scan(spark, sf001):
     assert len(scans) == 1
 
 
-def test_latest_version_is_a_partial_aggregate_not_a_sort(spark, sf001):
+def test_latest_version_sorts_and_shuffles_once(spark, sf001):
     from adpulse.operators.versions import latest_versions
 
     p = plan(latest_versions(AdTables(spark, sf001).ad_logs))
-    assert "partial_max" in p or "HashAggregate" in p or "ObjectHashAggregate" in p
+    assert len(re.findall(r"^\(\d+\) Sort\b", p, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange\b", p, re.M)) == 1
     assert "Window" not in p

@@ -190,3 +190,25 @@ def test_spend_forecast_beats_a_zero_forecast_on_held_out_days(spark, sf):
     model_err = (merged["forecast_spent"] - merged["spent"]).abs().sum()
     zero_err = merged["spent"].abs().sum()
     assert model_err < zero_err
+
+
+def test_ranks_survive_coalescing(spark):
+    from adpulse.operators.ordering import ranked_running_total
+
+    df = spark.createDataFrame([(i, float(i)) for i in range(1, 41)], "id long, v double")
+    out = ranked_running_total(df, [F.col("v").desc(), F.col("id").asc()], "v", partitions=4).coalesce(1)
+    want, total = [], 0.0
+    for rank, i in enumerate(range(40, 0, -1), 1):
+        total += i
+        want.append((i, rank, total))
+    assert sorted((r.id, r["rank"], r.running_total) for r in out.collect()) == sorted(want)
+
+
+def test_store_keeps_partitioned_tables_without_rows_readable(spark, tmp_path):
+    from adpulse.sources.store import TableStore
+
+    st = TableStore(spark, str(tmp_path))
+    none = spark.createDataFrame([], "day date, n long")
+    assert st.read_version(st.replace("whole", none, partition_by="day")).count() == 0
+    assert st.replace_partitions("parts", none, "day", ["2024-01-01"]) == {"2024-01-01": 0}
+    assert st.read("parts").columns == ["day", "n"]
