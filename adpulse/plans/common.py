@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.operators.cleaning import clean_ad_logs
 from adpulse.session import warehouse_root
@@ -23,6 +23,11 @@ def store(spark: SparkSession) -> TableStore:
     return TableStore(spark, warehouse_root(spark))
 
 
+def table_of(name: str, source_dir: str) -> str:
+    """The stored table that jobs on ``source_dir`` maintain under ``name``: the same one on every run, one per folder."""
+    return f"{name}-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def write_staging(st: TableStore, ad_logs: DataFrame, table: str = "staging") -> tuple[Version, int]:
     """Clean delivered rows into the staging table; logs rows read and rows kept.
 

@@ -13,7 +13,7 @@ from adpulse.operators import versions as v
 from adpulse.operators.cleaning import clean_ad_logs as clean
 from adpulse.operators.joins import semi_join
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
-from adpulse.plans.common import store, tables
+from adpulse.plans.common import store, table_of, tables
 from adpulse.session import checkpointed
 from adpulse.plans.sql_fragments import CURRENT_LINES, money_sum
 from adpulse.sources.store import TableStore
@@ -87,19 +87,22 @@ class StagingMerge:
         return self.st.read_partitions(self.table).select(*DELIVERED_COLUMNS)
 
     def apply_pending(self, ad_logs: DataFrame, manifest: DataFrame) -> DataFrame:
-        return self.apply(ad_logs, self.pending(manifest))
+        """Merge the exports not applied yet; without any, the table stays as it is."""
+        pending = self.pending(manifest)
+        if self.st.exists(self.table) and pending.isEmpty():
+            return self.read()
+        return self.apply(ad_logs, pending)
 
 
 def upsert_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every landed export into the stored staging table and return the table.
 
-    A run applies all exports not yet applied; exports missing from the
+    The table is kept between runs, one per source folder, so a run applies
+    only the exports that earlier runs did not; exports missing from the
     manifest are never applied.
     """
     t = tables(spark, source_dir)
-    import uuid
-
-    merge = StagingMerge(store(spark), f"merged_staging_{uuid.uuid4().hex[:8]}")
+    merge = StagingMerge(store(spark), table_of("merged_staging", source_dir))
     return merge.apply_pending(t.ad_logs, t.export_manifest)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,9 +12,8 @@ from pyspark.sql import functions as F
 from adpulse.functions.timeutil import utc_date
 from adpulse.operators import versions as v
 from adpulse.operators.cleaning import clean_ad_logs as clean
-from adpulse.operators.joins import semi_join
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
-from adpulse.plans.common import store, tables
+from adpulse.plans.common import store, table_of, tables
 from adpulse.plans.sql_fragments import CLEANED, CURRENT_LINES, money_sum
 from adpulse.schema import AD_LINE_KEY, DELIVERED_COLUMNS
 from adpulse.sources.store import TableStore
@@ -44,23 +42,25 @@ def backfill(st: TableStore, ad_logs: DataFrame, manifest: DataFrame, first_day:
 
 def backfill_daily_partitions(spark: SparkSession, source_dir: str, first_day: _dt.date | None = None,
                               last_day: _dt.date | None = None) -> DataFrame:
-    """Build the stored daily campaign metrics, then backfill a range of report days.
+    """Backfill a range of report days of the stored daily campaign metrics and return the table.
 
-    Without a range, the middle third of the delivered report days is
-    backfilled.  Returns the stored table after the backfill.
+    The table is kept between runs, one per source folder; only the first run
+    builds it from all delivered days.  Without a range, the middle third of
+    the delivered report days is backfilled.
     """
     t = tables(spark, source_dir)
-    st = TableStore(spark, f"{store(spark).root}/backfill-{uuid.uuid4().hex[:8]}")
+    st, table = store(spark), table_of(DAILY_TABLE, source_dir)
     lo, hi = t.ad_logs.agg(F.min("report_date"), F.max("report_date")).collect()[0]
     if lo is None:
         return spark.createDataFrame([], daily_metrics(v.current_ad_lines(t.ad_logs, t.export_manifest)).schema)
-    backfill(st, t.ad_logs, t.export_manifest, lo, hi)
+    if not st.exists(table):
+        backfill(st, t.ad_logs, t.export_manifest, lo, hi, table)
     span = (hi - lo).days
     first = first_day or lo + _dt.timedelta(days=span // 3)
     last = last_day or lo + _dt.timedelta(days=2 * span // 3)
-    counts = backfill(st, t.ad_logs, t.export_manifest, first, last)
+    counts = backfill(st, t.ad_logs, t.export_manifest, first, last, table)
     log.info("backfilled %d report days (%s..%s), %d rows", len(counts), first, last, sum(counts.values()))
-    return st.read(DAILY_TABLE).select(
+    return st.read(table).select(
         "xyz_campaign_id", "report_date", "ads", "impressions", "clicks", "spent", "total_conversion", "approved_conversion", "ctr"
     )
 
@@ -89,8 +89,10 @@ def campaign_metrics_as_of(spark: SparkSession, source_dir: str, as_of: _dt.date
     return as_of_totals(t.ad_logs, t.export_manifest, as_of)
 
 
-def history_versions(ad_logs: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Versioned per-campaign snapshots after each UTC arrival day (valid_from, valid_to).
+def version_starts(ad_logs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per campaign, its metrics on every UTC arrival day (``valid_from``) after which they differ from before.
+
+    A campaign that has lost all its lines to others has a version of zeros.
 
     Instead of recomputing the merged staging table for every day, each ad
     line contributes events: on every arrival day on which it gets a new
@@ -110,12 +112,12 @@ def history_versions(ad_logs: DataFrame, manifest: DataFrame) -> DataFrame:
     cur = F.struct(F.col("b.xyz_campaign_id").alias("c"), F.col("b.impressions").alias("i"),
                    F.col("b.clicks").alias("k"), F.col("b.spent").cast("decimal(28,6)").alias("s"))
     changes = per_day.select(*AD_LINE_KEY, "day", cur.alias("new")).withColumn("old", F.lag("new").over(w_line))
-    plus = changes.select("ad_id", "day", F.col("new.c").alias("c"), F.col("new.i").alias("i"), F.col("new.k").alias("k"),
-                          F.col("new.s").alias("s"), F.lit(1).alias("n"))
-    minus = changes.where(F.col("old").isNotNull()).select(
-        "ad_id", "day", F.col("old.c").alias("c"), (-F.col("old.i")).alias("i"), (-F.col("old.k")).alias("k"),
-        (-F.col("old.s")).alias("s"), F.lit(-1).alias("n"))
-    events = plus.unionByName(minus).where(F.col("c").isNotNull())
+
+    def event(version: str, sign: int):
+        signed = [(F.col(f"{version}.{x}") * sign).alias(x) for x in "iks"]
+        return F.struct(F.col(f"{version}.c").alias("c"), *signed, F.lit(sign).alias("n"))
+
+    events = changes.select("ad_id", "day", F.inline(F.array(event("new", 1), event("old", -1)))).where(F.col("c").isNotNull())
 
     # Distinct ads: an ad counts for a campaign while it has at least one current line there.
     per_ad = events.groupBy("c", "ad_id", "day").agg(F.sum("n").alias("dn"))
@@ -123,56 +125,64 @@ def history_versions(ad_logs: DataFrame, manifest: DataFrame) -> DataFrame:
     per_ad = per_ad.withColumn("after", F.sum("dn").over(w_ad)).withColumn("before", F.col("after") - F.col("dn"))
     ad_delta = per_ad.select("c", "day", ((F.col("after") > 0).cast("int") - (F.col("before") > 0).cast("int")).alias("da"))
 
-    measures = events.groupBy("c", "day").agg(F.sum("i").alias("di"), F.sum("k").alias("dk"), F.sum("s").alias("ds"), F.sum("n").alias("dl"))
+    measures = events.groupBy("c", "day").agg(F.sum("i").alias("di"), F.sum("k").alias("dk"), F.sum("s").alias("ds"))
     ads = ad_delta.groupBy("c", "day").agg(F.sum("da").alias("da"))
-    daily = measures.join(ads, ["c", "day"], "full").na.fill(0, ["di", "dk", "dl", "da"])
+    daily = measures.join(ads, ["c", "day"], "full").na.fill(0, ["di", "dk", "da"])
     w_c = Window.partitionBy("c").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     snap = daily.select(
         "c", "day",
-        F.sum("dl").over(w_c).alias("lines"),
         F.sum("da").over(w_c).alias("ads"),
         F.sum("di").over(w_c).alias("impressions"),
         F.sum("dk").over(w_c).alias("clicks"),
         F.sum(F.coalesce("ds", F.lit(0))).over(w_c).alias("spent"),
     )
-    state = F.when(F.col("lines") > 0, F.struct("ads", "impressions", "clicks", "spent"))
-    w_v = Window.partitionBy("c").orderBy("day")
-    snap = snap.withColumn("state", state).withColumn("prev", F.lag("state").over(w_v)).withColumn(
-        "first", F.row_number().over(w_v) == 1
-    )
-    changed = snap.where(F.col("first") | ~F.col("state").eqNullSafe(F.col("prev")))
-    changed = changed.withColumn("valid_to", F.lead("day").over(w_v))
-    return changed.where(F.col("state").isNotNull()).select(
+    state = F.struct("ads", "impressions", "clicks", "spent")
+    before = F.lag(state).over(Window.partitionBy("c").orderBy("day"))
+    return snap.withColumn("before", before).where(~state.eqNullSafe(F.col("before"))).select(
         F.col("c").alias("xyz_campaign_id"),
         F.col("day").alias("valid_from"),
-        "valid_to",
-        F.col("state.ads").cast("long").alias("ads"),
-        F.col("state.impressions").cast("long").alias("impressions"),
-        F.col("state.clicks").cast("long").alias("clicks"),
-        F.col("state.spent").cast("double").alias("spent"),
+        F.col("ads").cast("long").alias("ads"),
+        F.col("impressions").cast("long").alias("impressions"),
+        F.col("clicks").cast("long").alias("clicks"),
+        F.col("spent").cast("double").alias("spent"),
     )
 
 
+def with_valid_to(versions: DataFrame) -> DataFrame:
+    """``versions`` with ``valid_to``, the day the campaign's next version starts (null for the current one)."""
+    end = F.lead("valid_from").over(Window.partitionBy("xyz_campaign_id").orderBy("valid_from"))
+    return versions.select("xyz_campaign_id", "valid_from", end.alias("valid_to"), "ads", "impressions", "clicks", "spent")
+
+
 def campaign_metrics_history(spark: SparkSession, source_dir: str, through: _dt.date | None = None) -> DataFrame:
-    """Versioned campaign metrics after each arrival day, stored as a history table.
+    """Versioned campaign metrics after each arrival day, through the day ``through`` (default: the newest arrival).
 
-    The history through a date is a function of the rows received by then,
-    so re-running a date rewrites the same versions.
+    The history table, one per source folder, only grows: a run appends the
+    versions that start after the last day it covers, which closes the ones
+    before them, and records the day it has reached.  Rerunning a day adds nothing.
     """
     t = tables(spark, source_dir)
     rows = t.ad_logs if through is None else t.ad_logs.where(utc_date("received_at") <= F.lit(through))
-    st = store(spark)
-    return st.read_version(st.replace("campaign_metrics_history", history_versions(rows, t.export_manifest)))
+    last = rows.agg(F.max(utc_date("received_at"))).first()[0]
+    if last is None:
+        return with_valid_to(version_starts(rows, t.export_manifest))
+    st, table = store(spark), table_of("campaign_metrics_history", source_dir)
+    covered = [_dt.date.fromisoformat(json.loads(b.note)["through"]) for b in st.batches(table)]
+    if not covered or last > covered[-1]:
+        new = version_starts(rows, t.export_manifest)
+        st.append(table, new.where(F.col("valid_from") > F.lit(covered[-1])) if covered else new, {"through": str(last)})
+    return with_valid_to(st.read_batches(table).where(F.col("valid_from") <= F.lit(last)))
 
 
 class ExportLoader:
     """Append-only cleaned staging, loaded export by export in delivery order.
 
-    Each run appends the cleaned rows of the exports delivered after the last
-    loaded one, up to the run's day, as one committed batch whose commit
-    records those exports and the new high-water mark (delivered_at,
-    export_id).  A run that stops before its commit leaves nothing visible,
-    so repeating it neither skips nor doubles an export.
+    Each run reads the ad logs once and appends the cleaned rows of the
+    exports delivered after the last loaded one, as one committed batch per
+    UTC delivery day.  A batch's commit records its exports and the new
+    high-water mark (delivered_at in UTC microseconds, export_id).  A run that
+    stops before its commit leaves nothing visible, so repeating it neither
+    skips nor doubles an export.
     """
 
     def __init__(self, st: TableStore, table: str = "incremental_staging"):
@@ -193,36 +203,38 @@ class ExportLoader:
     def loaded_exports(self) -> set[int]:
         return {e for n in self._committed() for e in n["exports"]}
 
-    def run(self, ad_logs: DataFrame, manifest: DataFrame, until: _dt.datetime) -> int:
-        """Load exports delivered before ``until`` and after the high-water mark; returns how many."""
+    def run(self, ad_logs: DataFrame, manifest: DataFrame, until: _dt.datetime | None = None) -> int:
+        """Load exports delivered after the high-water mark (and before ``until``); returns how many."""
         mark = self.watermark()
-        todo = manifest.where(F.col("delivered_at") < F.lit(until))
+        listed = manifest.where(F.col("export_id").isNotNull() & F.col("delivered_at").isNotNull())
+        todo = listed.groupBy("export_id").agg(F.min(F.unix_micros("delivered_at")).alias("at"))
+        if until is not None:
+            todo = todo.where(F.col("at") < F.unix_micros(F.lit(until)))
         if mark is not None:
-            at = F.lit(_dt.datetime.fromisoformat(mark[0]))
-            todo = todo.where((F.col("delivered_at") > at) | ((F.col("delivered_at") == at) & (F.col("export_id") > mark[1])))
-        picked = todo.select("export_id", "delivered_at").orderBy("delivered_at", "export_id").collect()
+            todo = todo.where((F.col("at") > mark[0]) | ((F.col("at") == mark[0]) & (F.col("export_id") > mark[1])))
+        todo = todo.withColumn("_day", F.date_from_unix_date(F.expr("at div 86400000000").cast("int")).cast("string"))
+        picked = todo.orderBy("at", "export_id").collect()
         if not picked:
             return 0
-        ids = [r.export_id for r in picked]
-        last = picked[-1]
-        rows = clean(ad_logs.where(F.col("export_id").isin(ids)))
-        note = {"exports": ids, "watermark": [last.delivered_at.isoformat(), last.export_id]}
-        self.st.append(self.table, rows, note)
-        self._committed().append(note)
-        return len(ids)
+        notes: dict[str, dict] = {}
+        for r in picked:
+            note = notes.setdefault(r["_day"], {"exports": []})
+            note["exports"].append(r.export_id)
+            note["watermark"] = [r["at"], r.export_id]
+        rows = clean(ad_logs.join(todo.select("export_id", "_day"), "export_id")).select(*ad_logs.columns, "_day")
+        self.st.append_parts(self.table, rows, "_day", notes)
+        self._committed().extend(notes.values())
+        return len(picked)
 
     def read(self) -> DataFrame:
         return self.st.read_batches(self.table)
 
 
 def incremental_export_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the incremental load once for every UTC day with deliveries and return the final table."""
+    """Append the exports that landed since the last run to the source folder's staging table and return it."""
     t = tables(spark, source_dir)
-    loader = ExportLoader(TableStore(spark, f"{store(spark).root}/incremental-{uuid.uuid4().hex[:8]}"))
-    days = sorted(r.d for r in t.export_manifest.select(utc_date("delivered_at").alias("d")).distinct().collect())
-    for day in days:
-        end = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(), tzinfo=_dt.timezone.utc)
-        loader.run(t.ad_logs, t.export_manifest, end)
+    loader = ExportLoader(store(spark), table_of("incremental_staging", source_dir))
+    loader.run(t.ad_logs, t.export_manifest)
     if not loader.watermark():
         return clean(t.ad_logs.limit(0))
     return loader.read()
@@ -264,10 +276,15 @@ snap AS (
   SELECT d, xyz_campaign_id, count(DISTINCT ad_id) AS ads, CAST(SUM(impressions) AS BIGINT) AS impressions,
     CAST(SUM(clicks) AS BIGINT) AS clicks, {money_sum('spent')} AS spent
   FROM ranked WHERE rn = 1 AND xyz_campaign_id IS NOT NULL GROUP BY d, xyz_campaign_id),
+known AS (SELECT xyz_campaign_id, min(d) AS since FROM snap GROUP BY xyz_campaign_id),
+filled AS (
+  SELECT days.d, known.xyz_campaign_id, coalesce(ads, 0) AS ads, coalesce(impressions, 0) AS impressions,
+    coalesce(clicks, 0) AS clicks, coalesce(spent, 0) AS spent
+  FROM known JOIN days ON days.d >= since LEFT JOIN snap ON snap.d = days.d AND snap.xyz_campaign_id = known.xyz_campaign_id),
 ch AS (
   SELECT *, lag(ads) OVER w AS pa, lag(impressions) OVER w AS pi, lag(clicks) OVER w AS pc, lag(spent) OVER w AS ps,
     row_number() OVER w AS k
-  FROM snap WINDOW w AS (PARTITION BY xyz_campaign_id ORDER BY d)),
+  FROM filled WINDOW w AS (PARTITION BY xyz_campaign_id ORDER BY d)),
 v AS (SELECT * FROM ch WHERE k = 1 OR ads <> pa OR impressions <> pi OR clicks <> pc OR spent <> ps)
 SELECT xyz_campaign_id, d AS valid_from, lead(d) OVER (PARTITION BY xyz_campaign_id ORDER BY d) AS valid_to,
   ads, impressions, clicks, spent

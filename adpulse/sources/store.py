@@ -159,6 +159,12 @@ class TableStore:
         return self.read_version(self.current(table, rows))
 
     # -- partition-level versions ----------------------------------------------
+    def _write_parts(self, df: DataFrame, path: str) -> dict[str, int]:
+        """Write ``df`` with one folder per value of its folder column; returns rows per value."""
+        df.hint("rebalance", _PART_DIR_COL).write.mode("errorifexists").partitionBy(_PART_DIR_COL).parquet(path)
+        written = self.spark.read.schema(T.StructType([T.StructField(_PART_DIR_COL, T.StringType())])).parquet(path)
+        return {str(r[_PART_DIR_COL]): int(r["count"]) for r in written.groupBy(_PART_DIR_COL).count().collect()}
+
     def replace_partitions(self, table: str, df: DataFrame, column: str, values: list[str]) -> dict[str, int]:
         """Replace exactly the partitions ``values`` of ``column`` with the rows of ``df``.
 
@@ -168,17 +174,7 @@ class TableStore:
         """
         version = _new_version()
         path = f"{self.root}/{table}/p-{version}"
-        part = F.col(column).cast("string")
-        (
-            df.withColumn(_PART_DIR_COL, part)
-            .hint("rebalance", _PART_DIR_COL)
-            .write.mode("errorifexists")
-            .partitionBy(_PART_DIR_COL)
-            .parquet(path)
-        )
-        written = self.spark.read.schema(T.StructType([T.StructField(_PART_DIR_COL, T.StringType())])).parquet(path)
-        counts = {r[_PART_DIR_COL]: r["n"] for r in written.groupBy(_PART_DIR_COL).agg(F.count(F.lit(1)).alias("n")).collect()}
-        counts = {str(k): int(v) for k, v in counts.items()}
+        counts = self._write_parts(df.withColumn(_PART_DIR_COL, F.col(column).cast("string")), path)
         unexpected = set(counts) - {str(v) for v in values}
         if unexpected:
             raise ValueError(f"rows outside the replaced partitions: {sorted(unexpected)[:5]}")
@@ -237,6 +233,21 @@ class TableStore:
         self._commit(table, [(version, "batch", path, None, rows, df.schema.json(), json.dumps(note or {}))])
         return Version(table, version, path, rows)
 
+    def append_parts(self, table: str, df: DataFrame, column: str, notes: dict[str, dict]) -> None:
+        """Append ``df`` in one pass, as one committed batch per value of the text column ``column``.
+
+        ``notes`` maps each value to its batch's note, in commit order.  The column itself isn't stored.
+        All batches become visible together; a value without rows is a batch without rows.
+        """
+        version = _new_version()
+        path = f"{self.root}/{table}/b-{version}"
+        counts = self._write_parts(df.withColumnRenamed(column, _PART_DIR_COL), path)
+        schema_json = df.drop(column).schema.json()
+        self._commit(table, [
+            (f"{version}-{i:06d}", "batch", f"{path}/{_PART_DIR_COL}={value}", None, counts.get(value, 0), schema_json, json.dumps(note))
+            for i, (value, note) in enumerate(notes.items())
+        ])
+
     def batches(self, table: str, rows: list | None = None) -> list:
         return [r for r in (self.log_rows(table) if rows is None else rows) if r.kind == "batch"]
 
