@@ -17,7 +17,7 @@ combined before the shuffle.  Only the small report reaches the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,10 +46,12 @@ class Check:
     columns: tuple = ()
     values: tuple = ()
     min_value: float = 0.0
-    meta: dict = field(default_factory=dict, compare=False)
+    condition: str = ""
 
     def failing_row(self, df: DataFrame) -> Column:
         """Predicate true on rows that break a row-level check."""
+        if self.condition:
+            return F.coalesce(F.expr(self.condition), F.lit(False))
         c = F.col(self.columns[0])
         if self.check_name == "not_null":
             return c.isNull()
@@ -70,6 +72,11 @@ def non_negative(column: str, min_value: float = 0.0) -> Check:
     return Check("non_negative", column, "row", (column,), min_value=min_value)
 
 
+def failing_where(check_name: str, column: str, condition: str) -> Check:
+    """Rows fail for which the SQL ``condition`` is true; ``column`` is only reported."""
+    return Check(check_name, column, "row", condition=condition)
+
+
 def unique(column: str) -> Check:
     return Check("unique", column, "unique", (column,))
 

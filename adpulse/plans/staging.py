@@ -13,6 +13,7 @@ from adpulse.operators import rollups
 from adpulse.operators.cleaning import clean_ad_logs as clean
 from adpulse.plans.common import store, tables, write_staging
 from adpulse.plans.sql_fragments import CLEANED, ENRICHED, STAGED, big_sum, ctr_decimal, money_sum
+from adpulse.sources.csvfiles import read_ad_csv
 
 
 def clean_ad_logs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -22,6 +23,13 @@ def clean_ad_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.read_version(version)
 
 
+def load_csv_files(spark: SparkSession, path: str, table: str = "staging") -> DataFrame:
+    """Headed ad-log CSV files at ``path`` typed and cleaned into a staging table (written, then returned)."""
+    st = store(spark)
+    version, _ = write_staging(st, read_ad_csv(spark, path), table)
+    return st.read_version(version)
+
+
 def staged_ad_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging projected onto the eleven-column contract table (written, then returned)."""
     st = store(spark)

@@ -70,10 +70,13 @@ def read_ad_csv(spark: SparkSession, path: str, multiline: bool = False) -> Data
 
 
 def infer_column_types(df: DataFrame) -> dict[str, str]:
-    """Type a text column as a schema-less reader would: bigint, double or string (one aggregation)."""
+    """Type a text column as a schema-less reader would: bigint, double or string (one aggregation).
+
+    Missing-value tokens say nothing about a column's type.
+    """
     aggs = []
     for c in df.columns:
-        v = F.col(c)
+        v = missing_to_null(F.col(c))
         aggs += [
             F.coalesce(F.bool_and(F.when(v.isNotNull(), is_integer(v))), F.lit(True)).alias(f"{c}__int"),
             F.coalesce(F.bool_and(F.when(v.isNotNull(), is_number(v))), F.lit(True)).alias(f"{c}__num"),
