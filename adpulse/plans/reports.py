@@ -68,9 +68,15 @@ def campaign_day_over_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Totals for all eight groupings of age, gender and interest, subtotals and grand total included."""
-    lines = current_lines(spark, source_dir)
-    agg = lines.cube("age", "gender", "interest").agg(
+    """Totals for all eight groupings of age, gender and interest, subtotals and grand total included.
+
+    Lines are summed per segment first, so the cube multiplies segments, not lines.
+    """
+    segments = current_lines(spark, source_dir).groupBy("age", "gender", "interest").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+        F.sum(F.col("spent").cast("decimal(28,6)")).alias("spent"), F.sum("approved_conversion").alias("approved_conversion"),
+    )
+    agg = segments.cube("age", "gender", "interest").agg(
         F.grouping("age").cast("boolean").alias("age_all"),
         F.grouping("gender").cast("boolean").alias("gender_all"),
         F.grouping("interest").cast("boolean").alias("interest_all"),
@@ -83,11 +89,16 @@ def segment_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def interest_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery by interest, rolled up to category and a grand total, with taxonomy names."""
+    """Delivery by interest, rolled up to category and a grand total, with taxonomy names.
+
+    Lines are summed per interest first, so the join and the rollup see one row per interest code.
+    """
     t = tables(spark, source_dir)
-    lines = current_lines(spark, source_dir).withColumn("_code", F.col("interest").try_cast("long"))
+    interests = current_lines(spark, source_dir).groupBy(F.col("interest").try_cast("long").alias("_code")).agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), F.sum(F.col("spent").cast("decimal(28,6)")).alias("spent")
+    )
     taxonomy = t.interest_taxonomy.select(F.col("interest").alias("_code"), "interest_name", "category")
-    named = lines.join(taxonomy, "_code", "left").select(
+    named = interests.join(taxonomy, "_code", "left").select(
         F.coalesce("category", F.lit("unknown")).alias("category"),
         F.coalesce("interest_name", F.lit("unknown")).alias("interest_name"),
         "impressions",
