@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,33 +68,26 @@ def duplicate_id_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: rows, NULLs, distinct non-NULL values, NaN and negative counts.
 
-    A single aggregation over the table; the distinct counts share one
-    expanded aggregation, de-duplicated map-side.
+    Each column is read on its own and counted per value first, combined
+    map-side; its profile is then taken from those counts.
     """
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-    aggs, rows = [], []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
+
+    def profile(f: T.StructField) -> DataFrame:
+        value, n = F.col("value"), F.col("count")
+
+        def rows_where(condition):
+            return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("long")
+
         is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
-        is_num = isinstance(f.dataType, numeric)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
-            (F.count_if(F.isnan(c)) if is_float else F.lit(0).cast("long")).alias(f"x{i}"),
-            (F.count_if(c < 0) if is_num else F.lit(None).cast("long")).alias(f"g{i}"),
-        ]
-        rows.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col("rows"),
-                F.col(f"n{i}").alias("nulls"),
-                F.col(f"d{i}").alias("distinct_values"),
-                F.col(f"x{i}").alias("nan_values"),
-                F.col(f"g{i}").alias("negative_values"),
-            )
-        )
-    wide = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+        return df.groupBy(F.col(f.name).alias("value")).count().agg(
+            rows_where(F.lit(True)).alias("rows"),
+            rows_where(value.isNull()).alias("nulls"),
+            F.count(value).alias("distinct_values"),
+            (rows_where(F.isnan(value)) if is_float else F.lit(0).cast("long")).alias("nan_values"),
+            (rows_where(value < 0) if isinstance(f.dataType, T.NumericType) else F.lit(None).cast("long")).alias("negative_values"),
+        ).select(F.lit(f.name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(profile, df.schema.fields))
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
