@@ -44,7 +44,7 @@ def is_valid(kind: Column, match: Column) -> Column:
 def matches(docs: DataFrame) -> DataFrame:
     """Valid matches in ``docs`` (``doc_id, text, text_key``): ``kind, start, end`` in code points, ``match``, and the words beside it.
 
-    A text is split at its matches; the lengths of what lies between them give the places.
+    Repeated rows give one match, ``copies`` says how many.  A text is split at its matches; the lengths of what lies between them give the places.
     """
 
     def found(kind: str, pattern: str, hint: str) -> Column:
@@ -58,10 +58,11 @@ def matches(docs: DataFrame) -> DataFrame:
     each = docs.select("doc_id", "text_key", F.explode(F.filter(kinds, lambda x: x.isNotNull())).alias("k"))
     each = each.select("doc_id", "text_key", "k.kind", F.posexplode(F.arrays_zip("k.match", "k.between", F.expr("slice(k.between, 2, size(k.between))").alias("after"))).alias("i", "m"))
     each = each.select("doc_id", "text_key", "kind", "i", "m.match", (F.col("m.between.n")).alias("gap"), F.col("m.between.last").alias("before"), F.col("m.after.first").alias("after"))
+    each = each.groupBy("doc_id", "text_key", "kind", "i").agg(*(F.first(c).alias(c) for c in ("match", "gap", "before", "after")), F.count("*").alias("copies"))
     order = Window.partitionBy("doc_id", "text_key", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.coalesce(F.length("match"), F.lit(0))).over(order)
     return (
-        each.dropDuplicates(["doc_id", "text_key", "kind", "i"]).withColumn("end", end).where(F.col("match").isNotNull())
+        each.withColumn("end", end).where(F.col("match").isNotNull())
         .where(is_valid(F.col("kind"), F.col("match"))).withColumn("start", F.col("end") - F.length("match")).drop("i", "gap")
     )
 
@@ -69,9 +70,10 @@ def matches(docs: DataFrame) -> DataFrame:
 def learned_spans(docs: DataFrame, found: DataFrame, *, passes: int = 3, min_seeds: int = 3, confidence: float = 0.8) -> DataFrame:
     """Identifiers in ``found`` that no pattern covers but whose contexts mark personal data; ``kind`` is the contexts' kind.
 
-    A context is the word before or after.  Its score for a kind is the summed score of the different identifiers
-    seen there over all occurrences of that word in ``docs``; an identifier scores as its contexts together.
-    Seeds score 1.  Contexts need ``min_seeds`` different seeds.
+    A context is the word before or after.  Its score for a kind is the summed score of the identifiers seen there
+    over all occurrences of that word in ``docs``.  Both count every place, so copies of a text don't change it.  An
+    identifier scores as its contexts on average over its places, both sides together; seeds score 1.  Contexts need
+    ``min_seeds`` different seeds.
     """
     place = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     base_end, base_start = F.when(F.col("kind") != "identifier", F.col("end")), F.when(F.col("kind") != "identifier", F.col("start"))
@@ -81,10 +83,11 @@ def learned_spans(docs: DataFrame, found: DataFrame, *, passes: int = 3, min_see
         .where((F.col("kind") != "identifier") | ((F.col("reached") <= F.col("start")) & (F.col("next").isNull() | (F.col("next") >= F.col("end")))))
     )
     sides = F.array(F.struct(F.lit("before").alias("side"), F.col("before").alias("word")), F.struct(F.lit("after").alias("side"), F.col("after").alias("word")))
-    links = free.select("doc_id", "text_key", "kind", "start", "end", "match", F.explode(sides).alias("c")).select("*", "c.side", "c.word").drop("c").where("word <> ''")
+    links = free.select("doc_id", "text_key", "kind", "start", "end", "match", "copies", F.explode(sides).alias("c")).select("*", "c.side", "c.word").drop("c").where("word <> ''")
     links = stored(links, "context-links")
-    seeds = links.where("kind <> 'identifier'").groupBy("kind", "side", "word").agg(F.count_distinct("match").alias("seeds")).where(F.col("seeds") >= min_seeds)
-    contexts = stored(seeds, "contexts")
+    seeds = links.where("kind <> 'identifier'").groupBy("kind", "side", "word", "match").agg(F.sum("copies").alias("n"))
+    seeds = seeds.groupBy("kind", "side", "word").agg(F.sum("n").alias("seeds"), F.count("*").alias("different")).where(F.col("different") >= min_seeds)
+    contexts = stored(seeds.drop("different"), "contexts")
     words = contexts.select("word").distinct()
     if fits_broadcast(contexts, F.octet_length("word") + 64):
         words = F.broadcast(words)
@@ -92,10 +95,14 @@ def learned_spans(docs: DataFrame, found: DataFrame, *, passes: int = 3, min_see
     graph = contexts.join(stored(seen, "context-counts"), "word", "left").withColumn("seen", F.greatest("seen", "seeds"))
     score = graph.select("kind", "side", "word", "seen", "seeds", (F.col("seeds") / F.col("seen")).alias("score"))
     unknown = links.where("kind = 'identifier'").drop("kind")
+    places = stored(unknown.groupBy("side", "word", "match").agg(F.sum("copies").alias("n")), "identifier-places")
+    total = places.groupBy("side", "match").agg(F.sum("n").alias("total"))
+    places = stored(places.join(contexts.select("side", "word").distinct(), ["side", "word"]).join(total, ["side", "match"]), "context-places")
     for _ in range(passes):
         score = stored(score, "context-scores")
-        instances = unknown.join(score, ["side", "word"]).groupBy("kind", "match").agg((1 - F.exp(F.sum(F.log1p(-F.least("score", F.lit(0.999)))))).alias("instance"))
-        gained = unknown.select("side", "word", "match").distinct().join(instances, "match").groupBy("kind", "side", "word").agg(F.sum("instance").alias("gained"))
+        average = places.join(score, ["side", "word"]).groupBy("kind", "side", "match").agg(F.sum(F.col("score") * F.col("n") / F.col("total")).alias("average"))
+        instances = average.groupBy("kind", "match").agg((1 - F.exp(F.sum(F.log1p(-F.least("average", F.lit(0.999)))))).alias("instance"))
+        gained = places.join(instances, "match").groupBy("kind", "side", "word").agg(F.sum(F.col("n") * F.col("instance")).alias("gained"))
         score = score.join(gained, ["kind", "side", "word"], "left").select(
             "kind", "side", "word", "seen", "seeds", F.least(F.lit(1.0), (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("seen")).alias("score")
         )

@@ -102,6 +102,14 @@ def test_contexts_add_identifiers_of_other_shapes(spark):
     assert [s["kind"] for s in spans[20]] == ["phone"] and spans[21] == []
 
 
+def test_contexts_hold_with_repeated_documents(spark):
+    # Made-up phone numbers; one of them stands in many documents, and every row occurs twice.
+    docs = {k: f"tel: +1 (555) 010-9{k % 5 * (k < 20):03}" for k in range(40)} | {40: "tel: 5550-1234", 41: "sum 5550-1234"}
+    found = private_data.find_private_data(spark.createDataFrame(rows_of(docs) * 2, DOCS)).collect()
+    assert len(found) == 84
+    assert all([s["kind"] for s in r["spans"]] == (["phone"] if r["doc_id"] != 41 else []) for r in found)
+
+
 def test_packing_keeps_every_token_once(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_documents(spark.createDataFrame(rows_of(texts), DOCS), file, capacity=64, block_windows=8).toPandas()
