@@ -41,16 +41,29 @@ def is_valid(kind: Column, match: Column) -> Column:
     )
 
 
+def next_word(text: Column, step: int) -> Column:
+    """The lower-case word nearest to one end of ``text``: the last with ``step`` -1, the first with 1; null without one.
+
+    A word has white space on both sides.  What touches the end belongs to the match there.
+    """
+    spaced = F.translate(text, "\t\n\x0b\f\r", " " * 5)
+    touching = F.length(F.substring_index(spaced, " ", step))
+    rest = F.length(spaced) - touching
+    whole = F.rtrim(F.substring(spaced, F.lit(1), rest)) if step < 0 else F.ltrim(F.substring(spaced, touching + 1, rest))
+    return F.when(F.contains(whole, F.lit(" ")), F.lower(F.substring_index(whole, " ", step)))
+
+
 def matches(docs: DataFrame) -> DataFrame:
     """Valid matches in ``docs`` (``doc_id, text, text_key``): ``kind, start, end`` in code points, ``match``, and the words beside it.
 
     Repeated rows give one match, ``copies`` says how many.  A text is split at its matches; the lengths of what lies between them give the places.
+    A blank at both ends of the text puts its first and last words between white space too.
     """
 
     def found(kind: str, pattern: str, hint: str) -> Column:
         between = F.transform(
-            F.split("text", pattern, -1),
-            lambda x: F.struct(F.length(x).alias("n"), F.lower(F.substring_index(F.rtrim(x), " ", -1)).alias("last"), F.lower(F.substring_index(F.ltrim(x), " ", 1)).alias("first")),
+            F.split(F.concat(F.lit(" "), "text", F.lit(" ")), pattern, -1),
+            lambda x: F.struct(F.length(x).alias("n"), next_word(x, -1).alias("last"), next_word(x, 1).alias("first")),
         )
         return F.when(F.col("text").rlike(hint), F.struct(F.lit(kind).alias("kind"), F.regexp_extract_all("text", F.lit(pattern), 0).alias("match"), between.alias("between")))
 
@@ -60,7 +73,7 @@ def matches(docs: DataFrame) -> DataFrame:
     each = each.select("doc_id", "text_key", "kind", "i", "m.match", (F.col("m.between.n")).alias("gap"), F.col("m.between.last").alias("before"), F.col("m.after.first").alias("after"))
     each = each.groupBy("doc_id", "text_key", "kind", "i").agg(*(F.first(c).alias(c) for c in ("match", "gap", "before", "after")), F.count("*").alias("copies"))
     order = Window.partitionBy("doc_id", "text_key", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.col("gap") + F.coalesce(F.length("match"), F.lit(0))).over(order)
+    end = F.sum(F.col("gap") + F.coalesce(F.length("match"), F.lit(0))).over(order) - 1
     return (
         each.withColumn("end", end).where(F.col("match").isNotNull())
         .where(is_valid(F.col("kind"), F.col("match"))).withColumn("start", F.col("end") - F.length("match")).drop("i", "gap")
@@ -70,7 +83,7 @@ def matches(docs: DataFrame) -> DataFrame:
 def learned_spans(docs: DataFrame, found: DataFrame, *, passes: int = 3, min_seeds: int = 3, confidence: float = 0.8) -> DataFrame:
     """Identifiers in ``found`` that no pattern covers but whose contexts mark personal data; ``kind`` is the contexts' kind.
 
-    A context is the word before or after.  Its score for a kind is the summed score of the identifiers seen there
+    A context is the word before or after, between white space.  Its score for a kind is the summed score of the identifiers seen there
     over all occurrences of that word in ``docs``.  Both count every place, so copies of a text don't change it.  An
     identifier scores as its contexts on average over its places, both sides together; seeds score 1.  Contexts need
     ``min_seeds`` different seeds.
@@ -83,7 +96,7 @@ def learned_spans(docs: DataFrame, found: DataFrame, *, passes: int = 3, min_see
         .where((F.col("kind") != "identifier") | ((F.col("reached") <= F.col("start")) & (F.col("next").isNull() | (F.col("next") >= F.col("end")))))
     )
     sides = F.array(F.struct(F.lit("before").alias("side"), F.col("before").alias("word")), F.struct(F.lit("after").alias("side"), F.col("after").alias("word")))
-    links = free.select("doc_id", "text_key", "kind", "start", "end", "match", "copies", F.explode(sides).alias("c")).select("*", "c.side", "c.word").drop("c").where("word <> ''")
+    links = free.select("doc_id", "text_key", "kind", "start", "end", "match", "copies", F.explode(sides).alias("c")).select("*", "c.side", "c.word").drop("c").where("word is not null")
     links = stored(links, "context-links")
     seeds = links.where("kind <> 'identifier'").groupBy("kind", "side", "word", "match").agg(F.sum("copies").alias("n"))
     seeds = seeds.groupBy("kind", "side", "word").agg(F.sum("n").alias("seeds"), F.count("*").alias("different")).where(F.col("different") >= min_seeds)
@@ -92,7 +105,7 @@ def learned_spans(docs: DataFrame, found: DataFrame, *, passes: int = 3, min_see
     if fits_broadcast(contexts, F.octet_length("word") + 64):
         words = F.broadcast(words)
     seen = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).join(words, "word").groupBy("word").agg(F.count("*").alias("seen"))
-    graph = contexts.join(stored(seen, "context-counts"), "word", "left").withColumn("seen", F.greatest("seen", "seeds"))
+    graph = contexts.join(stored(seen, "context-counts"), "word")
     score = graph.select("kind", "side", "word", "seen", "seeds", (F.col("seeds") / F.col("seen")).alias("score"))
     unknown = links.where("kind = 'identifier'").drop("kind")
     places = stored(unknown.groupBy("side", "word", "match").agg(F.sum("copies").alias("n")), "identifier-places")

@@ -110,6 +110,17 @@ def test_contexts_hold_with_repeated_documents(spark):
     assert all([s["kind"] for s in r["spans"]] == (["phone"] if r["doc_id"] != 41 else []) for r in found)
 
 
+def test_contexts_are_words_between_any_white_space(spark):
+    # Made-up addresses and numbers.  Line breaks and brackets beside addresses are no words, so they prove nothing.
+    docs = {
+        1: "10.0.0.1\n10.0.0.2\n10.0.0.3\n10.0.0.4", 2: "10001\n10002\n10003\n10004", 3: "(a@example.com) (b@example.com) (c@example.com)", 4: "( 10005 )",
+        5: "tel:\t+1 (555) 010-9001\ntel:\n+1 (555) 010-9002\r\ntel: +1 (555) 010-9003", 6: "a\ntel:\t5550-1234\nb",
+    }
+    spans = {r["doc_id"]: [docs[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"]] for r in private_data.find_private_data(spark.createDataFrame(rows_of(docs), DOCS)).collect()}
+    assert len(spans[1]) == 4 and len(spans[3]) == len(spans[5]) == 3
+    assert spans[2] == spans[4] == [] and spans[6] == ["5550-1234"]
+
+
 def test_packing_keeps_every_token_once(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_documents(spark.createDataFrame(rows_of(texts), DOCS), file, capacity=64, block_windows=8).toPandas()
