@@ -1,13 +1,13 @@
-"""Long repeated passages across documents, found with a family of suffix arrays.
+"""Long repeated passages across documents, found with sorted arrays of string hashes.
 
-Suffixes are sampled by content: each string of ``length`` bytes has one anchor,
+Strings are grouped by content: each string of ``length`` bytes has one anchor,
 the least hash among its short substrings, and equal strings have equal anchors.
 Neighbouring strings that share their anchor form a run.  Runs meet by anchor,
 so every task holds an index of its own over a share of the anchors.
 
 Most repeats are runs whose whole text recurs.  Only where runs with one anchor
-differ are their texts compared: batches in document order get suffix arrays,
-are scanned against the levels built so far, and equal-sized levels merge.
+differ are their texts compared: the strings of batches in document order are
+hashed and sorted, looked up in the levels built so far, and small levels merge.
 """
 
 from __future__ import annotations
@@ -78,8 +78,8 @@ def text_runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text").mapInArrow(build, RUNS)
 
 
-class SuffixLevels:
-    """Sorted arrays of the strings seen so far, each level at least twice the next one's size."""
+class StringLevels:
+    """Sorted hashes of the strings seen so far, each level at least twice the next one's size."""
 
     def __init__(self) -> None:
         self.levels: list[np.ndarray] = []
@@ -117,7 +117,7 @@ def compared_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(text, pa.binary())], ["anchor", "doc_id", "start", "content"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = SuffixLevels()
+        index = StringLevels()
         for batch in batches:
             texts = batch["content"].to_pylist()
             if not texts:
