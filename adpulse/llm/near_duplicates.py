@@ -64,10 +64,20 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     return out
 
 
+def with_unit(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_unit``, which names a text: its doc_id, or a hash where one doc_id has several texts; null without doc_id."""
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("_several"), key.alias("key")).groupBy("_several").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    several = stored(texts.where("low <> high").select("_several"), "ids-of-several-texts")
+    joined = docs.join(F.broadcast(several) if fits_broadcast(several, 16) else several, F.col("doc_id") == F.col("_several"), "left")
+    return joined.withColumn("_unit", F.when(F.col("_several").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", key))).drop("_several")
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, node, n, prefix`` per document: ``node`` is one document with an equal set, ``prefix`` its rarest shingles.
+    """``doc_id, unit, node, n, prefix`` per document: ``node`` is one unit with an equal set, ``prefix`` its rarest shingles.
 
-    Within a task, repeats of a set have a null prefix: one is enough.  Documents without shingles have a null node.
+    Within a task, repeats of a set have a null prefix: one is enough.  So has a row without doc_id, which links nothing.
+    Documents without shingles have a null node.
     """
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
 
@@ -75,27 +85,27 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             keys, sizes, prefixes = [], [], []
-            for text in batch["text"].to_pylist():
+            for unit, text in zip(batch["_unit"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 values = shingles(text, words)
                 key = xxhash.xxh3_64_intdigest(values.tobytes()) - 2**63 if len(values) else None
                 prefix = None
-                if key is not None and key not in seen:
+                if unit is not None and key is not None and key not in seen:
                     seen.add(key)
                     order = np.lexsort((values, counts.value[(values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))
                     prefix = values[order[: prefix_length(len(values), percent)]].view(np.int64)
                 keys.append(key)
                 sizes.append(len(values))
                 prefixes.append(prefix)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "set_key", "n", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["_unit"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "unit", "set_key", "n", "prefix"])
 
-    built = stored(docs.select("doc_id", "text").mapInArrow(build, "doc_id long, set_key long, n long, prefix array<long>"), "shingle-sets")
-    heads = stored(built.where("prefix is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("node")), "set-heads")
+    built = stored(docs.select("doc_id", "_unit", "text").mapInArrow(build, "doc_id long, unit long, set_key long, n long, prefix array<long>"), "shingle-sets")
+    heads = stored(built.where("prefix is not null").groupBy("set_key").agg(F.min("unit").alias("node")), "set-heads")
     return built.join(F.broadcast(heads) if fits_broadcast(heads, 24) else heads, "set_key", "left")
 
 
 def meeting_sets(sets: DataFrame) -> DataFrame:
     """``token, node, n, place`` of prefix shingles that two or more different sets have; ``node`` stands for a set."""
-    heads = sets.where("node = doc_id").select("node", "n", "prefix")
+    heads = sets.where("node = unit and prefix is not null").select("node", "n", "prefix")
     tokens = heads.select("node", "n", F.posexplode("prefix").alias("place", "token")).repartition("token")
     shared = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("token")
     return stored(tokens.join(shared.hint("merge"), "token"), "meeting-sets")
@@ -104,11 +114,11 @@ def meeting_sets(sets: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The rows of ``pairs`` (``a, b``: nodes) whose sets are at least ``percent`` similar; only their texts are read."""
     pairs = stored(pairs.select("a", "b"), "pairs-to-compare")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "sets-to-compare")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("_unit")).distinct(), "sets-to-compare")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([shingles(x, words).tobytes() for x in batch["text"].to_pylist()], pa.binary())], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["_unit"], pa.array([shingles(x, words).tobytes() for x in batch["text"].to_pylist()], pa.binary())], ["node", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
@@ -123,7 +133,7 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                 keep.append(most >= need and len(np.intersect1d(x, y, assume_unique=True)) >= need)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if fits_broadcast(wanted, 16) else wanted, "doc_id")
+    texts = docs.select("_unit", "text").join(F.broadcast(wanted) if fits_broadcast(wanted, 16) else wanted, "_unit")
     members = stored(texts.mapInArrow(build, "node long, shingles binary"), "shingle-members")
     a, b = (members.select(F.col("node").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
     return stored(pairs.join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long"), "similar-pairs")
@@ -184,6 +194,16 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
     return merge(verified(rest.select(F.col("node").alias("a"), "b").distinct(), docs, words, percent))
 
 
+def grouped_units(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, unit, n, first`` for every row of ``docs`` (from ``with_unit``): ``first`` is its group's first ``(doc_id, unit)``, null if it stands alone."""
+    sets = shingle_sets(docs, words, percent)
+    linked = set_links(docs, sets, words, percent)
+    placed = sets.select("doc_id", "unit", "node", "n").join(linked.select("node", "component"), "node", "left")
+    placed = placed.withColumn("component", F.when(F.col("unit").isNotNull(), F.coalesce("component", "node")))
+    first = placed.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("size"))
+    return placed.join(stored(first.where("size > 1").drop("size"), "component-heads"), "component", "left").select("doc_id", "unit", "n", "first")
+
+
 def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -191,15 +211,18 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 75)
     ``percent`` / 100; ``component_id`` is the smallest doc_id reachable by links.  A text of fewer words is one
     shingle.  Texts without words, empty and null ones have no shingles and stand alone; so does a null doc_id's row.
     """
-    sets = shingle_sets(docs, words, percent)
-    linked = set_links(docs, sets, words, percent)
-    placed = sets.select("doc_id", "node", "n").join(linked.select("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = stored(placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")).where("size > 1"), "component-heads")
-    return placed.join(first.drop("size"), "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
+    groups = grouped_units(with_unit(docs.select("doc_id", "text")), words, percent)
+    return groups.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest doc_id; all columns stay."""
-    groups = near_duplicate_groups(docs, words=words, percent=percent)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    """``docs`` with one document of each group, the one with the smallest doc_id; all columns stay.
+
+    Of rows that repeat a doc_id and its text one stays.  Rows without doc_id all stay.
+    """
+    docs = with_unit(docs)
+    units = grouped_units(docs, words, percent).where("unit is not null").groupBy(F.col("unit").alias("_unit"))
+    units = units.agg(F.max(F.coalesce(F.col("first.unit") != F.col("unit"), F.lit(False))).alias("_copy"), F.count("*").alias("rows"))
+    gone = stored(units.where("_copy or rows > 1").drop("rows"), "near-copies")
+    once = docs.join(gone.where("not _copy").select("_unit"), "_unit", "left_semi").dropDuplicates(["_unit"])
+    return docs.join(gone, "_unit", "left_anti").unionByName(once).drop("_unit")

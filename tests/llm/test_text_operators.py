@@ -55,6 +55,17 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    a, b, c = (" ".join(prose(k, 50)) for k in (201, 202, 203))
+    rows = [(None, a), (1, a), (2, a), (3, b), (3, b), (4, a), (4, c), (5, c), (6, ""), (6, "")]
+    docs = spark.createDataFrame([(*r, "clash", "clash") for r in rows], DOCS).coalesce(1)
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in groups) == [(0, 0), (1, 1), (2, 1), (3, 3), (3, 3), (4, 1), (4, 4), (5, 4), (6, 6), (6, 6)]
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, a), (1, a), (3, b), (4, c), (6, "")]
+
+
 def test_repeated_text_matches_brute_force(spark, texts):
     seen, expected = set(), {}
     for k in sorted(texts):
