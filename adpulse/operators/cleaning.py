@@ -51,8 +51,17 @@ def any_negative(df: DataFrame, measures=MEASURES) -> Column:
 
 
 def drop_empty_rows(df: DataFrame, columns=AD_LOG_COLUMNS) -> DataFrame:
-    """Drop rows in which all ad-log columns are NULL; other columns do not count."""
-    return df.where(~all_empty(df, columns))
+    """Drop rows in which all ad-log columns are missing (NULL or NaN); other columns do not count.
+
+    The test for NULL stands apart because it reaches the Parquet scan; the one for NaN cannot.
+    """
+    cols = _present(df, columns)
+    fractional = [c for c in cols if _is_fractional(df, c)]
+    out = df.where(~all_empty(df, columns))
+    if not fractional:
+        return out
+    held = [F.coalesce(~F.isnan(c), F.lit(False)) if c in fractional else F.col(c).isNotNull() for c in cols]
+    return out.where(reduce(lambda a, b: a | b, held))
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:

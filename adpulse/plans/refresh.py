@@ -137,7 +137,9 @@ def refresh(
                 status = "reused" if note["status"] == "done" else "failed"
                 stopped = note["status"] != "done"
             else:
-                result.tables[TABLE_OF_STEP[step]] = Version(TABLE_OF_STEP[step], note["version"], note["path"], note["rows"])
+                result.tables[TABLE_OF_STEP[step]] = Version(
+                    TABLE_OF_STEP[step], note["version"], note["path"], note["rows"], schema_json=note["schema_json"]
+                )
                 status = "reused"
             result.steps.append((step, status, note["rows"]))
             continue
@@ -167,7 +169,8 @@ def refresh(
 
         result.tables[TABLE_OF_STEP[step]] = version
         result.steps.append((step, "done", version.rows))
-        _record(st, run_id, {"step": step, "status": "done", "rows": version.rows, "version": version.version, "path": version.path}, spark)
+        done = {"step": step, "status": "done", "rows": version.rows}
+        _record(st, run_id, {**done, "version": version.version, "path": version.path, "schema_json": version.schema_json}, spark)
         log.info("%s: wrote %d rows to %s", step, version.rows, version.table)
         if step == stop_after:
             raise RefreshStopped(step)

@@ -40,7 +40,7 @@ SELECT ad_id, xyz_campaign_id, fb_campaign_id,
 FROM ad_logs
 WHERE NOT (ad_id IS NULL AND xyz_campaign_id IS NULL AND fb_campaign_id IS NULL AND age IS NULL
            AND gender IS NULL AND interest IS NULL AND impressions IS NULL AND clicks IS NULL
-           AND spent IS NULL AND total_conversion IS NULL AND approved_conversion IS NULL)
+           AND (spent IS NULL OR isnan(spent)) AND total_conversion IS NULL AND approved_conversion IS NULL)
   AND coalesce(impressions, 0) >= 0 AND coalesce(clicks, 0) >= 0
   AND (spent IS NULL OR isnan(spent) OR spent >= 0)
   AND coalesce(total_conversion, 0) >= 0 AND coalesce(approved_conversion, 0) >= 0

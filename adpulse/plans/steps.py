@@ -226,7 +226,7 @@ def test_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) of the steps above.
 _ALL = ", ".join(DELIVERED_COLUMNS)
-_EMPTY = " AND ".join(f"{c} IS NULL" for c in AD_LOG_COLUMNS)
+_EMPTY = " AND ".join(f"({c} IS NULL OR isnan({c}))" if c == "spent" else f"{c} IS NULL" for c in AD_LOG_COLUMNS)
 _FILL = ", ".join(
     (f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" if c == "spent" else f"coalesce({c}, 0) AS {c}")
     if c in MEASURES else c

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adpulse.functions.rates import decimal_ratio, range_midpoint, ratio_if_positive, ratio_or_null, ratio_or_zero
 from adpulse.functions.text import gender_label, normalize_header, strip_ws
@@ -50,6 +48,11 @@ def test_all_empty_row_dropped_but_delivery_columns_do_not_count(spark):
     assert clean_ad_logs(rows(spark, [r])).count() == 0
 
 
+def test_row_with_only_a_nan_spent_is_empty(spark):
+    r = (None,) * 8 + (float("nan"), None, None) + ad()[11:]
+    assert clean_ad_logs(rows(spark, [r, ad(ad_id=4, spent=float("nan"))])).count() == 1
+
+
 def test_nan_spent_becomes_zero_and_negative_rows_go(spark):
     data = [ad(ad_id=1, spent=float("nan")), ad(ad_id=2, clicks=-1), ad(ad_id=3, impressions=0)]
     out = {r.ad_id: r for r in clean_ad_logs(rows(spark, data)).collect()}
@@ -170,6 +173,4 @@ def test_csv_quotes_and_padding(spark):
     text = 'ad_id,gender,notes\n1," M","said ""hi"", then left"\n'
     r = read_ad_csv(spark, _csv(text)).first()
     assert r.gender == " M" and r.notes == 'said "hi", then left'
-    assert isinstance(r.ad_id, int)
-    assert not math.isnan(1.0)
-    assert T.LongType()
+    assert r.ad_id == 1

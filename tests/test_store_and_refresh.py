@@ -114,7 +114,6 @@ def test_gate_reports_are_returned(spark):
     rejected = reports["contract_gate"].where("check_name = 'accepted_values'").first()
     assert rejected.failures == 1 and rejected.passed is False
     assert q.REPORT_SCHEMA == reports["staging_gate"].schema
-    assert dt.date(2026, 1, 1)
 
 
 def test_incremental_loader_restart_neither_loses_nor_doubles(spark):
