@@ -1,4 +1,4 @@
-"""Polynomial hashes of byte ranges, vectorised over a whole text."""
+"""Polynomial hashes of ranges of bytes or of other values, vectorised over a whole text."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
 class RangeHashes:
-    """64-bit hashes of any ranges of ``data``; equal bytes give equal hashes wherever they lie."""
+    """64-bit hashes of any ranges of ``data``, bytes or well-mixed 64-bit values; equal ranges give equal hashes wherever they lie."""
 
     up = np.ones(1, dtype=np.uint64)
     down = np.ones(1, dtype=np.uint64)
@@ -17,7 +17,7 @@ class RangeHashes:
     def __init__(self, data: np.ndarray):
         self.reserve(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_VALUES[data] * self.up[: len(data)], out=self.sums[1:])
+        np.cumsum((BYTE_VALUES[data] if data.dtype == np.uint8 else data) * self.up[: len(data)], out=self.sums[1:])
 
     @classmethod
     def reserve(cls, n: int) -> None:

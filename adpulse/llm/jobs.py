@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, html_extract, near_duplicates, neighbours, packing, private_data, quality, repeated_text, toxicity, warc
+from adpulse.llm import collocations, curriculum, decontamination, html_extract, near_duplicates, neighbours, packing, private_data, quality, repeated_text, toxicity, warc
+from adpulse.llm.common import stored
 from adpulse.sources.tables import read_table
 
 
@@ -80,3 +81,16 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return neighbours.nearest(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words per language that hold together most."""
+    return collocations.mine_collocations(read_table(spark, source_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document a training mix of all sources takes, repeats counted."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "source", curriculum.word_count("text").alias("size"))
+    order = stored(curriculum.mixed_order(docs), "training-order")
+    taken = order.groupBy("doc_number", "doc.doc_id", "doc.size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    return taken.drop("doc_number")
