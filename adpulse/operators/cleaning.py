@@ -60,7 +60,7 @@ def drop_empty_rows(df: DataFrame, columns=AD_LOG_COLUMNS) -> DataFrame:
     out = df.where(~all_empty(df, columns))
     if not fractional:
         return out
-    held = [F.coalesce(~F.isnan(c), F.lit(False)) if c in fractional else F.col(c).isNotNull() for c in cols]
+    held = [F.col(c).isNotNull() & ~F.isnan(c) if c in fractional else F.col(c).isNotNull() for c in cols]
     return out.where(reduce(lambda a, b: a | b, held))
 
 
