@@ -17,6 +17,7 @@ combined before the shuffle.  Only the small report reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -197,3 +198,18 @@ def tag_failures(df: DataFrame, tags: dict[str, Column], name: str = "column_nam
     any_match = reduce(lambda a, b: a | b, tags.values())
     tagged = F.filter(F.array(*[F.when(p, F.lit(t)) for t, p in tags.items()]), lambda x: x.isNotNull())
     return df.where(any_match).select(F.explode(tagged).alias(name), *df.columns)
+
+
+def failing_rows(df: DataFrame, checks: Sequence[tuple[str, str | Column]]) -> DataFrame:
+    """``check_name`` and the columns of ``df`` for every row and check whose condition is true for it.
+
+    A check is a name and any condition on a row, as SQL text or a column; false and null pass.  The rows are read once
+    for all checks, each check's rows are the same whatever else is checked, and a repeated row is returned each time.
+    A column of ``df`` called ``check_name`` gives way to the name of the check.
+    """
+    if not checks:
+        return df.select(F.lit("").alias("check_name"), *[c for c in df.columns if c != "check_name"]).where(F.lit(False))
+    conditions = [(name, F.coalesce(F.expr(c) if isinstance(c, str) else c, F.lit(False))) for name, c in checks]
+    failed = F.filter(F.array(*[F.when(condition, F.lit(name)) for name, condition in conditions]), lambda x: x.isNotNull())
+    kept = [F.col(f"`{c}`") for c in df.columns if c != "check_name"]
+    return df.where(reduce(lambda a, b: a | b, [condition for _, condition in conditions])).select(F.explode(failed).alias("check_name"), *kept)

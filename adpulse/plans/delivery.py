@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -213,6 +213,53 @@ def ad_id_campaign_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return agg.where(F.size("xyz_campaign_ids") >= 2)
 
 
+def redelivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export: its rows, those that repeat another of its rows exactly, and their share."""
+    copies = tables(spark, source_dir).ad_logs.groupBy(*DELIVERED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_export = copies.groupBy("export_id").agg(F.sum("copies").alias("rows"), F.sum(F.col("copies") - 1).alias("redelivered_rows"))
+    return per_export.withColumn("redelivered_share", F.col("redelivered_rows") / F.col("rows"))
+
+
+def missing_days(ad_logs: DataFrame, manifest: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign, each unbroken run of in-flight days without a delivered row.
+
+    A campaign is expected from its start or the first report day delivered at all, whichever is later, to its end or
+    the last report day.  Only delivered days are sorted; a run shows as a jump between two of them, or to the edges of
+    the flight.  ``export_days`` counts the run's days that some export covered.
+    """
+    span = ad_logs.agg(F.min("report_date").alias("first"), F.max("report_date").alias("last")).first()
+    first, last = (F.lit(span[c]).cast("date") for c in ("first", "last"))
+    flights = campaigns.select("xyz_campaign_id", F.greatest("start_date", first).alias("from"), F.least("end_date", last).alias("to"))
+    flights = flights.where("from <= to").where(first.isNotNull())
+    delivered = ad_logs.select("xyz_campaign_id", F.col("report_date").alias("day")).distinct()
+    inside = delivered.join(flights, "xyz_campaign_id").where("day between from and to").select("xyz_campaign_id", "day")
+    edges = flights.select("xyz_campaign_id", F.explode(F.array(F.date_sub("from", 1), F.date_add("to", 1))).alias("day"))
+    previous = F.lag("day").over(Window.partitionBy("xyz_campaign_id").orderBy("day"))
+    jumps = inside.union(edges).withColumn("previous", previous).where("datediff(day, previous) > 1")
+    runs = jumps.select("xyz_campaign_id", F.date_add("previous", 1).alias("first_day"), F.date_sub("day", 1).alias("last_day"))
+
+    # Covered days up to each calendar day: a run's own are the difference between its ends.
+    calendar = ad_logs.sparkSession.range(1).select(F.explode(F.sequence(F.date_sub(first, 1), last)).alias("day"))
+    covered = manifest.select(F.col("report_date").alias("day")).distinct().withColumn("covered", F.lit(1))
+    so_far = F.count("covered").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    counted = calendar.join(covered, "day", "left").select("day", so_far.alias("so_far"))
+    until = counted.select(F.col("day").alias("last_day"), F.col("so_far").alias("until"))
+    before = counted.select(F.date_add("day", 1).alias("first_day"), F.col("so_far").alias("before"))
+    return runs.join(until, "last_day").join(before, "first_day").select(
+        "xyz_campaign_id",
+        "first_day",
+        "last_day",
+        (F.datediff("last_day", "first_day") + 1).alias("days"),
+        (F.col("until") - F.col("before")).cast("int").alias("export_days"),
+    )
+
+
+def delivery_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In-flight days for which a campaign delivered nothing, and how many of them some export covered."""
+    t = tables(spark, source_dir)
+    return missing_days(t.ad_logs, t.export_manifest, t.campaigns)
+
+
 # Reference SQL (DuckDB).
 DROP_REDELIVERED_ROWS_SQL = "SELECT DISTINCT * FROM ad_logs"
 LATEST_AD_LINES_SQL = """
@@ -295,3 +342,19 @@ SELECT f.ad_id, f.report_date, CAST(f.versions AS BIGINT) AS versions, f.export_
 FROM r f JOIN r l ON f.ad_id = l.ad_id AND f.report_date = l.report_date AND f.rf = 1 AND l.rl = 1
 WHERE f.versions >= 2
 """
+REDELIVERY_REPORT_SQL = """
+SELECT export_id, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS redelivered_rows, sum(n - 1) / sum(n) AS redelivered_share
+FROM (SELECT *, count(*) AS n FROM ad_logs GROUP BY ALL) GROUP BY export_id
+"""
+DELIVERY_GAPS_SQL = """
+WITH span AS (SELECT min(report_date) AS lo, max(report_date) AS hi FROM ad_logs),
+days AS (
+  SELECT xyz_campaign_id, CAST(unnest(generate_series(greatest(start_date, lo), least(coalesce(end_date, hi), hi), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM campaigns, span),
+missing AS (
+  SELECT *, date_diff('day', DATE '2000-01-01', day) - row_number() OVER (PARTITION BY xyz_campaign_id ORDER BY day) AS run
+  FROM days WHERE (xyz_campaign_id, day) NOT IN (SELECT (xyz_campaign_id, report_date) FROM ad_logs WHERE xyz_campaign_id IS NOT NULL))
+SELECT xyz_campaign_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS days,
+  CAST(count(*) FILTER (WHERE day IN (SELECT report_date FROM export_manifest)) AS INTEGER) AS export_days
+FROM missing GROUP BY xyz_campaign_id, run
+"""

@@ -121,6 +121,20 @@ def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.read_version(st.replace("quarantine", reasoned.where(F.col("reason").isNotNull())))
 
 
+#: Conditions that hold for rows worth a look; a condition may use any column of the table it runs on.
+ROW_CONDITIONS = (
+    ("negative_spent", "spent < 0"),
+    ("sale_without_click", "approved_conversion > 0 AND clicks = 0"),
+    ("age_not_a_band", r"NOT age RLIKE r'\A([0-9]+-[0-9]+|[0-9]+\+)\z'"),
+)
+
+
+def custom_check_failures(spark: SparkSession, source_dir: str, table: str = "ad_logs", checks=ROW_CONDITIONS) -> DataFrame:
+    """The rows of a source table for which a user's conditions hold, one row per (row, condition)."""
+    t = tables(spark, source_dir)
+    return q.failing_rows(t.ad_logs if table == "ad_logs" else t.table(table), checks)
+
+
 # Reference SQL (DuckDB).
 _GATE_ROW = "SELECT '{name}' AS check_name, '{col}' AS column_name, CAST(({expr}) AS BIGINT) AS failures"
 
@@ -188,3 +202,8 @@ SELECT * FROM (
   END AS reason FROM ad_logs)
 WHERE reason IS NOT NULL
 """
+CUSTOM_CHECK_FAILURES_SQL = """
+SELECT 'negative_spent' AS check_name, * FROM ad_logs WHERE spent < 0 AND NOT isnan(spent)
+UNION ALL SELECT 'sale_without_click', * FROM ad_logs WHERE approved_conversion > 0 AND clicks = 0
+UNION ALL SELECT 'age_not_a_band', * FROM ad_logs WHERE NOT regexp_full_match(age, '[0-9]+-[0-9]+|[0-9]+\\+')
+"""
