@@ -4,43 +4,31 @@ A Parquet overwrite deletes the old files before the new ones exist, so a
 failed run leaves no readable table, and a job cannot overwrite its own input.
 The store avoids both with two rules:
 
-* every write goes to a fresh version folder under ``<root>/<table>/``;
-* a version becomes visible only when one row describing it is appended to
-  the table's commit log ``<root>/<table>/_commits`` after the data is complete.
-
-Readers take the newest committed version, so the previous version stays
-readable until its replacement is complete.  Partitioned tables can replace
-single partitions: the commit log then holds one row per partition value, and
-the newest row of each partition wins.  Append-only tables commit one row per
-appended batch, with a free-form note (for example the exports it holds), which
-is what makes restarts lose or double nothing.
+* every write goes to a fresh folder under ``<root>/<table>/``;
+* the data becomes visible only when the table's next log file exists.
+
+A log file ``<root>/<table>/_log/<number>.json`` lists the folders that make up
+the whole table at that moment, so a reader opens the newest file and no other,
+however many there are.  It is renamed into place and never replaced: of two
+writers that finish together, the second adds its change to the other's.
+
+A table holds one whole version, or the newest folder of each partition value,
+or all appended batches.  Each entry carries a free-form note, stored in the
+same file as the data it describes, which is what makes restarts lose or double
+nothing.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import json
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType(), False),
-        T.StructField("kind", T.StringType(), False),
-        T.StructField("path", T.StringType(), True),
-        T.StructField("part", T.StringType(), True),
-        T.StructField("rows", T.LongType(), True),
-        T.StructField("committed_at", T.TimestampType(), False),
-        T.StructField("schema_json", T.StringType(), False),
-        T.StructField("note", T.StringType(), True),
-    ]
-)
-
 # Hidden copy of the partition column used for the folder layout, so that the
 # data files keep the real column and leaf folders read back on their own.
 _PART_DIR_COL = "_part"
@@ -52,12 +40,20 @@ def _new_version() -> str:
 
 @dataclass(frozen=True)
 class Version:
+    """One folder of a table: a whole ``table``, a ``partition`` value's rows or an appended ``batch``.
+
+    ``path`` is None for a partition without rows; ``siblings`` counts the partitions written to the same folder.
+    """
+
     table: str
     version: str
-    path: str
+    path: str | None
     rows: int
     note: str | None = None
     schema_json: str | None = None
+    kind: str = "table"
+    part: str | None = None
+    siblings: int = 0
 
 
 class TableStore:
@@ -67,42 +63,61 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- commit log ---------------------------------------------------------
-    def _log_path(self, table: str) -> str:
-        return f"{self.root}/{table}/_commits"
-
-    def _commit(self, table: str, rows: list[tuple]) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc)
-        data = [(v, kind, path, part, n, now, schema_json, note) for (v, kind, path, part, n, schema_json, note) in rows]
-        (
-            self.spark.createDataFrame(data, COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self._log_path(table))
-        )
-
-    def _path_exists(self, path: str) -> bool:
-        """Existence check through the Hadoop file system of ``path`` (any scheme)."""
+    # -- log ------------------------------------------------------------------
+    def _hadoop(self, table: str):
+        """The JVM, the table's log folder and its file system (any scheme)."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-    def commits(self, table: str) -> DataFrame | None:
-        """The commit log of ``table`` or None when nothing was ever committed."""
-        path = self._log_path(table)
-        if not self._path_exists(path):
-            return None
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
-
-    def log_rows(self, table: str) -> list:
-        """The commit log as rows (one per committed version, partition or batch), oldest first."""
-        log = self.commits(table)
-        if log is None:
-            return []
-        return sorted(log.collect(), key=lambda r: r.version)
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/_log")
+        return jvm, folder, folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _newest(self, table: str) -> tuple[int, list[Version]]:
+        """Number and entries of the newest log file; 0 and none before the first commit."""
+        jvm, folder, files = self._hadoop(table)
+        if not files.exists(folder):
+            return 0, []
+        names = [f.getPath().getName() for f in files.listStatus(folder)]
+        numbers = [int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()]
+        if not numbers:
+            return 0, []
+        stream = files.open(jvm.org.apache.hadoop.fs.Path(folder, f"{max(numbers):012d}.json"))
+        try:
+            state = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return max(numbers), [Version(table=table, schema_json=state["schemas"][e.pop("schema")], **e) for e in state["entries"]]
+
+    def _commit(self, table: str, added: list[Version]) -> None:
+        """Make ``added`` visible: a whole table replaces all, a partition its value's rows, a batch nothing."""
+        jvm, folder, files = self._hadoop(table)
+        hadoop = jvm.org.apache.hadoop.fs
+        draft = hadoop.Path(folder, f".draft-{uuid.uuid4().hex}")
+        context = hadoop.FileContext.getFileContext(folder.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        while True:
+            number, entries = self._newest(table)
+            replaced = {v.part for v in added if v.kind == "partition"}
+            kept = [] if any(v.kind == "table" for v in added) else [v for v in entries if v.kind != "partition" or v.part not in replaced]
+            schemas: dict[str, int] = {}
+            rows = []
+            for v in kept + added:
+                row = {k: x for k, x in asdict(v).items() if k not in ("table", "schema_json")}
+                rows.append({**row, "schema": schemas.setdefault(v.schema_json, len(schemas))})
+            stream = files.create(draft, True)
+            stream.write(json.dumps({"schemas": list(schemas), "entries": rows}).encode())
+            stream.close()
+            target = hadoop.Path(folder, f"{number + 1:012d}.json")
+            try:
+                context.rename(draft, target, jvm.java.lang.reflect.Array.newInstance(jvm.java.lang.Class.forName("org.apache.hadoop.fs.Options$Rename"), 0))
+                return
+            except Py4JJavaError:
+                if not files.exists(target):
+                    raise
+
+    def entries(self, table: str) -> list[Version]:
+        """The folders that make up ``table`` now, in the order in which they were committed."""
+        return self._newest(table)[1]
 
     def exists(self, table: str) -> bool:
-        return bool(self.log_rows(table))
+        return bool(self.entries(table))
 
     def _written_rows(self, path: str, schema: T.StructType) -> int:
         """Rows in the Parquet files under ``path`` (answered from the footers); 0 when it holds no file."""
@@ -114,8 +129,8 @@ class TableStore:
 
         The row count is read back from the written Parquet files, which
         Spark answers from the file footers without scanning the data.
-        ``note`` is stored in the same commit row, so it changes atomically
-        with the data (streams keep their last applied batch id there).
+        ``note`` changes atomically with the data (streams keep their last
+        applied batch id there).
         """
         version = _new_version()
         path = f"{self.root}/{table}/v-{version}"
@@ -125,17 +140,13 @@ class TableStore:
             df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
-        rows = self._written_rows(path, df.schema)
-        note_json = json.dumps({"partition_by": partition_by, **(note or {})})
-        self._commit(table, [(version, "table", path, None, rows, df.schema.json(), note_json)])
-        return Version(table, version, path, rows, note_json, df.schema.json())
-
-    def current(self, table: str, rows: list | None = None) -> Version | None:
-        tables = [r for r in (self.log_rows(table) if rows is None else rows) if r.kind == "table"]
-        if not tables:
-            return None
-        r = tables[-1]
-        return Version(table, r.version, r.path, r.rows, r.note, r.schema_json)
+        written = Version(table, version, path, self._written_rows(path, df.schema), json.dumps({"partition_by": partition_by, **(note or {})}), df.schema.json())
+        self._commit(table, [written])
+        return written
+
+    def current(self, table: str) -> Version | None:
+        """The whole version that ``table`` holds, if it is kept as one."""
+        return next((v for v in self.entries(table) if v.kind == "table"), None)
 
     def current_note(self, table: str) -> dict:
         """The note committed with the current version of ``table`` ({} when none)."""
@@ -148,15 +159,12 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The newest committed state of ``table`` (whole version, partitions or appended batches)."""
-        rows = self.log_rows(table)
-        if not rows:
+        entries = self.entries(table)
+        if not entries:
             raise FileNotFoundError(f"table {table!r} has no committed version in {self.root}")
-        kinds = {r.kind for r in rows}
-        if "partition" in kinds:
-            return self.read_partitions(table, rows=rows)
-        if "batch" in kinds:
-            return self.read_batches(table, rows=rows)
-        return self.read_version(self.current(table, rows))
+        if entries[-1].kind == "table":
+            return self.read_version(entries[-1])
+        return self._read_parts(entries) if entries[-1].kind == "partition" else self._read_batches(entries)
 
     # -- partition-level versions ----------------------------------------------
     def _write_parts(self, df: DataFrame, path: str) -> dict[str, int]:
@@ -169,59 +177,40 @@ class TableStore:
         """Replace exactly the partitions ``values`` of ``column`` with the rows of ``df``.
 
         ``df`` must hold rows only for those values.  A listed value without
-        rows ends with no rows.  Until the commit row is appended, readers keep
+        rows ends with no rows.  Until the log file is in place, readers keep
         seeing every partition's previous rows.  Returns rows per partition.
         """
         version = _new_version()
         path = f"{self.root}/{table}/p-{version}"
-        counts = self._write_parts(df.withColumn(_PART_DIR_COL, F.col(column).cast("string")), path)
-        unexpected = set(counts) - {str(v) for v in values}
+        counts = self._write_parts(df.withColumn(_PART_DIR_COL, df[column].cast("string")), path)
+        wanted = [str(v) for v in values]
+        unexpected = set(counts) - set(wanted)
         if unexpected:
             raise ValueError(f"rows outside the replaced partitions: {sorted(unexpected)[:5]}")
         schema_json = df.schema.json()
-        rows = [
-            (version, "partition", f"{path}/{_PART_DIR_COL}={v}" if counts.get(str(v)) else None, str(v), counts.get(str(v), 0), schema_json, column)
-            for v in values
-        ]
-        self._commit(table, rows)
-        return {str(v): counts.get(str(v), 0) for v in values}
-
-    def partition_versions(self, table: str, rows: list | None = None) -> list:
-        """Newest commit row per partition value."""
-        newest = {}
-        for r in self.log_rows(table) if rows is None else rows:
-            if r.kind == "partition":
-                newest[r.part] = r
-        return list(newest.values())
-
-    def read_partitions(self, table: str, values: list[str] | None = None, rows: list | None = None) -> DataFrame:
-        """Newest rows of every partition, or only of the partitions ``values``.
-
-        When one version folder holds every wanted partition and all its
-        partitions are still current, the folder is read as one path;
-        otherwise the current partition folders are read together.
-        """
-        log = self.log_rows(table) if rows is None else rows
-        current = self.partition_versions(table, log)
+        self._commit(table, [
+            Version(table, version, f"{path}/{_PART_DIR_COL}={v}" if counts.get(v) else None, counts.get(v, 0), None, schema_json, "partition", v, len(counts))
+            for v in wanted
+        ])
+        return {v: counts.get(v, 0) for v in wanted}
+
+    def read_partitions(self, table: str, values: list[str] | None = None) -> DataFrame:
+        """Newest rows of every partition, or only of the partitions ``values``."""
+        return self._read_parts([v for v in self.entries(table) if v.kind == "partition"], values)
+
+    def _read_parts(self, current: list[Version], values: list[str] | None = None) -> DataFrame:
+        """When one folder holds every wanted partition and no replaced one, it is read as one path; otherwise the partitions' own folders are."""
+        if not current:
+            return self.spark.createDataFrame([], "id long").limit(0)
+        schema = T.StructType.fromJson(json.loads(max(current, key=lambda v: v.version).schema_json))
         wanted = None if values is None else {str(x) for x in values}
-        schema = T.StructType.fromJson(json.loads(max(current, key=lambda r: r.version).schema_json)) if current else None
-        chosen = [r for r in current if r.path and (wanted is None or r.part in wanted)]
+        chosen = [v for v in current if v.path and (wanted is None or v.part in wanted)]
         if not chosen:
-            return self.spark.createDataFrame([], schema) if schema else self.spark.createDataFrame([], "id long").limit(0)
-        written = {}
-        for r in log:
-            if r.kind == "partition" and r.path:
-                written.setdefault(r.version, set()).add(r.part)
-        by_version: dict[str, list] = {}
-        for r in chosen:
-            by_version.setdefault(r.version, []).append(r)
-        if len(by_version) == 1:
-            version, parts = next(iter(by_version.items()))
-            if {p.part for p in parts} == written.get(version, set()):
-                folder = parts[0].path.rsplit("/", 1)[0]
-                return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+            return self.spark.createDataFrame([], schema)
+        if len({v.version for v in chosen}) == 1 and len(chosen) == chosen[0].siblings:
+            return self.spark.read.schema(schema).parquet(chosen[0].path.rsplit("/", 1)[0]).select(*schema.names)
         # Leaf folders read together (each is its own root, so no partition column is inferred).
-        return self.spark.read.schema(schema).parquet(*sorted(r.path for r in chosen))
+        return self.spark.read.schema(schema).parquet(*sorted(v.path for v in chosen))
 
     # -- append-only batches ---------------------------------------------------
     def append(self, table: str, df: DataFrame, note: dict | None = None) -> Version:
@@ -229,9 +218,9 @@ class TableStore:
         version = _new_version()
         path = f"{self.root}/{table}/b-{version}"
         df.write.mode("errorifexists").parquet(path)
-        rows = self._written_rows(path, df.schema)
-        self._commit(table, [(version, "batch", path, None, rows, df.schema.json(), json.dumps(note or {}))])
-        return Version(table, version, path, rows)
+        batch = Version(table, version, path, self._written_rows(path, df.schema), json.dumps(note or {}), df.schema.json(), "batch")
+        self._commit(table, [batch])
+        return batch
 
     def append_parts(self, table: str, df: DataFrame, column: str, notes: dict[str, dict]) -> None:
         """Append ``df`` in one pass, as one committed batch per value of the text column ``column``.
@@ -244,15 +233,17 @@ class TableStore:
         counts = self._write_parts(df.withColumnRenamed(column, _PART_DIR_COL), path)
         schema_json = df.drop(column).schema.json()
         self._commit(table, [
-            (f"{version}-{i:06d}", "batch", f"{path}/{_PART_DIR_COL}={value}", None, counts.get(value, 0), schema_json, json.dumps(note))
+            Version(table, f"{version}-{i:06d}", f"{path}/{_PART_DIR_COL}={value}", counts.get(value, 0), json.dumps(note), schema_json, "batch")
             for i, (value, note) in enumerate(notes.items())
         ])
 
-    def batches(self, table: str, rows: list | None = None) -> list:
-        return [r for r in (self.log_rows(table) if rows is None else rows) if r.kind == "batch"]
+    def batches(self, table: str) -> list[Version]:
+        return [v for v in self.entries(table) if v.kind == "batch"]
+
+    def read_batches(self, table: str) -> DataFrame:
+        return self._read_batches(self.batches(table))
 
-    def read_batches(self, table: str, rows: list | None = None) -> DataFrame:
-        batches = self.batches(table, rows)
+    def _read_batches(self, batches: list[Version]) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(batches[-1].schema_json))
         paths = [b.path for b in batches if b.rows]
         if not paths:

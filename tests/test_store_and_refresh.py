@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import tempfile
 
 import pytest
@@ -56,6 +58,42 @@ def test_append_batches_and_notes(spark):
     assert [b.rows for b in st.batches("b")] == [2, 1]
 
 
+def test_reader_opens_one_log_file(spark):
+    st = fresh_store(spark)
+    st.replace("t", spark.range(2))
+    st.append("b", spark.range(1), {"n": 0})
+    first, batch = st.current("t"), st.batches("b")[0]
+    for _ in range(50):
+        st._commit("t", [first])
+        st._commit("b", [batch])
+    # Only the newest file holds what a reader needs: older ones may be unreadable.
+    for table in ("t", "b"):
+        files = sorted(glob.glob(f"{st.root}/{table}/_log/*.json"))
+        assert len(files) == 51
+        for path in files[:-1]:
+            with open(path, "w") as out:
+                out.write("not a log")
+            os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+    assert st.read("t").count() == 2 and st.read("b").count() == 51
+
+
+def test_writers_that_finish_together_keep_both_changes(spark, monkeypatch):
+    st = fresh_store(spark)
+    other = TableStore(spark, st.root)
+    st.append("b", spark.range(1))
+    newest = st._newest
+
+    def overtaken(table):
+        seen = newest(table)
+        monkeypatch.setattr(st, "_newest", newest)
+        other.append(table, spark.range(10, 12))
+        return seen
+
+    monkeypatch.setattr(st, "_newest", overtaken)
+    st.append("b", spark.range(5, 6))
+    assert sorted(r.id for r in st.read("b").collect()) == [0, 5, 10, 11]
+
+
 def _logs(spark, rows):
     return spark.createDataFrame(rows, DELIVERED_SCHEMA)
 
