@@ -27,14 +27,20 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.functions.rates import exact_sum
 from adpulse.operators import quality as q
 from adpulse.operators import rollups
+from adpulse.operators.cleaning import clean_ad_logs as clean
 from adpulse.plans.common import store, tables, write_staging
+from adpulse.plans.quality import quarantine_reason
+from adpulse.plans.sql_fragments import CLEANED
+from adpulse.schema import DELIVERED_COLUMNS, MEASURES
 from adpulse.sources.store import TableStore, Version
 
 log = logging.getLogger("adpulse")
@@ -205,6 +211,55 @@ def resume_refresh(spark: SparkSession, source_dir: str, stop_after: str = "clea
     return refresh(spark, ad_logs, st, run_id=run_id).step_report(spark)
 
 
+def one_row_per_ad(ad_logs: DataFrame) -> DataFrame:
+    """``ad_logs`` with ``reason``: why a row is set aside, or null for the row that its ad keeps.
+
+    Rows that cleaning drops or that break a row-level contract have that reason.  Of the others each ad keeps the one
+    that arrived last, ties by the higher export and then by the cleaned values; the rest are ``superseded``.
+    """
+    rest = [c for c in DELIVERED_COLUMNS if c not in ("received_at", "export_id")]
+    reasoned = ad_logs.withColumns({"reason": quarantine_reason(ad_logs), "delivered": F.struct(*DELIVERED_COLUMNS)})
+    rejected = reasoned.where("reason is not null").select("delivered.*", "reason")
+    cleaned = clean(reasoned.where("reason is null"))
+    best = Window.partitionBy("ad_id").orderBy(*[F.desc(c) for c in ("received_at", "export_id", *rest)], F.desc("delivered"))
+    placed = cleaned.withColumn("place", F.row_number().over(best))
+    return rejected.unionByName(placed.select("delivered.*", F.when(F.col("place") > 1, "superseded").alias("reason")))
+
+
+def repair_and_refresh(spark: SparkSession, ad_logs: DataFrame, st: TableStore) -> RefreshResult:
+    """Set bad and repeated rows aside in the table ``set_aside``, then refresh from what is left."""
+    judged = st.read_version(st.replace("judged_ad_logs", one_row_per_ad(ad_logs)))
+    st.replace("set_aside", judged.where("reason is not null"))
+    return refresh(spark, judged.where("reason is null").drop("reason"), st)
+
+
+def published_totals(st: TableStore, result: RefreshResult) -> DataFrame:
+    """``table_name``, ``rows`` and the sum of each measure for every table that a refresh published."""
+    totals = []
+    for name, version in result.tables.items():
+        table = st.read_version(version)
+        # Rollups name some totals after the measure they sum.
+        source = {m: next(c for c in (f"total_{m}", m) if c in table.columns) for m in MEASURES}
+        sums = [exact_sum(c).alias(m) if m == "spent" else F.sum(c).alias(m) for m, c in source.items()]
+        totals.append(table.agg(F.count(F.lit(1)).alias("rows"), *sums).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, totals)
+
+
+def repaired_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily refresh over one good row per ad: both gates pass and all five tables are published.
+
+    Returns each table's row count and measure totals.  The rows set aside are kept with their reason, and the gates'
+    check reports are logged; a failed gate raises :class:`RefreshStopped`.
+    """
+    st = store(spark)
+    result = repair_and_refresh(spark, tables(spark, source_dir).ad_logs, st)
+    for gate, report in result.reports.items():
+        log.info("%s: %s", gate, report.rows)
+        if not report.passed:
+            raise RefreshStopped(f"{gate}: {[r for r in report.rows if not r[3]]}")
+    return published_totals(st, result)
+
+
 # Reference SQL (DuckDB) of the step report, derived from the two gate queries: a gate's rows
 # are its failing checks, a table step's rows its row count, and every step after a failed gate
 # is skipped.
@@ -236,3 +291,14 @@ def _refresh_sql() -> str:
 
 
 GATED_REFRESH_SQL = _refresh_sql()
+
+# One cleaned row per ad from the rows that nothing is wrong with, and its totals in each table.
+_RANKING = "received_at DESC, export_id DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in DELIVERED_COLUMNS if c not in ("received_at", "export_id"))
+_GOOD = f"({CLEANED}) WHERE ad_id IS NOT NULL AND xyz_campaign_id IS NOT NULL AND fb_campaign_id IS NOT NULL AND age IS NOT NULL AND gender IN ('m', 'f')"
+_KEPT = f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY {_RANKING}) AS place FROM {_GOOD}) WHERE place = 1"
+_SUMS = ", ".join(f"CAST(sum(CAST({m} AS DECIMAL(28,6))) AS DOUBLE) AS {m}" if m == "spent" else f"CAST(sum({m}) AS BIGINT) AS {m}" for m in MEASURES)
+_SEGMENT = "(xyz_campaign_id, fb_campaign_id, age, gender, interest)"
+REPAIRED_REFRESH_SQL = f"WITH kept AS ({_KEPT}) " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count({rows}) AS rows, {_SUMS} FROM kept"
+    for name, rows in (("staging", "*"), ("staged_logs", "*"), ("campaign_metrics", "DISTINCT xyz_campaign_id"), ("enriched_logs", "*"), ("segment_metrics", f"DISTINCT {_SEGMENT}"))
+)

@@ -23,10 +23,14 @@ def clean_ad_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.read_version(version)
 
 
-def load_csv_files(spark: SparkSession, path: str, table: str = "staging") -> DataFrame:
-    """Headed ad-log CSV files at ``path`` typed and cleaned into a staging table (written, then returned)."""
+def load_csv_files(spark: SparkSession, path: str, table: str = "staging", multiline: bool = True) -> DataFrame:
+    """Headed ad-log CSV files at ``path`` typed and cleaned into a staging table (written, then returned).
+
+    A file that can't be read as ad logs fails the load and leaves the table as it was.  Quoted text may hold line breaks,
+    for which each file is read in one task; files without any are split if ``multiline`` is false.
+    """
     st = store(spark)
-    version, _ = write_staging(st, read_ad_csv(spark, path), table)
+    version, _ = write_staging(st, read_ad_csv(spark, path, multiline), table)
     return st.read_version(version)
 
 

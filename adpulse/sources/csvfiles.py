@@ -4,29 +4,46 @@ Every column is read as text (no sampling pass), header names are
 normalized, the usual missing-value tokens become NULL, and the known
 columns are cast by name: whole-number columns accept ``"12.0"`` but reject a
 real fraction, and text in a numeric column is an error rather than a
-silent NULL (which the cleaning would otherwise turn into 0).
+silent NULL (which the cleaning would otherwise turn into 0).  Rows are checked
+and typed in the one pass that reads them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.operators.cleaning import normalize_headers
 from adpulse.schema import INTEGER_COLUMNS
-from adpulse.sources.exports import is_integer, is_number, missing_to_null, whole_number
+from adpulse.sources.exports import BOM, is_integer, is_number, missing_to_null, whole_number
 
 # Written into the reader's null option so that only our own token list decides
 # what is missing (an empty field stays an empty string until then).
 _NO_NULL = "\u0000no-null\u0000"
-_EXTRA = "_surplus_field"
+# Where the reader keeps the text of a row whose fields don't match the header.
+_ODD_ROW = "_odd_row"
+
+
+def _problem(cells: DataFrame, fields: int) -> Column:
+    """What is wrong with a row, as text; NULL for a good one."""
+    # Fields end at commas outside quotes; a row with fewer fields than the header is completed with NULLs.
+    bare = F.regexp_replace(_ODD_ROW, r'"(?:[^"]++|"")*+"', "")
+    surplus = F.length(bare) - F.length(F.replace(bare, F.lit(","))) >= fields
+    found = F.when(surplus, F.concat(F.lit("a row has more fields than the header: "), F.substring(_ODD_ROW, 1, 200)))
+    for c in cells.columns:
+        if c in INTEGER_COLUMNS or c == "spent":
+            bad = whole_number(F.col(c)).isNull() if c in INTEGER_COLUMNS else ~is_number(F.col(c))
+            expected = "whole number" if c in INTEGER_COLUMNS else "number"
+            found = found.when(F.col(c).isNotNull() & bad, F.concat(F.lit(f"{c} is not a {expected}: "), F.substring(c, 1, 200)))
+    return found
 
 
 def read_ad_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read ad-log CSV file(s) at ``path`` into typed columns; unknown columns stay text.
 
-    Raises ``ValueError`` when a row has more fields than the header, or a
-    numeric cell is not a number (or has a fraction in a whole-number column).
+    Any query on the result fails when a row has more fields than the header, or
+    a numeric cell is not a number (or has a fraction in a whole-number column).
     ``multiline`` allows line breaks inside quoted fields, at the cost of
     reading each file in one task.
     """
@@ -41,32 +58,22 @@ def read_ad_csv(spark: SparkSession, path: str, multiline: bool = False) -> Data
         .option("enforceSchema", False)
     )
     header = reader.csv(path).columns
-    raw = normalize_headers(reader.csv(path).toDF(*[h.lstrip("﻿") for h in header]))
-    # A surplus field shows up as a line with more tokens than the header; re-read with a spare column.
-    spare = reader.option("enforceSchema", True).schema(", ".join(f"`c{i}` string" for i in range(len(header) + 1))).csv(path)
-    if spare.where(F.col(f"c{len(header)}").isNotNull()).limit(1).count():
-        raise ValueError(f"{path}: a row has more fields than the header")
-    cells = raw.select(*[missing_to_null(F.col(c)).alias(c) for c in raw.columns])
-    checks = []
-    for c in cells.columns:
-        if c in INTEGER_COLUMNS:
-            checks.append(F.count_if(F.col(c).isNotNull() & (~is_number(F.col(c)) | whole_number(F.col(c)).isNull())).alias(c))
-        elif c == "spent":
-            checks.append(F.count_if(F.col(c).isNotNull() & ~is_number(F.col(c))).alias(c))
-    if checks:
-        bad = cells.agg(*checks).collect()[0].asDict()
-        wrong = {k: v for k, v in bad.items() if v}
-        if wrong:
-            raise ValueError(f"{path}: non-numeric or fractional cells in numeric columns: {wrong}")
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in [*header, _ODD_ROW]])
+    # Without pruning the reader sees, and compares, all fields of a row in every query.
+    rows = reader.option("columnPruning", False).option("columnNameOfCorruptRecord", _ODD_ROW).schema(schema).csv(path)
+    raw = normalize_headers(rows.toDF(*[h.lstrip(BOM) for h in header], _ODD_ROW))
+    cells = raw.select(*[c if c == _ODD_ROW else missing_to_null(F.col(c)).alias(c) for c in raw.columns])
+    problem = _problem(cells, len(header))
+    checked = cells.where(F.when(problem.isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(True))
     typed = []
-    for c in cells.columns:
+    for c in cells.columns[:-1]:
         if c in INTEGER_COLUMNS:
             typed.append(whole_number(F.col(c)).alias(c))
         elif c == "spent":
             typed.append(F.btrim(F.col(c), F.lit(" \t")).try_cast("double").alias(c))
         else:
             typed.append(F.col(c))
-    return cells.select(*typed)
+    return checked.select(*typed)
 
 
 def infer_column_types(df: DataFrame) -> dict[str, str]:

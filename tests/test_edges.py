@@ -152,21 +152,30 @@ def test_extra_column_kept_in_staging_and_enriched_not_in_staged(spark):
 def _csv(text: str) -> str:
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(folder, "f.csv")
-    with open(path, "w") as fh:
+    with open(path, "w", newline="") as fh:
         fh.write(text)
     return path
 
 
 def test_csv_rejects_text_in_measures_and_surplus_fields(spark):
     head = "ad_id,impressions,clicks\n"
-    with pytest.raises(ValueError):
-        read_ad_csv(spark, _csv(head + "1,10,abc\n"))
-    with pytest.raises(ValueError):
-        read_ad_csv(spark, _csv(head + "1,10,2,9\n"))
-    with pytest.raises(ValueError):
-        read_ad_csv(spark, _csv(head + "1,10,2.5\n"))
-    ok = read_ad_csv(spark, _csv(head + '1,12.0,"3"\n2,NA,\n')).collect()
-    assert ok[0].impressions == 12 and ok[0].clicks == 3 and ok[1].impressions is None
+    for row, problem in (("1,10,abc", "clicks is not a whole number: abc"), ("1,10,2,9", "more fields"), ("1,10,2.5", "clicks is not a whole number"), ("1,10,2,", "more fields")):
+        for query in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("ad_id").collect()):
+            with pytest.raises(Exception, match=problem):
+                query(read_ad_csv(spark, _csv(head + "7,1,1\n" + row + "\n")))
+    ok = read_ad_csv(spark, _csv(head + '1,12.0,"3"\n2,NA,\n3\n')).collect()
+    assert ok[0].impressions == 12 and ok[0].clicks == 3 and ok[1].impressions is None and ok[2].ad_id == 3
+
+
+def test_csv_is_scanned_once(spark):
+    typed = read_ad_csv(spark, _csv("ad_id,gender,spent\n1,m,2\n"))
+    assert typed._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_multiline_csv_keeps_text_whole(spark):
+    text = 'ad_id,gender,notes\n1," M\n","a, ""b""\r\n\n c ,"\n2,f,"NA"\n'
+    found = read_ad_csv(spark, _csv(text), multiline=True).collect()
+    assert [tuple(r) for r in found] == [(1, " M\n", 'a, "b"\r\n\n c ,'), (2, "f", None)]
 
 
 def test_csv_quotes_and_padding(spark):

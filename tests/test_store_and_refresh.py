@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators import quality as q
-from adpulse.plans.refresh import RefreshStopped, refresh
+from adpulse.plans.refresh import REPAIRED_REFRESH_SQL, RefreshStopped, published_totals, refresh, repair_and_refresh, repaired_refresh
 from adpulse.schema import DELIVERED_SCHEMA
 from adpulse.sources.store import TableStore
+from tests.compare import assert_same, duck
 from tests.test_edges import ad
 
 
@@ -144,6 +145,31 @@ def test_resume_matches_uninterrupted_run(spark, stop_after):
         assert a == b
 
 
+def test_repair_sets_rows_aside_and_passes_both_gates(spark):
+    late = dt.datetime(2026, 1, 9, tzinfo=dt.timezone.utc)
+    data = [
+        ad(ad_id=1, clicks=1), ad(ad_id=1, clicks=2, received_at=late), ad(ad_id=1, clicks=2, received_at=late), ad(ad_id=1, camp=11, clicks=9),
+        ad(ad_id=2, gender=" F"), ad(ad_id=2, gender="f"), ad(ad_id=3, gender="x"), ad(ad_id=None), ad(ad_id=4, spent=-1.0), ad(ad_id=5, age=None), (None,) * 11 + ad()[11:],
+    ]
+    st = fresh_store(spark)
+    result = repair_and_refresh(spark, _logs(spark, data), st)
+    assert [s[1] for s in result.steps] == ["done"] * 7
+    assert sum(len(r.rows) for r in result.reports.values()) == 24
+    assert sorted((r.ad_id, r.clicks, r.gender) for r in st.read("staging").collect()) == [(1, 2, "m"), (2, 1, "f")]
+    aside = [r.reason for r in st.read("set_aside").collect()]
+    assert sorted(aside) == ["all_empty", "bad_gender", "missing_age", "missing_id", "negative_measure"] + ["superseded"] * 4
+    totals = published_totals(st, result).collect()
+    assert {r.table_name for r in totals} == set(result.tables) and len({tuple(r)[2:] for r in totals}) == 1
+    again = repair_and_refresh(spark, _logs(spark, data + data[1:3]), st)
+    assert sorted(map(tuple, published_totals(st, again).collect())) == sorted(map(tuple, totals))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_repaired_refresh_matches_reference_sql(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    assert_same(repaired_refresh(spark, source), duck(source), REPAIRED_REFRESH_SQL)
+
+
 def test_gate_reports_are_returned(spark):
     st = fresh_store(spark)
     result = refresh(spark, _logs(spark, [ad(ad_id=1, gender="x")]), st)
