@@ -5,9 +5,8 @@ A phrase that occurs ``min_count`` times in the corpus occurs at least
 part completely at that lower support.  The second counts every phrase that
 some part found frequent over all texts, by its words, so the counts are exact.
 
-Phrases travel as sorted arrays of hashes, one per range of hash values.  What
-the first pass finds is kept as a bit table of fixed size: two phrases in one
-bit only mean that a rare one is counted in vain.
+What the first pass finds is kept as marks in a bit table of fixed size: a wrong
+mark only means that a rare phrase is counted in vain.
 """
 
 from __future__ import annotations
@@ -25,14 +24,14 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.common import stored
 from adpulse.llm.hashing import BASE, RangeHashes, mixed
+from adpulse.llm.marks import PACKED, bucket_bits, mark_frequent, marked, packed
 
 SHARDS = 3
-TABLE_BITS = 27
 CHUNK_CHARS = 4 << 20
 #: Hashes that a task gathers before it combines equal ones.
 GATHERED = 4 << 20
-#: Text whose phrases meet in one task of the first pass.
-BUCKET_CHARS = 8 << 20
+#: Characters a word takes with the space behind it, about.
+WORD_CHARS = 6
 #: A to Z become lower-case, tabs spaces, and whatever ends a piece a line feed.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
@@ -78,60 +77,25 @@ def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Phrase
     yield from ((k, Phrases(v, k)) for k, v in waiting.items())
 
 
-def summed(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``values`` in order, with the sum of the ``counts`` of each."""
-    if not len(values):
-        return values, counts
-    order = np.argsort(values)
-    values = values[order]
-    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-    return values[first], np.add.reduceat(counts[order], first)
-
-
 def frequent_somewhere(docs: DataFrame, max_words: int, min_count: int) -> np.ndarray:
-    """Bit table of the phrases that reach their share of ``min_count`` in one part of the corpus."""
+    """Marks of the phrases that reach their share of ``min_count`` in one part of the corpus."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    bucket_bits = min(TABLE_BITS - 3, max(0, int(chars // BUCKET_CHARS).bit_length()))
-    support = -(-min_count // SHARDS)
+    bits = bucket_bits(chars * max_words // WORD_CHARS)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
-        edges = (np.arange(1, 1 << bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits)) if bucket_bits else np.zeros(0, dtype=np.uint64)
-
-        def combined(parts: list[np.ndarray]) -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(parts), return_counts=True)
-            cuts = np.searchsorted(values, edges)
-            rows = [(k, v.tobytes(), n.astype(np.uint32).tobytes()) for k, (v, n) in enumerate(zip(np.split(values, cuts), np.split(counts, cuts), strict=True)) if len(v)]
-            bucket, hashes, numbers = zip(*rows, strict=True)
-            return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array([shard] * len(rows), pa.int32()), pa.array(hashes, pa.binary()), pa.array(numbers, pa.binary())], ["bucket", "shard", "hashes", "counts"])
-
         parts, held = [], 0
         for _, phrases in by_language(batches):
             found = [phrases.of_size(size)[1] for size in range(1, max_words + 1)]
             parts += found
             held += sum(map(len, found))
             if held >= GATHERED:
-                yield combined(parts)
+                yield packed(np.concatenate(parts), bits, shard)
                 parts, held = [], 0
         if held:
-            yield combined(parts)
-
-    def mine(table: pa.Table) -> pa.Table:
-        bucket = table["bucket"][0].as_py()
-        hit = np.zeros(1 << (TABLE_BITS - bucket_bits), dtype=bool)
-        shards = table["shard"].to_numpy()
-        for shard in np.unique(shards):
-            rows = table.filter(pa.array(shards == shard))
-            hashes, counts = (np.concatenate([np.frombuffer(x.as_buffer(), dtype=t) for x in rows[c]]) for c, t in (("hashes", np.uint64), ("counts", np.uint32)))
-            values, numbers = summed(hashes, counts.astype(np.int64))
-            hit[(values[numbers >= support] >> np.uint64(64 - TABLE_BITS)).astype(np.int64) & (len(hit) - 1)] = True
-        return pa.table({"bucket": pa.array([bucket], pa.int32()), "bits": pa.array([np.packbits(hit).tobytes()], pa.binary())})
-
-    gathered = docs.mapInArrow(gather, "bucket int, shard int, hashes binary, counts binary")
-    table = np.zeros((1 << bucket_bits, 1 << (TABLE_BITS - bucket_bits - 3)), dtype=np.uint8)
-    for row in gathered.groupBy("bucket").applyInArrow(mine, "bucket int, bits binary").toLocalIterator():
-        table[row["bucket"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return table.ravel()
+            yield packed(np.concatenate(parts), bits, shard)
+
+    return mark_frequent(docs.mapInArrow(gather, PACKED), bits, -(-min_count // SHARDS))
 
 
 def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -143,8 +107,7 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
             rows = [(0, "", len(phrases.words))]
             for size in range(1, max_words + 1):
                 first, value = phrases.of_size(size)
-                place = value >> np.uint64(64 - TABLE_BITS)
-                hit = (table.value[(place >> np.uint64(3)).astype(np.int64)] << (place & np.uint64(7)).astype(np.uint8)) & 128 > 0
+                hit = marked(table.value, value)
                 _, index, n = np.unique(value[hit], return_index=True, return_counts=True)
                 rows += [(size, phrases.text(k, size), c) for k, c in zip(first[hit][index].tolist(), n.tolist(), strict=True)]
             sizes, texts, counts = zip(*rows, strict=True)

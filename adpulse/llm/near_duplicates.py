@@ -3,7 +3,7 @@
 Two sets with a Jaccard similarity of ``t`` share one of their first
 ``n - ceil(t n) + 1`` shingles in any common order.  With rare shingles first,
 few sets meet there.  Meeting sets pass length and positional bounds and are
-then compared exactly.  Only the components of the link graph are wanted, so
+then compared exactly, piece by piece.  Only the components of the link graph are wanted, so
 sets that are already connected aren't compared again: large groups of near
 copies take a number of comparisons in proportion to their size, not its square.
 """
@@ -18,12 +18,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import fits_broadcast, stored
+from adpulse.llm.common import discard, fits_broadcast, stored
 from adpulse.llm.components import connected_components
 from adpulse.llm.hashing import RangeHashes
+from adpulse.llm.marks import PACKED, bucket_bits, mark_frequent, marked, packed
 
 #: Buckets in which shingles are counted for their order; any order gives right results.
 COUNTER_BITS = 17
+#: Sets are compared in pieces of at most about this many shingles, so that long texts need no more memory at once.
+PIECE = 256
+#: Ranges of hashes in which the sizes of two sets are compared before their shingles are.
+OUTLINE_BITS = 4
 
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
@@ -74,7 +79,9 @@ def with_unit(docs: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, unit, node, n, prefix`` per document: ``node`` is one unit with an equal set, ``prefix`` its rarest shingles.
+    """``doc_id, unit, node, n, prefix, outline`` per document: ``node`` is one unit with an equal set, ``prefix`` its rarest shingles.
+
+    ``outline`` counts the set's shingles by their leading bits.
 
     Within a task, repeats of a set have a null prefix: one is enough.  So has a row without doc_id, which links nothing.
     Documents without shingles have a null node.
@@ -84,59 +91,96 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, sizes, prefixes = [], [], []
+            keys, sizes, prefixes, outlines = [], [], [], []
             for unit, text in zip(batch["_unit"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 values = shingles(text, words)
                 key = xxhash.xxh3_64_intdigest(values.tobytes()) - 2**63 if len(values) else None
-                prefix = None
+                prefix = outline = None
                 if unit is not None and key is not None and key not in seen:
                     seen.add(key)
                     order = np.lexsort((values, counts.value[(values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))
                     prefix = values[order[: prefix_length(len(values), percent)]].view(np.int64)
+                    outline = np.bincount((values >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64), minlength=1 << OUTLINE_BITS)
                 keys.append(key)
                 sizes.append(len(values))
                 prefixes.append(prefix)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["_unit"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "unit", "set_key", "n", "prefix"])
+                outlines.append(outline)
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (prefixes, outlines)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["_unit"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), *lists], ["doc_id", "unit", "set_key", "n", "prefix", "outline"])
 
-    built = stored(docs.select("doc_id", "_unit", "text").mapInArrow(build, "doc_id long, unit long, set_key long, n long, prefix array<long>"), "shingle-sets")
+    built = stored(docs.select("doc_id", "_unit", "text").mapInArrow(build, "doc_id long, unit long, set_key long, n long, prefix array<long>, outline array<long>"), "shingle-sets")
     heads = stored(built.where("prefix is not null").groupBy("set_key").agg(F.min("unit").alias("node")), "set-heads")
     return built.join(F.broadcast(heads) if fits_broadcast(heads, 24) else heads, "set_key", "left")
 
 
-def meeting_sets(sets: DataFrame) -> DataFrame:
-    """``token, node, n, place`` of prefix shingles that two or more different sets have; ``node`` stands for a set."""
-    heads = sets.where("node = unit and prefix is not null").select("node", "n", "prefix")
-    tokens = heads.select("node", "n", F.posexplode("prefix").alias("place", "token")).repartition("token")
+def meeting_sets(heads: DataFrame) -> DataFrame:
+    """``token, node, n, place`` of prefix shingles that two or more different sets have; ``node`` stands for a set.
+
+    Most shingles occur once.  A first pass over packed shingles marks those that don't, so few others are shuffled as rows.
+    """
+    bits = bucket_bits(heads.agg(F.sum(F.size("prefix"))).first()[0] or 0)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield packed(batch["prefix"].flatten().to_numpy().view(np.uint64), bits)
+
+    table = heads.sparkSession.sparkContext.broadcast(mark_frequent(heads.select("prefix").mapInArrow(pack, PACKED), bits, 2))
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch["prefix"]
+            token, sizes = prefix.flatten().to_numpy(), prefix.value_lengths().to_numpy()
+            kept = np.flatnonzero(marked(table.value, token.view(np.uint64)))
+            row = np.repeat(np.arange(len(sizes)), sizes)[kept]
+            place = kept - (np.cumsum(sizes) - sizes)[row]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (token[kept], batch["node"].to_numpy()[row], batch["n"].to_numpy()[row], place)], ["token", "node", "n", "place"])
+
+    tokens = heads.select("node", "n", "prefix").mapInArrow(repeated, "token long, node long, n long, place long").repartition("token")
     shared = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("token")
     return stored(tokens.join(shared.hint("merge"), "token"), "meeting-sets")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (``a, b``: nodes) whose sets are at least ``percent`` similar; only their texts are read."""
-    pairs = stored(pairs.select("a", "b"), "pairs-to-compare")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("_unit")).distinct(), "sets-to-compare")
+def verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (``a, b, n, m``: nodes and the sizes of their sets) that are at least ``percent`` similar.
+
+    Suffix filter: within each range of hashes no more shingles can be common than the smaller side has.  Only the texts
+    of pairs that pass are read.
+    """
+    outline_a, outline_b = (heads.select(F.col("node").alias(k), F.col("outline").alias(f"outline_{k}")) for k in "ab")
+    most = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, x: total + x)
+    cuts = F.expr(f"if(greatest(n, m) <= {PIECE}, 0, length(bin((greatest(n, m) - 1) div {PIECE})))").alias("cuts")
+    pairs = stored(pairs.join(outline_a, "a").join(outline_b, "b").where(most >= needed_overlap(percent)).select("a", "b", "n", "m", cuts), "pairs-to-compare")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("_unit"), "cuts").distinct(), "sets-to-compare")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["_unit"], pa.array([shingles(x, words).tobytes() for x in batch["text"].to_pylist()], pa.binary())], ["node", "shingles"])
+            rows, held = [], 0
+            for k, (unit, text, cuts) in enumerate(zip(batch["_unit"].to_pylist(), batch["text"].to_pylist(), batch["cuts"].to_pylist(), strict=True), 1):
+                values = shingles(text, words)
+                edges = np.searchsorted(values, np.arange(1, 1 << cuts, dtype=np.uint64) << np.uint64(64 - cuts)) if cuts else []
+                rows += [(unit, cuts, piece, part.tobytes()) for piece, part in enumerate(np.split(values, edges)) if len(part)]
+                held += len(values)
+                if rows and (held >= 1 << 20 or k == batch.num_rows):
+                    columns = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)], ["node", "cuts", "piece", "shingles"])
+                    rows, held = [], 0
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranges = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["shingles_a"].to_pylist(), batch["shingles_b"].to_pylist(), strict=True):
-                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-                need = -(-percent * (len(x) + len(y)) // (100 + percent))
-                # Suffix filter: within each range of hashes, no more can be common than the smaller side has.
-                split = [np.diff(np.searchsorted(v, ranges), prepend=0, append=len(v)) for v in (x, y)]
-                most = int(np.minimum(*split).sum())
-                keep.append(most >= need and len(np.intersect1d(x, y, assume_unique=True)) >= need)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    texts = docs.select("_unit", "text").join(F.broadcast(wanted) if fits_broadcast(wanted, 16) else wanted, "_unit")
-    members = stored(texts.mapInArrow(build, "node long, shingles binary"), "shingle-members")
-    a, b = (members.select(F.col("node").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
-    return stored(pairs.join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long"), "similar-pairs")
+            common = [
+                len(np.intersect1d(np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64), assume_unique=True))
+                for x, y in zip(batch["shingles_a"], batch["shingles_b"], strict=True)
+            ]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in "abnm"), pa.array(common, pa.int64())], [*"abnm", "common"])
+
+    texts = docs.select("_unit", "text").join(F.broadcast(wanted) if fits_broadcast(wanted, 24) else wanted, "_unit")
+    members = stored(texts.mapInArrow(build, "node long, cuts int, piece int, shingles binary"), "shingle-members")
+    a, b = (members.withColumnsRenamed({"node": k, "shingles": f"shingles_{k}"}) for k in "ab")
+    compared = pairs.join(a, ["a", "cuts"]).join(b, ["b", "cuts", "piece"]).select(*"abnm", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long, n long, m long, common long")
+    similar = compared.groupBy(*"abnm").agg(F.sum("common").alias("common")).where(F.col("common") >= needed_overlap(percent)).select("a", "b")
+    similar = stored(similar, "similar-pairs")
+    discard(pairs, wanted, members)
+    return similar
 
 
 def needed_overlap(percent: int) -> Column:
@@ -151,7 +195,8 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
     proposes one of its sets: first the one that meets most others, later one of a random component.  After that,
     all meeting pairs whose ends are still unconnected are compared, so no link that matters is missed.
     """
-    meeting = meeting_sets(sets)
+    heads = sets.where("node = unit and prefix is not null").select("node", "n", "prefix", "outline")
+    meeting = meeting_sets(heads)
     similar_size = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     # A set that meets many others often is likely to be the text that its neighbours were copied from.
     crowd = stored(meeting.groupBy("token").agg(F.count("*").alias("sets")), "token-sizes")
@@ -165,9 +210,11 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
         """Components after further links between nodes."""
         of = component.select(F.col("node").alias("a"), F.col("component").alias("component_a"))
         to = component.select(F.col("node").alias("b"), F.col("component").alias("component_b"))
-        joined = connected_components(links.join(of, "a").join(to, "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
-        joined = joined.select(F.col("node").alias("component"), F.col("component").alias("root"))
-        return stored(component.join(joined, "component", "left").select("node", "weight", F.coalesce("root", "component").alias("component")), "set-components")
+        found = connected_components(links.join(of, "a").join(to, "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+        roots = found.select(F.col("node").alias("component"), F.col("component").alias("root"))
+        merged = stored(component.join(roots, "component", "left").select("node", "weight", F.coalesce("root", "component").alias("component")), "set-components")
+        discard(links, found, component)
+        return merged
 
     # Shingles outside the prefixes, at most: with the common ones inside they must reach the needed overlap.
     outside = F.expr(f"greatest(({percent} * n + 99) div 100, ({percent} * m + 99) div 100) - 1")
@@ -178,10 +225,12 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
             F.max_by(F.struct(F.col("node").alias("pivot"), F.col("n").alias("m"), F.col("component").alias("other")), F.struct(preferred, "node")).alias("p"),
             F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low <> high").select("token", "p.*")
-        pairs = placed.join(stored(pivot, "pivots"), "token").where((F.col("component") != F.col("other")) & similar_size)
+        pivots = stored(pivot, "pivots")
+        pairs = placed.join(pivots, "token").where((F.col("component") != F.col("other")) & similar_size)
         pairs = pairs.groupBy("node", "pivot", "n", "m").count().where(F.col("count") + outside >= needed_overlap(percent))
-        best = pairs.groupBy(F.col("node").alias("a")).agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
-        component = merge(verified(best, docs, words, percent))
+        best = pairs.groupBy(F.col("node").alias("a"), "n").agg(F.max(F.struct("count", F.col("pivot").alias("b"), "m")).alias("best")).select("a", "best.b", "n", "best.m")
+        component = merge(verified(best, heads, docs, words, percent))
+        discard(pivots)
 
     placed = with_component()
     mixed = stored(placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token"), "mixed-tokens")
@@ -191,7 +240,9 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
     # For a pair of known sizes, each side's prefix is as short as the overlap that the pair needs allows.
     early = (F.col("place") <= F.col("n") - need) & (F.col("place_b") <= F.col("m") - need)
     rest = open_sets.join(other, "token").where((F.col("component") < F.col("component_b")) & similar_size & early)
-    return merge(verified(rest.select(F.col("node").alias("a"), "b").distinct(), docs, words, percent))
+    linked = merge(verified(rest.select(F.col("node").alias("a"), "b", "n", "m").distinct(), heads, docs, words, percent))
+    discard(meeting, crowd, mixed, open_sets)
+    return linked
 
 
 def grouped_units(docs: DataFrame, words: int, percent: int) -> DataFrame:
