@@ -50,6 +50,11 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` and the whole ``row``, whose own column names then can't clash with others."""
+    return docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), F.struct("*").alias("row"))
+
+
 def join_back(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
     """Join on ``doc_id`` (null equals null) and ``text_key``; ``right`` has one row per pair."""
     right = right.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})

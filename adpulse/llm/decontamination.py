@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import fits_broadcast, join_back, stored, with_row_key
+from adpulse.llm.common import fits_broadcast, join_back, keyed_rows, stored, with_row_key
 
 #: Between words: ASCII characters other than letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -87,7 +87,9 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """The rows of ``docs`` whose text holds no window of ``items``, with all their columns."""
+    """The rows of ``docs`` whose text holds no window of ``items``, with all their columns.
+
+    Null and empty texts stay; of repeated rows all stay or none.
+    """
     hit = find_passages(with_row_key(docs), items, size).select("doc_id", "text_key").distinct()
-    keyed = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return join_back(keyed, stored(hit, "contaminated"), "left_anti").drop("text_key")
+    return join_back(keyed_rows(docs), stored(hit, "contaminated"), "left_anti").select("row.*")

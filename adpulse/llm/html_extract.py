@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -52,6 +52,9 @@ class Tree:
     tag: list[str] = field(default_factory=lambda: ["html"])
     parent: list[int] = field(default_factory=lambda: [-1])
     dropped: list[bool] = field(default_factory=lambda: [False])
+    #: The innermost block around an element's text, and the innermost list outside articles, 0 for none.
+    block: list[int] = field(default_factory=lambda: [0])
+    menu: list[int] = field(default_factory=lambda: [0])
     #: (element, block number, text, inside a link)
     texts: list[tuple[int, int, str, bool]] = field(default_factory=list)
 
@@ -70,18 +73,46 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     )
 
 
+class OpenElements:
+    """The stack of open elements; finding one by its tag takes no walk through the others."""
+
+    def __init__(self, tags: list[str]):
+        self.tags = tags
+        self.stack = [0]
+        self.depths: dict[str, list[int]] = {}
+        self.scopes = [0]
+
+    def push(self, element: int) -> None:
+        tag, depth = self.tags[element], len(self.stack)
+        self.stack.append(element)
+        self.depths.setdefault(tag, []).append(depth)
+        if tag in SCOPE:
+            self.scopes.append(depth)
+
+    def close(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            tag = self.tags[self.stack.pop()]
+            self.depths[tag].pop()
+            if tag in SCOPE:
+                self.scopes.pop()
+
+    def innermost(self, tags: Iterable[str], across_scopes: bool = False) -> int:
+        """Depth of the innermost open element with one of ``tags``, 0 if there is none in the innermost scope."""
+        depth = max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
+        return depth if across_scopes or depth >= self.scopes[-1] else 0
+
+    def inside(self, *tags: str) -> bool:
+        return any(self.depths.get(t) for t in tags)
+
+
 def parse(page: str) -> Tree:
     """The tree of a page, tolerant of missing end tags and stray ones."""
-    tree, stack, block, at, links = Tree(), [0], 0, 0, 0
+    tree, block, at = Tree(), 0, 0
+    opened = OpenElements(tree.tag)
 
     def text(end: int) -> None:
-        if end > at and not tree.dropped[stack[-1]]:
-            tree.texts.append((stack[-1], block, html.unescape(page[at:end]), links > 0))
-
-    def close(depth: int) -> None:
-        nonlocal links
-        links -= sum(tree.tag[k] == "a" for k in stack[depth:])
-        del stack[depth:]
+        if end > at and not tree.dropped[opened.stack[-1]]:
+            tree.texts.append((opened.stack[-1], block, html.unescape(page[at:end]), opened.inside("a")))
 
     position = 0
     while match := TOKEN.search(page, position):
@@ -89,39 +120,32 @@ def parse(page: str) -> Tree:
         at = position = match.end()
         tag = (match[2] or match[6] or "").lower()
         if not tag:
-            if match[0].startswith("<![CDATA[") and not tree.dropped[stack[-1]]:
-                tree.texts.append((stack[-1], block, match[0][9:].removesuffix("]]>"), links > 0))
+            if match[0].startswith("<![CDATA[") and not tree.dropped[opened.stack[-1]]:
+                tree.texts.append((opened.stack[-1], block, match[0][9:].removesuffix("]]>"), opened.inside("a")))
             continue
         block += tag in BLOCKS
         if match[1] or match[5]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if tree.tag[stack[depth]] == tag:
-                    close(depth)
-                    break
-                if tag not in BLOCKS and tree.tag[stack[depth]] in SCOPE:
-                    break  # an inline end tag doesn't close the block around it
+            # An inline end tag doesn't close the block around it.
+            if depth := opened.innermost([tag], across_scopes=tag in BLOCKS):
+                opened.close(depth)
             continue
         closes = {"p"} if tag in BLOCKS and tag != "br" else set()
-        closes |= CLOSES.get(tag, set())
-        for depth in range(len(stack) - 1, 0, -1):
-            open_tag = tree.tag[stack[depth]]
-            if open_tag in closes:
-                close(depth)
-                break
-            if open_tag in SCOPE:
-                break
+        if depth := opened.innermost(closes | CLOSES.get(tag, set())):
+            opened.close(depth)
         if tag in VOID or match[4]:
             continue
-        dropped = tree.dropped[stack[-1]] or is_furniture(tag, match[3] or match[7] or "", any(tree.tag[k] in KEEPS_HEADER for k in stack[-8:]))
+        parent, in_article = opened.stack[-1], opened.inside(*KEEPS_HEADER)
+        element = len(tree.tag)
         tree.tag.append(tag)
-        tree.parent.append(stack[-1])
-        tree.dropped.append(dropped)
+        tree.parent.append(parent)
+        tree.dropped.append(tree.dropped[parent] or is_furniture(tag, match[3] or match[7] or "", in_article))
+        tree.block.append(element if tag in BLOCKS else tree.block[parent])
+        tree.menu.append(0 if in_article else element if tag in ("ul", "ol") else tree.menu[parent])
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = position = end.end() if end else len(page)
             continue
-        stack.append(len(tree.tag) - 1)
-        links += tag == "a"
+        opened.push(element)
     text(len(page))
     return tree
 
@@ -135,10 +159,8 @@ def best_containers(tree: Tree) -> set[int]:
         size = len(text.strip())
         length[element] += size
         linked[element] += size * link
-        while tree.tag[element] not in BLOCKS and element:
-            element = tree.parent[element]
         if not link:
-            blocks.setdefault((element, block), []).append(text)
+            blocks.setdefault((tree.block[element], block), []).append(text)
     for (element, _), parts in blocks.items():
         text = " ".join(" ".join(parts).split())
         if not text or tree.tag[element] in HEADINGS:
@@ -172,11 +194,10 @@ def best_containers(tree: Tree) -> set[int]:
 
 
 def link_lists(tree: Tree) -> set[int]:
-    """Lists made of short links only: menus that no tag or class gives away."""
+    """Lists outside articles made of short links only: menus that no tag or class gives away."""
     length: dict[int, list[int]] = {}
     for element, _, text, link in tree.texts:
-        while element > 0 and tree.tag[element] not in ("ul", "ol"):
-            element = tree.parent[element]
+        element = tree.menu[element]
         if element > 0 and (size := len(text.strip())):
             total = length.setdefault(element, [0, 0, 0])
             total[0] += size

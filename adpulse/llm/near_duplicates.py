@@ -271,9 +271,10 @@ def without_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 7
 
     Of rows that repeat a doc_id and its text one stays.  Rows without doc_id all stay.
     """
-    docs = with_unit(docs)
+    docs = with_unit(docs.select("doc_id", "text", F.struct("*").alias("row")))
     units = grouped_units(docs, words, percent).where("unit is not null").groupBy(F.col("unit").alias("_unit"))
     units = units.agg(F.max(F.coalesce(F.col("first.unit") != F.col("unit"), F.lit(False))).alias("_copy"), F.count("*").alias("rows"))
     gone = stored(units.where("_copy or rows > 1").drop("rows"), "near-copies")
-    once = docs.join(gone.where("not _copy").select("_unit"), "_unit", "left_semi").dropDuplicates(["_unit"])
-    return docs.join(gone, "_unit", "left_anti").unionByName(once).drop("_unit")
+    rows = docs.select("_unit", "row")
+    once = rows.join(gone.where("not _copy").select("_unit"), "_unit", "left_semi").dropDuplicates(["_unit"])
+    return rows.join(gone, "_unit", "left_anti").unionByName(once).select("row.*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import fits_broadcast, join_back, stored, with_row_key
+from adpulse.llm.common import fits_broadcast, join_back, keyed_rows, stored, with_row_key
 
 KINDS = ("email", "ip", "card", "phone")
 #: Possessive repeats and start conditions keep the search linear in the text's length; a match
@@ -152,16 +152,17 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced as one, named after the first.
     """
-    keyed = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    keyed = keyed_rows(docs)
     spans = private_spans(with_row_key(docs)).select("doc_id", "text_key", F.array_sort("spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]).cast("int")).alias("_spans"))
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
 
     def replace(done: Column, span: Column) -> Column:
-        piece = F.concat(F.substring(F.col("text"), (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int")), F.lit("["), span["kind"], F.lit("]"))
+        piece = F.concat(F.substring(F.col("row.text"), (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int")), F.lit("["), span["kind"], F.lit("]"))
         return F.struct(
             F.when(span["start"] < done["end"], done["text"]).otherwise(F.concat(done["text"], piece)).alias("text"), F.greatest(done["end"], span["end"]).alias("end")
         )
 
-    clean = F.aggregate("_spans", start, replace, lambda a: F.concat(a["text"], F.substring(F.col("text"), (a["end"] + 1).cast("int"), F.lit(2**31 - 1))))
+    clean = F.aggregate("_spans", start, replace, lambda a: F.concat(a["text"], F.substring(F.col("row.text"), (a["end"] + 1).cast("int"), F.lit(2**31 - 1))))
     joined = join_back(keyed, stored(spans, "private-spans"))
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    text = F.when(F.col("_spans").isNull(), F.col("row.text")).otherwise(clean)
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -6,6 +6,7 @@ gives for it.  ``tiktoken`` does the encoding, several times as fast.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -15,6 +16,9 @@ from tokenizers import Tokenizer
 #: The split pattern of byte-level BPE pre-tokenizers.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space this long overflows the stack of the fast encoder's pattern matcher.
+LONG_SPACE = 20_000
+
 
 def byte_of_symbol() -> dict[str, int]:
     """Bytes behind the printable symbols that byte-level vocabularies are written in.
@@ -28,8 +32,21 @@ def byte_of_symbol() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
-    """Function from a text to its ids, special tokens read as ordinary text; one per Python worker."""
+    """Function from a text to the ids that ``tokenizers`` gives it without adding special tokens; one per Python worker.
+
+    A special token written out in the text gets its own id, as in that library.
+    """
+    library = Tokenizer.from_file(tokenizer_file)
     symbols = byte_of_symbol()
-    vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=False)
-    ranks = {bytes(symbols[c] for c in token): rank for token, rank in vocabulary.items() if all(c in symbols for c in token)}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    ranks = {bytes(symbols[c] for c in token): rank for token, rank in library.get_vocab(with_added_tokens=False).items() if all(c in symbols for c in token)}
+    special = {token.content: rank for rank, token in library.get_added_tokens_decoder().items()}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
+    fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    long_space = re.compile(r"\s{%d}" % LONG_SPACE)
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and long_space.search(text):
+            return library.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode

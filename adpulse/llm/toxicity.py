@@ -34,7 +34,8 @@ SECOND_PERSON = frozenset(
 LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": None, "-": None, ".": None, "_": None})
 EDGES = "\"'.,;:!?()[]{}<>|#$%&*+-/=~`“”„«»…¿¡"
 PREFIXES = (4, 5, 6)
-SPELLED_OUT = re.compile(r"(?<!\S)(?:\w[ .*_-]+){3,}\w(?!\w)")
+#: Single letters with separators between them; no character is both, so that matching takes linear time.
+SPELLED_OUT = re.compile(r"(?<!\S)(?:[^\W_][ .*_-]++){3,}[^\W_](?!\w)")
 NEAR = 5
 REMEMBERED_WORDS = 200_000
 
@@ -185,3 +186,16 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
             yield pa.RecordBatch.from_arrays([*batch.columns, p], [*batch.schema.names, column])
 
     return docs.mapInArrow(score, docs.withColumn(column, F.lit(0.0)).schema)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``threshold``, with all their columns.
+
+    Null and empty texts are scored as texts without words; of repeated rows all stay or none.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.probability(model.features(batch["text"].to_pylist())) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

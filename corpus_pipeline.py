@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, source_dir)``, works on all documents that the
 stages before it kept, and returns a DataFrame; all but the last return the
-columns of ``documents``.  ``run`` writes every stage's result as Parquet and
+columns of ``documents``.  Null and empty texts pass the filters, further columns
+stay whatever their names, and rows that repeat a document are kept once from the
+second stage on.  ``run`` writes every stage's result as Parquet and
 reads it back for the next one, so a failure repeats one stage at most.
 """
 
@@ -23,7 +25,7 @@ TOXIC_SCORE = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose toxicity score, learned from the labelled ones, stays below the threshold."""
     model = toxicity.fit_toxicity_model(docs, read_table(spark, source_dir, "labels"))
-    return toxicity.with_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < TOXIC_SCORE).select(*docs.columns)
+    return toxicity.without_toxic(docs, model, TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -46,3 +46,10 @@ def test_odd_texts_are_scored(spark):
         rows = scored.collect()
         assert len(rows) == 5 and all(0 <= r["score"] <= 1 for r in rows)
     assert quality.score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_spelled_out_words_take_linear_time():
+    score = toxicity.word_scorer(toxicity.INSULTS)
+    for text in ("a b c d " + "_" * 5000 + "é", "_ . " * 20_000 + "ab", "a_" * 50_000, "i d i o t"):
+        toxicity.toxicity_features(text, score)
+    assert toxicity.toxicity_features("you i d i o t !", score)[0] == 1

@@ -33,6 +33,17 @@ def test_main_text_leaves_out_page_furniture():
     assert [main_text(x) for x in (None, "", "<script>x", "a < b &lt; c", "<p>hi")] == ["", "", "", "a < b < c", "hi"]
 
 
+def test_main_text_keeps_deep_titles_and_lists_of_the_article():
+    links = "<ul><li><a href=1>One</a><li><a href=1>Two</a><li><a href=1>Three</a></ul>"
+    page = "<article>" + "<div>" * 12 + f"<header><h1>Deep title</h1></header><p>A text, long enough, to win.</p>{links}</article>{links}"
+    assert main_text(page) == "Deep title A text, long enough, to win. One Two Three"
+
+
+def test_unclosed_tags_take_linear_time():
+    for page in ("<b>x" * 40_000 + "</i>" * 40_000, "<div><b>x" * 20_000 + "</i></p>" * 20_000, "<ul>" * 30_000 + "x<li>" * 30_000):
+        assert main_text(page).startswith("x")
+
+
 def test_neighbours_against_all_pairs(spark):
     x = np.random.default_rng(5).normal(size=(900, 16))
     x[100:140] = x[7]  # equal vectors: ties go to the smaller id

@@ -148,11 +148,65 @@ def test_packing_keeps_every_token_once(spark, texts):
 def test_token_ids_equal_the_librarys():
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, parts = Tokenizer.from_file(file), ["a", " ", "  ", "\n", "'s", "é", "12", "²", "!", "中", "🙂", "\t", "the", "_"]
-    library.encode_special_tokens = True
+    parts += ["<|endoftext|>", "<|endof"]
     samples = ["".join(random.Random(k).choices(parts, k=k % 15)) for k in range(2000)]
     assert [encoder(file)(x) for x in samples] == [x.ids for x in library.encode_batch(samples, add_special_tokens=False)]
 
 
+def test_long_white_space_has_the_librarys_ids():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    for text in (" " * 1_300_000, "a" + "\n \t" * 30_000 + "b<|endoftext|>"):
+        assert encoder(file)(text) == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def join_kind(request, monkeypatch):
+    """Both plans that joins with a side of unknown size have."""
+    if request.param == "shuffled":
+        for module in (near_duplicates, decontamination, private_data):
+            monkeypatch.setattr(module, "fits_broadcast", lambda *_: False)
+
+
+def test_long_near_duplicates_are_compared_in_pieces(spark, join_kind):
+    base = [f"v{k}" for k in range(4000)]
+    texts = {1: base}
+    for k, share in enumerate((0.02, 0.027, 0.028, 0.0285, 0.029, 0.05), 2):
+        texts[k] = [f"x{k}" if random.Random(7 * i).random() < share else w for i, w in enumerate(base)]
+    texts |= {8: base[:3010], 9: base[:2990], 10: base[3500:] + base[:3500]}
+    sets = {k: {tuple(t[i : i + 5]) for i in range(len(t) - 4)} for k, t in texts.items()}
+    group = {k: k for k in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    assert len(set(group.values())) > 2
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows_of({k: " ".join(t) for k, t in texts.items()}), DOCS)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
+
+
+def test_contamination_matches_brute_force(spark, join_kind):
+    rng = random.Random(4)
+    items = {k: " ".join(rng.choices("a b c d".split(), k=n)) for k, n in enumerate([0, 1, 3, 9, 10, 11, 14, 25, 12, 12])}
+    docs = {k: ", ".join(rng.choices("A b c d e".split(), k=rng.randrange(0, 400))) + " " + rng.choice(list(items.values())).upper() for k in range(40)}
+    expected = {}
+    for k, text in docs.items():
+        words = re.findall("[a-z0-9]+", text.lower())
+        hit, ids = set(), set()
+        for item, passage in items.items():
+            own = passage.split()
+            size = min(10, len(own))
+            for window in {tuple(own[i : i + size]) for i in range(len(own) - size + 1)} if own else ():
+                for i in range(len(words) - size + 1):
+                    if tuple(words[i : i + size]) == window:
+                        hit |= set(range(i, i + size))
+                        ids.add(str(item))
+        expected[k] = (len(words), len(hit), sorted(ids))
+    rows = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontamination.contamination(spark.createDataFrame(rows_of(docs), DOCS), rows).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["item_ids"]) for r in found} == expected
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicate_groups(docs).count() == 0
