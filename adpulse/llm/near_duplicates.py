@@ -78,13 +78,12 @@ def with_unit(docs: DataFrame) -> DataFrame:
     return joined.withColumn("_unit", F.when(F.col("_several").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", key))).drop("_several")
 
 
-def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, unit, node, n, prefix, outline`` per document: ``node`` is one unit with an equal set, ``prefix`` its rarest shingles.
+def shingle_sets(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, unit, set_key, n, prefix, outline`` per document, and ``set_key, node``: one unit for each distinct set.
 
-    ``outline`` counts the set's shingles by their leading bits.
-
-    Within a task, repeats of a set have a null prefix: one is enough.  So has a row without doc_id, which links nothing.
-    Documents without shingles have a null node.
+    ``prefix`` has the set's rarest shingles, ``outline`` counts its shingles by their leading bits.  Within a task,
+    repeats of a set have neither: one is enough.  Nor has a row without doc_id, which links nothing.  Documents without
+    shingles have a null ``set_key``.
     """
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
 
@@ -109,8 +108,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["_unit"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), *lists], ["doc_id", "unit", "set_key", "n", "prefix", "outline"])
 
     built = stored(docs.select("doc_id", "_unit", "text").mapInArrow(build, "doc_id long, unit long, set_key long, n long, prefix array<long>, outline array<long>"), "shingle-sets")
-    heads = stored(built.where("prefix is not null").groupBy("set_key").agg(F.min("unit").alias("node")), "set-heads")
-    return built.join(F.broadcast(heads) if fits_broadcast(heads, 24) else heads, "set_key", "left")
+    return built, stored(built.where("prefix is not null").groupBy("set_key").agg(F.min("unit").alias("node")), "set-heads")
 
 
 def meeting_sets(heads: DataFrame) -> DataFrame:
@@ -175,11 +173,16 @@ def verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, words: int, pe
 
     texts = docs.select("_unit", "text").join(F.broadcast(wanted) if fits_broadcast(wanted, 24) else wanted, "_unit")
     members = stored(texts.mapInArrow(build, "node long, cuts int, piece int, shingles binary"), "shingle-members")
-    a, b = (members.withColumnsRenamed({"node": k, "shingles": f"shingles_{k}"}) for k in "ab")
-    compared = pairs.join(a, ["a", "cuts"]).join(b, ["b", "cuts", "piece"]).select(*"abnm", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long, n long, m long, common long")
+    # The pairs go to the sets of ``a``, and those to the sets of ``b``: so the many copies of one text are shuffled once at most.
+    hubs = stored(pairs.groupBy(F.col("b").alias("node"), "cuts").agg(F.max("m").alias("size")), "hubs")
+    few = fits_broadcast(pairs, 48)
+    of_a = members.join(F.broadcast(pairs) if few else pairs, (F.col("node") == F.col("a")) & (members["cuts"] == pairs["cuts"])).select(*"abnm", pairs["cuts"], "piece", F.col("shingles").alias("shingles_a"))
+    of_b = members.join(F.broadcast(hubs) if few else hubs, ["node", "cuts"]).select(F.col("node").alias("b"), "cuts", "piece", F.col("shingles").alias("shingles_b"))
+    both = of_a.join(F.broadcast(of_b) if fits_broadcast(hubs, 8 * F.col("size") + 64) else of_b, ["b", "cuts", "piece"])
+    compared = both.select(*"abnm", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long, n long, m long, common long")
     similar = compared.groupBy(*"abnm").agg(F.sum("common").alias("common")).where(F.col("common") >= needed_overlap(percent)).select("a", "b")
     similar = stored(similar, "similar-pairs")
-    discard(pairs, wanted, members)
+    discard(pairs, wanted, members, hubs)
     return similar
 
 
@@ -188,15 +191,13 @@ def needed_overlap(percent: int) -> Column:
     return F.expr(f"({percent} * (n + m) + {99 + percent}) div {100 + percent}")
 
 
-def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds: int = 1) -> DataFrame:
+def set_links(docs: DataFrame, heads: DataFrame, meeting: DataFrame, words: int, percent: int, rounds: int = 1) -> DataFrame:
     """``node, component``: which different sets are linked, directly or through others.
 
     In each of ``rounds`` rounds every set is compared with one other that it meets often.  Each shared shingle
     proposes one of its sets: first the one that meets most others, later one of a random component.  After that,
     all meeting pairs whose ends are still unconnected are compared, so no link that matters is missed.
     """
-    heads = sets.where("node = unit and prefix is not null").select("node", "n", "prefix", "outline")
-    meeting = meeting_sets(heads)
     similar_size = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     # A set that meets many others often is likely to be the text that its neighbours were copied from.
     crowd = stored(meeting.groupBy("token").agg(F.count("*").alias("sets")), "token-sizes")
@@ -247,8 +248,13 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int, rounds
 
 def grouped_units(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id, unit, n, first`` for every row of ``docs`` (from ``with_unit``): ``first`` is its group's first ``(doc_id, unit)``, null if it stands alone."""
-    sets = shingle_sets(docs, words, percent)
-    linked = set_links(docs, sets, words, percent)
+    with_prefix, set_heads = shingle_sets(docs, words, percent)
+    sets = with_prefix.join(F.broadcast(set_heads) if fits_broadcast(set_heads, 24) else set_heads, "set_key", "left")
+    head = F.expr("node = unit and prefix is not null")
+    meeting = meeting_sets(sets.where(head).select("node", "n", "prefix"))
+    sets = stored(sets.select("doc_id", "unit", "node", "n", F.when(head, F.col("outline")).alias("outline")), "sets")
+    discard(with_prefix, set_heads)
+    linked = set_links(docs, sets.where("outline is not null").select("node", "outline"), meeting, words, percent)
     placed = sets.select("doc_id", "unit", "node", "n").join(linked.select("node", "component"), "node", "left")
     placed = placed.withColumn("component", F.when(F.col("unit").isNotNull(), F.coalesce("component", "node")))
     first = placed.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("size"))
