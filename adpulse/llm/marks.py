@@ -16,14 +16,14 @@ PACKED = "bucket int, part int, hashes binary, counts binary"
 
 
 def bucket_bits(hashes: int, most: int = 4 << 20) -> int:
-    """How many leading bits deal ``hashes`` into ranges of about ``most``, as a power of two."""
-    return min(TABLE_BITS - 3, max(0, int(hashes // most).bit_length()))
+    """How many leading bits deal ``hashes`` into ranges of about ``most``; there are 32 ranges at least."""
+    return min(TABLE_BITS - 3, max(5, int(hashes // most).bit_length()))
 
 
 def packed(values: np.ndarray, bits: int, part: int = 0) -> pa.RecordBatch:
     """``values`` as rows of ``PACKED``: per range, the distinct ones and how often each occurs."""
     values, counts = np.unique(values, return_counts=True)
-    cuts = np.searchsorted(values, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
+    cuts = np.searchsorted(values, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
     rows = [(k, v.tobytes(), n.astype(np.uint32).tobytes()) for k, (v, n) in enumerate(zip(np.split(values, cuts), np.split(counts, cuts), strict=True)) if len(v)]
     bucket, hashes, numbers = zip(*rows, strict=True) if rows else ((), (), ())
     columns = [pa.array(bucket, pa.int32()), pa.array([part] * len(rows), pa.int32()), pa.array(hashes, pa.binary()), pa.array(numbers, pa.binary())]

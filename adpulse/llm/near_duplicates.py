@@ -24,7 +24,7 @@ from adpulse.llm.hashing import RangeHashes
 from adpulse.llm.marks import PACKED, bucket_bits, mark_frequent, marked, packed
 
 #: Buckets in which shingles are counted for their order; any order gives right results.
-COUNTER_BITS = 17
+COUNTER_BITS = 22
 #: Sets are compared in pieces of at most about this many shingles, so that long texts need no more memory at once.
 PIECE = 256
 #: Ranges of hashes in which the sizes of two sets are compared before their shingles are.
@@ -53,20 +53,37 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """Shingles of all documents by hash bucket: a fixed number of counters, whatever the corpus size."""
+    """Shingles of all documents by hash bucket: a fixed number of counters, whatever the corpus size.
+
+    Each task counts into a table of its own, whose counters stop at 65,535; the tables are added up in blocks.
+    """
+    block = 1 << 16
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        total = np.zeros(1 << COUNTER_BITS, dtype=np.int32)
+        waiting, held = [], 0
         for batch in batches:
             for text in batch["text"].to_pylist():
-                total += 0 if not text else np.bincount((shingles(text, words) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
-        full = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(total[full])], ["bucket", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-    out[rows["bucket"]] = rows["n"]
-    return out
+                waiting.append((shingles(text, words) >> np.uint64(64 - COUNTER_BITS)).astype(np.int32))
+                held += len(waiting[-1])
+                if held >= 1 << 21:
+                    total += np.bincount(np.concatenate(waiting), minlength=len(total)).astype(np.int32)
+                    waiting, held = [], 0
+        if held:
+            total += np.bincount(np.concatenate(waiting), minlength=len(total)).astype(np.int32)
+        blocks = np.minimum(total, 65_535).astype(np.uint16).reshape(-1, block)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(block, dtype=np.uint32)
+        for counts in table["counts"]:
+            total += np.frombuffer(counts.as_buffer(), dtype=np.uint16)
+        return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    out = np.zeros((1 << COUNTER_BITS) // block * block, dtype=np.uint32).reshape(-1, block)
+    for row in docs.select("text").mapInArrow(count, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, counts binary").toLocalIterator():
+        out[row["block"]] = np.frombuffer(row["counts"], dtype=np.uint32)
+    return out.ravel()
 
 
 def with_unit(docs: DataFrame) -> DataFrame:
@@ -174,15 +191,15 @@ def verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, words: int, pe
     texts = docs.select("_unit", "text").join(F.broadcast(wanted) if fits_broadcast(wanted, 24) else wanted, "_unit")
     members = stored(texts.mapInArrow(build, "node long, cuts int, piece int, shingles binary"), "shingle-members")
     # The pairs go to the sets of ``a``, and those to the sets of ``b``: so the many copies of one text are shuffled once at most.
-    hubs = stored(pairs.groupBy(F.col("b").alias("node"), "cuts").agg(F.max("m").alias("size")), "hubs")
+    hubs = pairs.select(F.col("b").alias("node"), "cuts").distinct()
     few = fits_broadcast(pairs, 48)
     of_a = members.join(F.broadcast(pairs) if few else pairs, (F.col("node") == F.col("a")) & (members["cuts"] == pairs["cuts"])).select(*"abnm", pairs["cuts"], "piece", F.col("shingles").alias("shingles_a"))
     of_b = members.join(F.broadcast(hubs) if few else hubs, ["node", "cuts"]).select(F.col("node").alias("b"), "cuts", "piece", F.col("shingles").alias("shingles_b"))
-    both = of_a.join(F.broadcast(of_b) if fits_broadcast(hubs, 8 * F.col("size") + 64) else of_b, ["b", "cuts", "piece"])
+    both = of_a.join(of_b.hint("merge"), ["b", "cuts", "piece"])
     compared = both.select(*"abnm", "shingles_a", "shingles_b").mapInArrow(compare, "a long, b long, n long, m long, common long")
     similar = compared.groupBy(*"abnm").agg(F.sum("common").alias("common")).where(F.col("common") >= needed_overlap(percent)).select("a", "b")
     similar = stored(similar, "similar-pairs")
-    discard(pairs, wanted, members, hubs)
+    discard(pairs, wanted, members)
     return similar
 
 
