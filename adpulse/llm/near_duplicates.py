@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import discard, fits_broadcast, stored
+from adpulse.llm.common import discard, fits_broadcast, small_batches, stored
 from adpulse.llm.components import connected_components
 from adpulse.llm.hashing import RangeHashes
 from adpulse.llm.marks import PACKED, bucket_bits, mark_frequent, marked, packed
@@ -62,7 +62,7 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, dtype=np.int32)
         waiting, held = [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch["text"].to_pylist():
                 waiting.append((shingles(text, words) >> np.uint64(64 - COUNTER_BITS)).astype(np.int32))
                 held += len(waiting[-1])
@@ -106,7 +106,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame,
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, sizes, prefixes, outlines = [], [], [], []
             for unit, text in zip(batch["_unit"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 values = shingles(text, words)
@@ -136,13 +136,13 @@ def meeting_sets(heads: DataFrame) -> DataFrame:
     bits = bucket_bits(heads.agg(F.sum(F.size("prefix"))).first()[0] or 0)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield packed(batch["prefix"].flatten().to_numpy().view(np.uint64), bits)
 
     table = heads.sparkSession.sparkContext.broadcast(mark_frequent(heads.select("prefix").mapInArrow(pack, PACKED), bits, 2))
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prefix = batch["prefix"]
             token, sizes = prefix.flatten().to_numpy(), prefix.value_lengths().to_numpy()
             kept = np.flatnonzero(marked(table.value, token.view(np.uint64)))
@@ -168,7 +168,7 @@ def verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, words: int, pe
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("_unit"), "cuts").distinct(), "sets-to-compare")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, held = [], 0
             for k, (unit, text, cuts) in enumerate(zip(batch["_unit"].to_pylist(), batch["text"].to_pylist(), batch["cuts"].to_pylist(), strict=True), 1):
                 values = shingles(text, words)
@@ -181,7 +181,7 @@ def verified(pairs: DataFrame, heads: DataFrame, docs: DataFrame, words: int, pe
                     rows, held = [], 0
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             common = [
                 len(np.intersect1d(np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64), assume_unique=True))
                 for x, y in zip(batch["shingles_a"], batch["shingles_b"], strict=True)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.boosting import BoostedTrees, fit_boosted_trees, fit_isotonic
-from adpulse.llm.common import stored
+from adpulse.llm.common import small_batches, stored
 from adpulse.llm.labels import is_held_out, training_sample
 
 #: Common English insults, the starting lexicon.
@@ -125,7 +125,7 @@ def learn_lexicon(sample: DataFrame, min_share: float = 0.01, min_precision: flo
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
                 words = {w.lower().strip(EDGES) for w in set(text.split())}
@@ -153,7 +153,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_00
     measure = ToxicityModel(lexicon, fit_boosted_trees(np.zeros((0, 1)), np.zeros(0)), (np.zeros(1), np.zeros(1))).features
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(measure(batch["text"].to_pylist()).tolist(), pa.list_(pa.float64()))], ["label", "x"])
 
     rows = sample.select("label", "text").mapInArrow(features, "label int, x array<double>").toPandas()
@@ -181,7 +181,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     """All columns of ``docs`` (which has ``text``) and the score as ``column``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             p = pa.array(model.probability(model.features(batch["text"].to_pylist())))
             yield pa.RecordBatch.from_arrays([*batch.columns, p], [*batch.schema.names, column])
 
@@ -195,7 +195,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(model.probability(model.features(batch["text"].to_pylist())) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
