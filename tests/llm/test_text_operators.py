@@ -121,6 +121,18 @@ def test_contexts_hold_with_repeated_documents(spark):
     assert all([s["kind"] for s in r["spans"]] == (["phone"] if r["doc_id"] != 41 else []) for r in found)
 
 
+def test_shapes_in_company_of_personal_data_are_found_anywhere(spark):
+    # Made-up addresses and access keys; keys mostly stand near an address, years hardly ever.
+    key = {k: random.Random(k).randbytes(12).hex() for k in range(12)}
+    docs = {k: f"as node{k}@example.com set key = '{key[k]}' then" for k in range(8)} | {k: f"key = '{key[k]}'" for k in range(8, 12)}
+    docs |= {k: f"in {1900 + k} " + " ".join(prose(k, 400)) for k in range(20, 60)} | {60: "since 1920 a@example.com", 61: None, 62: ""}
+    found = private_data.find_private_data(spark.createDataFrame(rows_of(docs) * 2, DOCS)).collect()
+    assert len(found) == 2 * len(docs)
+    for r in found:
+        added = [(s["kind"], docs[r["doc_id"]][s["start"] : s["end"]]) for s in r["spans"] if s not in r["base"]]
+        assert added == ([("identifier", f"'{key[r['doc_id']]}'")] if r["doc_id"] in key else [])
+
+
 def test_contexts_are_words_between_any_white_space(spark):
     # Made-up addresses and numbers.  Line breaks and brackets beside addresses are no words, so they prove nothing.
     docs = {
