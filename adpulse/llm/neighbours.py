@@ -3,7 +3,9 @@
 Greedy searches from a common entry point propose each vector's neighbours.
 Pruning keeps the nearest and drops those that lie nearer to a kept one, by a
 relaxed margin, so that the edges stay diverse.  A beam search then answers
-queries on every shard, and the best answers of all shards are kept.
+queries on every shard, and the best answers of all shards are kept.  A shard no
+larger than the beam is compared whole.  Each query visits every shard, so shards
+should be as large as a task's memory and time allow.
 """
 
 from __future__ import annotations
@@ -72,6 +74,8 @@ def robust_prune(x: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np
 
 def build_graph(x: np.ndarray, passes: int = 2) -> tuple[np.ndarray, int]:
     """Neighbour lists of the unit vectors ``x`` and the entry point, the vector nearest to their mean."""
+    if len(x) == 1:
+        return np.full((1, DEGREE), -1), 0
     random = np.random.default_rng(len(x))
     graph = random.integers(0, len(x), (len(x), DEGREE))
     entry = int((x @ x.mean(axis=0)).argmax())
@@ -99,7 +103,15 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, *, k: int = 5, shard_rows: int = 4_000) -> DataFrame:
+def best_nodes(graph: np.ndarray, x: np.ndarray, queries: np.ndarray, entry: int, wanted: int) -> np.ndarray:
+    """Node numbers of the ``wanted`` most similar nodes found for each query, nearest first (-1: none)."""
+    beam = max(SEARCH_BEAM, wanted)
+    if len(x) <= beam:
+        return np.argsort(-(queries @ x.T), axis=1, kind="stable")[:, :wanted]
+    return beam_search(graph, x, queries, entry, beam)[:, :wanted]
+
+
+def nearest(vectors: DataFrame, is_query: Column, *, k: int = 5, shard_rows: int = 16_000) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` rows found nearest to each query among all other rows.
 
     ``vectors`` has ``vec_id, embedding``.  ``score`` is the cosine of the original vectors in double precision;
@@ -114,11 +126,11 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 5, shard_rows: int
     nodes = usable.withColumn("holder", F.row_number().over(holder)).where(F.col("holder") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     nodes = stored(nodes, "distinct-vectors")
     shards = max(1, -(-nodes.count() // shard_rows))
-    rows = nodes.select(F.pmod(F.xxhash64("embedding"), F.lit(shards)).alias("shard"), F.lit(False).alias("is_query"), "ids", "embedding")
-    asked = usable.where("is_query").select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(True).alias("is_query"), F.array("vec_id").alias("ids"), "embedding")
+    rows = nodes.select(F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("is_query"), "ids", "embedding")
+    asked = usable.where("is_query").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), F.array("vec_id").alias("ids"), "embedding")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, ids, parts, graph, x, unit = None, [], [], None, None, None
+        shard, ids, parts, graph, unit, short = None, [], [], None, None, None
         for batch in batches:
             numbers, kinds = np.array(batch["shard"]), np.array(batch["is_query"].to_pylist(), dtype=bool)
             edges = np.flatnonzero(np.concatenate([[True], (numbers[1:] != numbers[:-1]) | (kinds[1:] != kinds[:-1])])) if len(numbers) else []
@@ -134,19 +146,19 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 5, shard_rows: int
                 if not ids:
                     continue  # a shard without vectors
                 if graph is None:
-                    x = np.concatenate(parts)
-                    unit = unit_vectors(x)
-                    graph = build_graph(unit.astype(np.float32))
+                    unit = unit_vectors(np.concatenate(parts))
+                    short, parts = unit.astype(np.float32), []
+                    graph = build_graph(short)
                 for first in range(0, len(values), BATCH):
                     q, own = values[first : first + BATCH], held[first : first + BATCH]
                     q_unit = unit_vectors(q)
-                    met = beam_search(graph[0], unit.astype(np.float32), q_unit.astype(np.float32), graph[1], max(SEARCH_BEAM, 4 * k))[:, : 4 * k]
+                    met = best_nodes(graph[0], short, q_unit.astype(np.float32), graph[1], 4 * k)
                     score = np.einsum("qnd,qd->qn", unit[met], q_unit)
                     out = [(o[0], v, s) for o, row, line in zip(own, met, score, strict=True) for n, s in zip(row, line, strict=True) if n >= 0 for v in ids[n] if v != o[0]]
                     if out:
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["query_id", "vec_id", "score"])
 
-    together = rows.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "is_query")
+    together = rows.unionByName(asked).repartitionById(shards, "shard").sortWithinPartitions("shard", "is_query")
     answers = together.mapInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return answers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

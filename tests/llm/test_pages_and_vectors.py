@@ -61,3 +61,27 @@ def test_neighbours_against_all_pairs(spark):
         hits += len({r["vec_id"] for r in own} & set(best.tolist()))
     assert hits >= 0.9 * 450 and len(found) == 450
     assert [r["vec_id"] for r in sorted((r for r in found if r["query_id"] == 110), key=lambda r: r["rank"])] == [7, 100, 101, 102, 103]
+
+
+def test_recall_at_the_usual_shard_size(spark):
+    random = np.random.default_rng(8)
+    x = random.normal(size=(60, 24))[random.integers(0, 60, 12_000)] + 0.6 * random.normal(size=(12_000, 24))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, F.col("vec_id") % 50 == 0).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    score = unit[::50] @ unit.T
+    score[np.arange(240), np.arange(0, 12_000, 50)] = -2
+    best = np.argsort(-score, axis=1)[:, :5]
+    assert len(found) == 1200 and sum(r["vec_id"] in best[r["query_id"] // 50] for r in found) >= 0.9 * 1200
+
+
+def test_small_tables_lose_no_candidate(spark):
+    assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
+    for n in (1, 2, 39):
+        x = np.random.default_rng(n).normal(size=(n, 3))
+        rows = spark.createDataFrame([(k, v.tolist(), 1, 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, shard int, ids int")
+        assert neighbours.nearest(rows, F.lit(True), k=20).count() == n * min(n - 1, 20)
+    for n in range(1, 97):  # whatever the graph, every node is met
+        x = neighbours.unit_vectors(np.random.default_rng(n).normal(size=(n, 3))).astype(np.float32)
+        graph, entry = neighbours.build_graph(x)
+        assert (np.sort(neighbours.best_nodes(graph, x, x[:1], entry, n), axis=1) == np.arange(n)).all()
