@@ -21,6 +21,7 @@ from adpulse.functions.rates import exact_sum, ratio_or_zero
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
 from adpulse.plans.common import tables
 from adpulse.plans.delivery import current_lines
+from adpulse.session import checkpointed
 
 AUDIENCE = ("age", "gender", "interest")
 
@@ -83,6 +84,7 @@ def segment_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed: int
             "approved_per_click": ratio_or_zero("approved_conversion", "clicks"),
         }
     )
+    seg = checkpointed(seg)  # few rows, which every refinement step reads again
     vec = VectorAssembler(inputCols=["ctr", "cost_per_click", "approved_per_click"], outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50)

@@ -7,6 +7,7 @@ import datetime as dt
 import math
 import os
 import random
+import tempfile
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,8 @@ from adpulse.operators.ordering import ranked_running_total
 from adpulse.operators.stats import exact_median
 from adpulse.plans import delivery, learning, reports
 from adpulse.plans.delivery import current_lines
+from adpulse.schema import DELIVERED_SCHEMA
+from tests.test_edges import ad
 
 
 @pytest.fixture(scope="module")
@@ -212,3 +215,14 @@ def test_store_keeps_partitioned_tables_without_rows_readable(spark, tmp_path):
     assert st.read_version(st.replace("whole", none, partition_by="day")).count() == 0
     assert st.replace_partitions("parts", none, "day", ["2024-01-01"]) == {"2024-01-01": 0}
     assert st.read("parts").columns == ["day", "n"]
+
+
+def test_models_read_stored_rows_instead_of_computing_the_ad_lines_in_every_step(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [ad(ad_id=i, age=f"age {i % 7}", clicks=i % 5, spent=float(i % 3), approved=i % 2) for i in range(40)]
+    spark.createDataFrame(rows, DELIVERED_SCHEMA).write.parquet(f"{folder}/ad_logs.parquet")
+    spark.createDataFrame([(1,)], "export_id long").write.parquet(f"{folder}/export_manifest.parquet")
+    for job, n in ((learning.segment_clusters, 7),):
+        out = job(spark, folder)
+        assert out.count() == n
+        assert not any("ad_logs.parquet" in f for f in out.inputFiles())
