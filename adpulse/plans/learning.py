@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.rates import exact_sum, ratio_or_zero
 from adpulse.operators.rollups import daily_campaign_metrics as daily_metrics
-from adpulse.plans.common import tables
+from adpulse.plans.common import store, tables
 from adpulse.plans.delivery import current_lines
 from adpulse.session import checkpointed
 
@@ -57,7 +57,9 @@ def conversion_model(spark: SparkSession, source_dir: str, holdout_mod: int = 5)
     Lines with ``ad_id % holdout_mod != 0`` train the model; every line with
     ``ad_id % holdout_mod == 0`` is scored.
     """
-    feats = conversion_features(current_lines(spark, source_dir))
+    st = store(spark)
+    # Stored, because every fitting step reads the rows again.
+    feats = st.read_version(st.replace("conversion_features", conversion_features(current_lines(spark, source_dir))))
     held = F.pmod(F.col("ad_id"), F.lit(holdout_mod)) == 0
     model = conversion_pipeline().fit(feats.where(~held))
     scored = model.transform(feats.where(held))

@@ -222,7 +222,7 @@ def test_models_read_stored_rows_instead_of_computing_the_ad_lines_in_every_step
     rows = [ad(ad_id=i, age=f"age {i % 7}", clicks=i % 5, spent=float(i % 3), approved=i % 2) for i in range(40)]
     spark.createDataFrame(rows, DELIVERED_SCHEMA).write.parquet(f"{folder}/ad_logs.parquet")
     spark.createDataFrame([(1,)], "export_id long").write.parquet(f"{folder}/export_manifest.parquet")
-    for job, n in ((learning.segment_clusters, 7),):
+    for job, n in ((learning.segment_clusters, 7), (learning.conversion_model, 8)):
         out = job(spark, folder)
         assert out.count() == n
         assert not any("ad_logs.parquet" in f for f in out.inputFiles())
