@@ -30,7 +30,9 @@ def load_csv_files(spark: SparkSession, path: str, table: str = "staging", multi
     for which each file is read in one task; files without any are split if ``multiline`` is false.
     """
     st = store(spark)
-    version, _ = write_staging(st, read_ad_csv(spark, path, multiline), table)
+    # Stored first: cleaning refers to each column many times, and every reference would check and type its cell anew.
+    typed = st.read_version(st.replace(f"{table}_csv_rows", read_ad_csv(spark, path, multiline)))
+    version, _ = write_staging(st, typed, table)
     return st.read_version(version)
 
 

@@ -68,7 +68,7 @@ def whole_number(cell: Column) -> Column:
     """A numeric cell as BIGINT when it has no real fraction ("12.0" reads 12), else NULL."""
     t = F.btrim(cell, F.lit(_PAD))
     d = t.try_cast("decimal(38,18)")
-    return F.when(t.rlike(_INTEGER), t.try_cast("long")).when(d == F.floor(d), d.try_cast("long"))
+    return F.coalesce(t.try_cast("long"), F.when(d == F.floor(d), d.try_cast("long")))
 
 
 def headers(ad_exports: DataFrame) -> DataFrame:

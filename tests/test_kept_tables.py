@@ -95,6 +95,17 @@ def test_csv_files_become_staging_rows(spark):
     assert sorted(tuple(r) for r in rows) == [(1, "30-34", "m", 3, 1.5), (2, None, "f", 0, 0.0)]
 
 
+def test_csv_cells_are_typed_once_before_cleaning(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("ad_id,Clicks\n1,12.0\n2,-1\n")
+    cleaned = []
+    write = staging.write_staging
+    monkeypatch.setattr(staging, "write_staging", lambda st, rows, table: cleaned.append(rows) or write(st, rows, table))
+    assert [tuple(r) for r in staging.load_csv_files(spark, folder, "staging_typed_once").collect()] == [(1, 12)]
+    assert not any(f.endswith(".csv") for f in cleaned[0].inputFiles())
+
+
 def test_missing_tokens_do_not_decide_a_type(spark):
     df = spark.createDataFrame([("1", "1.5", "x"), ("NA", "NULL", "NA")], "a string, b string, c string")
     assert infer_column_types(df) == {"a": "bigint", "b": "double", "c": "string"}
