@@ -29,11 +29,14 @@ def upsert_by_key(st: TableStore, table: str, updates: DataFrame, keys: list[str
 
     Idempotent: applying the same updates twice gives the same table.
     """
+    # Stored first: the merge reads the updates twice, and each read would compute a stream's state anew.
+    updates = merged = updates.persist()
     if st.exists(table):
         old = st.read(table)
         kept = old.join(updates.select(*keys), [old[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
-        updates = kept.unionByName(updates)
-    st.replace(table, updates.repartition(max(1, int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
+        merged = kept.unionByName(updates)
+    st.replace(table, merged.repartition(max(1, int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
+    updates.unpersist()
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, handler, mode: str = "update") -> StreamingQuery:
