@@ -5,12 +5,9 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adpulse.functions.text import strip_ws
 from adpulse.operators import versions as v
@@ -209,40 +206,30 @@ def upsert_latest(rows: DataFrame, st: TableStore, checkpoint: str, table: str =
     return _start(cleaned, table, checkpoint, handler, mode="append")
 
 
-# Spend is accumulated in integer micro-units, so totals are exact and order-independent.
-ALERT_STATE = "cum_micros long, alerted boolean, crossed_at timestamp, at_crossing_micros long"
-ALERT_OUT = (
-    "xyz_campaign_id long, report_date date, daily_budget double, kind string, "
-    "crossed_at timestamp, spent_at_crossing double, total double"
-)
-
-
-def _alert_step(key, batches, state: GroupState):
-    """Per (campaign, report day): add this batch's spend instant by instant and fire once."""
-    campaign, day = key
-    cum, alerted, crossed_at, at_crossing = state.get if state.exists else (0, False, None, None)
-    budget = None
-    parts = []
-    for pdf in batches:
-        budget = pdf["daily_budget"].iloc[0] if len(pdf) else budget
-        parts.append(pdf[["received_at", "spent"]])
-    if not parts:
-        return
-    frame = pd.concat(parts)
-    frame = frame.assign(micros=(frame["spent"] * 1_000_000).round().astype("int64"))
-    per_instant = frame.groupby("received_at", sort=True)["micros"].sum()
-    for instant, amount in per_instant.items():
-        cum += int(amount)
-        if not alerted and budget is not None and not pd.isna(budget) and cum / 1_000_000 > budget:
-            alerted, crossed_at, at_crossing = True, pd.Timestamp(instant).to_pydatetime(), cum
-    state.update((int(cum), alerted, crossed_at, at_crossing))
-    yield pd.DataFrame(
-        {
-            "xyz_campaign_id": [campaign], "report_date": [day], "daily_budget": [budget], "kind": ["total"],
-            "crossed_at": [crossed_at],
-            "spent_at_crossing": [None if at_crossing is None else at_crossing / 1_000_000],
-            "total": [cum / 1_000_000],
-        }
+# When and at which total a campaign-day passed its budget, and the micro-batch that showed it.
+ALERT = "struct<crossed_at: timestamp, spent_at_crossing: decimal(38,6), daily_budget: double, batch_id: bigint>"
+
+
+def _alerts_with(known: DataFrame | None, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Per campaign and report day: its total with the spend of ``batch`` added, and where that first passed the budget.
+
+    An earlier total enters as an amount before the batch's first instant, so one shuffle and one sorted running sum serve both.
+    """
+    key = ["xyz_campaign_id", "report_date"]
+    amounts = batch.select(*key, "daily_budget", "received_at", F.col("spent").cast("decimal(28,6)").alias("amount"), F.lit(None).cast(ALERT).alias("alert"))
+    if known is not None:
+        amounts = amounts.unionByName(known.select(*key, "daily_budget", F.lit(None).cast("timestamp").alias("received_at"), F.col("total").alias("amount"), "alert"))
+    instants = amounts.repartition(*key).groupBy(*key, "received_at").agg(
+        F.sum("amount").cast("decimal(38,6)").alias("amount"), F.max("daily_budget").alias("daily_budget"), F.max("alert").alias("alert")
+    )
+    so_far = F.sum("amount").over(Window.partitionBy(*key).orderBy("received_at").rowsBetween(Window.unboundedPreceding, 0))
+    sums = instants.withColumn("so_far", so_far.cast("decimal(38,6)"))
+    passed = F.col("received_at").isNotNull() & (F.col("so_far").cast("double") > F.col("daily_budget"))
+    fired = F.struct(F.col("received_at").alias("crossed_at"), F.col("so_far").alias("spent_at_crossing"), "daily_budget", F.lit(batch_id).cast("long").alias("batch_id"))
+    return sums.groupBy(*key).agg(
+        F.max("daily_budget").alias("daily_budget"),
+        F.sum("amount").cast("decimal(38,6)").alias("total"),
+        F.coalesce(F.max("alert"), F.min(F.when(passed, fired)).cast(ALERT)).alias("alert"),
     )
 
 
@@ -251,29 +238,35 @@ def spend_alerts(
 ) -> StreamingQuery:
     """Alert when a campaign's spend on a report day first exceeds its daily budget.
 
-    Rows are cleaned and joined to the campaign budgets (a static, size-checked
-    broadcast).  A custom stateful operator keeps the cumulative spend per
-    (campaign, day), adding rows with equal ``received_at`` together; the
-    first instant above the budget is the alert.  Each micro-batch upserts
-    the changed campaign-days; an alert's crossing never changes afterwards.
+    Rows are cleaned and joined to the campaign budgets.  ``<table>_totals``
+    keeps the cumulative spend per campaign and day, adding rows with equal
+    ``received_at`` together; the first instant above the budget is the alert.
+    Each alert is appended to ``table`` once, by the micro-batch in which it fires.
     """
     budgets = campaigns.where(F.col("daily_budget").isNotNull()).select("xyz_campaign_id", "daily_budget")
     joined = clean(rows).where(F.col("xyz_campaign_id").isNotNull()).join(budgets, "xyz_campaign_id", "inner")
-    state = joined.select("xyz_campaign_id", "report_date", "daily_budget", "received_at", "spent").groupBy(
-        "xyz_campaign_id", "report_date"
-    ).applyInPandasWithState(_alert_step, ALERT_OUT, ALERT_STATE, "update", GroupStateTimeout.NoTimeout)
+    spend = joined.select("xyz_campaign_id", "report_date", "daily_budget", "received_at", "spent")
+    totals = f"{table}_totals"
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(st, table, batch, ["xyz_campaign_id", "report_date"])
+        known = st.read(totals) if st.exists(totals) else None
+        # The batch id travels in the same commit as the totals, so a replay adds nothing.
+        if known is None or st.current_note(totals).get("batch_id", -1) < batch_id:
+            st.replace(totals, _alerts_with(known, batch, batch_id), note={"batch_id": batch_id})
+        if not _batch_done(st, table, batch_id):
+            fired = st.read(totals).where(F.col("alert.batch_id") == batch_id)
+            st.append(table, fired.select(
+                "xyz_campaign_id", "report_date", "alert.daily_budget", "alert.crossed_at",
+                F.col("alert.spent_at_crossing").cast("double").alias("spent_at_crossing"),
+            ), {"batch_id": batch_id})
 
-    return _start(state, table, checkpoint, handler)
+    return _start(spend, table, checkpoint, handler, mode="append")
 
 
 def spend_alert_rows(st: TableStore, table: str = "stream_spend_alerts") -> DataFrame:
     """Alerts fired so far, with the campaign-day's current total as ``final_spent``."""
-    return st.read(table).where(F.col("crossed_at").isNotNull()).select(
-        "xyz_campaign_id", "report_date", "daily_budget", "crossed_at", "spent_at_crossing", F.col("total").alias("final_spent")
-    )
+    totals = st.read(f"{table}_totals").select("xyz_campaign_id", "report_date", F.col("total").cast("double").alias("final_spent"))
+    return st.read(table).join(totals, ["xyz_campaign_id", "report_date"])
 
 
 def read_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 30) -> DataFrame:

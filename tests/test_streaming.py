@@ -74,6 +74,21 @@ def test_spend_alert_fires_once_at_the_crossing_instant(spark):
     assert a.crossed_at.replace(tzinfo=None) == t2.replace(tzinfo=None)
 
 
+def test_spend_alert_is_written_once_across_restarts(spark):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = dt.date(2026, 1, 1)
+    campaigns = spark.createDataFrame([(10, 100.0)], "xyz_campaign_id long, daily_budget double")
+    st = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+    ck = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ck"
+    for i, spent in enumerate([60.0, 60.0, 7.0]):
+        received = dt.datetime(2026, 1, 2 + i, tzinfo=UTC)
+        land(spark, landing, str(i), [ad(ad_id=i, camp=10, spent=spent, report_date=day, received_at=received)], i)
+        run(jobs.spend_alerts(jobs.read_stream(spark, landing + "/*", 1), campaigns, st, ck))
+        assert [b.rows for b in st.batches("stream_spend_alerts")] == [0, 1, 0][: i + 1]
+    alert = jobs.spend_alert_rows(st).collect()
+    assert [(a.spent_at_crossing, a.final_spent) for a in alert] == [(120.0, 127.0)]
+
+
 def test_dedup_stream_keeps_each_distinct_row_once(spark):
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t = dt.datetime(2026, 1, 2, 1, tzinfo=UTC)
