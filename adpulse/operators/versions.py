@@ -28,10 +28,12 @@ def drop_redelivered(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def latest_versions(df: DataFrame, key=AD_LINE_KEY, order=ORDER_COLUMNS) -> DataFrame:
+def latest_versions(df: DataFrame, key=AD_LINE_KEY, order=ORDER_COLUMNS, day_shares: int | None = None) -> DataFrame:
     """Per key, the row with the greatest ``order`` values, ties by the other columns in order.
 
     Rows with a NULL key column are left out.  Columns keep their order.
+    ``day_shares`` leaves each report day's rows in so many tasks at most, for
+    a table partitioned by day.
     """
     key, order = list(key), list(order)
     rest = [c for c in df.columns if c not in key and c not in order]
@@ -40,7 +42,12 @@ def latest_versions(df: DataFrame, key=AD_LINE_KEY, order=ORDER_COLUMNS) -> Data
         cond = F.col(k).isNotNull()
         not_null_key = cond if not_null_key is None else not_null_key & cond
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    agg = df.where(not_null_key).repartition(*key).groupBy(*key).agg(best)
+    rows = df.where(not_null_key)
+    if day_shares is None:
+        agg = rows.repartition(*key).groupBy(*key).agg(best)
+    else:
+        rows = rows.withColumn("_share", F.pmod(F.hash(*key), F.lit(day_shares)))
+        agg = rows.repartition("report_date", "_share").groupBy(*key, "_share").agg(best)
     return agg.select(*key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 

@@ -167,22 +167,24 @@ class TableStore:
         return self._read_parts(entries) if entries[-1].kind == "partition" else self._read_batches(entries)
 
     # -- partition-level versions ----------------------------------------------
-    def _write_parts(self, df: DataFrame, path: str) -> dict[str, int]:
+    def _write_parts(self, df: DataFrame, path: str, clustered: bool = False) -> dict[str, int]:
         """Write ``df`` with one folder per value of its folder column; returns rows per value."""
-        df.hint("rebalance", _PART_DIR_COL).write.mode("errorifexists").partitionBy(_PART_DIR_COL).parquet(path)
+        (df if clustered else df.hint("rebalance", _PART_DIR_COL)).write.mode("errorifexists").partitionBy(_PART_DIR_COL).parquet(path)
         written = self.spark.read.schema(T.StructType([T.StructField(_PART_DIR_COL, T.StringType())])).parquet(path)
         return {str(r[_PART_DIR_COL]): int(r["count"]) for r in written.groupBy(_PART_DIR_COL).count().collect()}
 
-    def replace_partitions(self, table: str, df: DataFrame, column: str, values: list[str]) -> dict[str, int]:
+    def replace_partitions(self, table: str, df: DataFrame, column: str, values: list[str], clustered: bool = False) -> dict[str, int]:
         """Replace exactly the partitions ``values`` of ``column`` with the rows of ``df``.
 
         ``df`` must hold rows only for those values.  A listed value without
         rows ends with no rows.  Until the log file is in place, readers keep
         seeing every partition's previous rows.  Returns rows per partition.
+        ``clustered`` says that few tasks hold rows of the same value, so that
+        they are written as they are, without another shuffle.
         """
         version = _new_version()
         path = f"{self.root}/{table}/p-{version}"
-        counts = self._write_parts(df.withColumn(_PART_DIR_COL, df[column].cast("string")), path)
+        counts = self._write_parts(df.withColumn(_PART_DIR_COL, df[column].cast("string")), path, clustered)
         wanted = [str(v) for v in values]
         unexpected = set(counts) - set(wanted)
         if unexpected:

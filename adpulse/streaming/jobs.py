@@ -4,6 +4,7 @@ per-export quality, hourly arrivals, latest-version upserts and budget alerts.""
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from adpulse.operators.cleaning import all_empty, any_negative, clean_ad_logs as
 from adpulse.schema import ACCEPTED_GENDERS, DELIVERED_COLUMNS
 from adpulse.sources.store import TableStore
 
+# A report day with more rows than this is merged by several tasks.
+ROWS_PER_TASK = 500_000
+
 
 def _batch_done(st: TableStore, table: str, batch_id: int) -> bool:
     """True when ``batch_id`` was already appended to ``table`` (a replayed micro-batch)."""
@@ -191,17 +195,19 @@ def upsert_latest(rows: DataFrame, st: TableStore, checkpoint: str, table: str =
     cleaned = clean(rows).where(F.col("ad_id").isNotNull())
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        batch = v.latest_versions(batch.select(*DELIVERED_COLUMNS)).cache()
-        days = [str(r.report_date) for r in batch.select("report_date").distinct().collect()]
-        if not days:
-            batch.unpersist()
+        merged = batch.select(*DELIVERED_COLUMNS)
+        sizes = {str(r.report_date): r["count"] for r in merged.where(F.col("report_date").isNotNull()).groupBy("report_date").count().collect()}
+        if not sizes:
             return
-        merged = batch
+        days = list(sizes)
         if st.exists(table):
-            old = st.read_partitions(table, days)
-            merged = v.latest_versions(old.unionByName(batch))
-        st.replace_partitions(table, merged, "report_date", days)
-        batch.unpersist()
+            for day in st.entries(table):
+                if day.part in sizes:
+                    sizes[day.part] += day.rows
+            merged = st.read_partitions(table, days).unionByName(merged)
+        # Stored and new rows meet in one shuffle, by day, and are written where they meet.
+        latest = v.latest_versions(merged, day_shares=math.ceil(max(sizes.values()) / ROWS_PER_TASK))
+        st.replace_partitions(table, latest, "report_date", days, clustered=True)
 
     return _start(cleaned, table, checkpoint, handler, mode="append")
 

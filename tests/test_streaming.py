@@ -89,6 +89,18 @@ def test_spend_alert_is_written_once_across_restarts(spark):
     assert [(a.spent_at_crossing, a.final_spent) for a in alert] == [(120.0, 127.0)]
 
 
+def test_upserts_keep_the_latest_version_when_several_tasks_share_a_day(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 2)
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, later = (dt.datetime(2026, 1, d, tzinfo=UTC) for d in (2, 5))
+    land(spark, landing, "a", [ad(ad_id=i, clicks=1, received_at=first) for i in range(9)], 0)
+    land(spark, landing, "b", [ad(ad_id=i, clicks=2, received_at=later) for i in (3, 4)] + [ad(ad_id=5, clicks=-1, received_at=later)], 1)
+    st = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+    run(jobs.upsert_latest(jobs.read_stream(spark, landing + "/*", 1), st, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ck"))
+    got = {r.ad_id: r.clicks for r in st.read("stream_upsert_latest").collect()}
+    assert st.read("stream_upsert_latest").count() == 9 and got == {i: 2 if i in (3, 4) else 1 for i in range(9)}
+
+
 def test_dedup_stream_keeps_each_distinct_row_once(spark):
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t = dt.datetime(2026, 1, 2, 1, tzinfo=UTC)
